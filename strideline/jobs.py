@@ -19,7 +19,8 @@ from .operators import quality
 from .plans import analytics, curation, profiles, validation
 from .plans.run import run_metrics, run_sensor_curation
 from .session import fresh_work_path, work_path
-from .sources.tables import read_feed, read_parquet, write_parquet
+from .sources import landing
+from .sources.tables import read_feed, read_parquet, table_path, write_parquet
 
 
 def _feeds(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -278,3 +279,74 @@ def device_time_parse_failures(spark: SparkSession, base: str) -> DataFrame:
 def birthdate_parse_failures(spark: SparkSession, base: str) -> DataFrame:
     """Customers whose birth date text is not a real date."""
     return profiles.birthdate_parse_failures(read_feed(spark, base, "customers"))
+
+
+# -- landing hand-off ------------------------------------------------------
+
+
+def _landing(spark: SparkSession, base: str) -> DataFrame:
+    return landing.read_landing(spark, table_path(base, "landing_lines"))
+
+
+def _load_landing_feed(spark: SparkSession, base: str, feed: str) -> DataFrame:
+    path = fresh_work_path(spark, f"landing_{feed}")
+    write_parquet(landing.load_feed(_landing(spark, base), feed), path)
+    return read_parquet(spark, path)
+
+
+def load_landing_accelerometer(spark: SparkSession, base: str) -> DataFrame:
+    """Write the hand-off's accelerometer lines as a typed table and return it."""
+    return _load_landing_feed(spark, base, "accelerometer")
+
+
+def load_landing_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Write the hand-off's customer lines as a typed table and return it."""
+    return _load_landing_feed(spark, base, "customers")
+
+
+def load_landing_step_trainer(spark: SparkSession, base: str) -> DataFrame:
+    """Write the hand-off's step-trainer lines as a typed table and return it."""
+    return _load_landing_feed(spark, base, "step_trainer")
+
+
+def landing_malformed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Write the malformed hand-off lines to a quarantine table and return them."""
+    path = fresh_work_path(spark, "landing_quarantine")
+    write_parquet(landing.malformed_lines(landing.parse_landing(_landing(spark, base))), path)
+    return read_parquet(spark, path)
+
+
+def landing_line_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per hand-off file: lines, empty, malformed and parsed lines."""
+    return landing.line_counts(landing.parse_landing(_landing(spark, base)))
+
+
+def landing_unknown_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Undeclared fields per feed with the number of lines carrying them."""
+    return landing.unknown_fields(landing.parse_landing(_landing(spark, base)))
+
+
+def landing_failfast_load(spark: SparkSession, base: str) -> DataFrame:
+    """Strict accelerometer load: fail naming a malformed line, else the typed rows."""
+    lines = _landing(spark, base).filter(F.col("feed") == F.lit("accelerometer"))
+    parsed = landing.parse_landing(lines)
+    landing.assert_no_malformed(parsed)
+    return landing.typed_feed(parsed, "accelerometer")
+
+
+def landing_curation_run(spark: SparkSession, base: str) -> DataFrame:
+    """The full curation run over the parsed hand-off instead of the typed tables."""
+    lines = _landing(spark, base)
+    customers = landing.load_feed(lines, "customers", keep_keys=False)
+    events = landing.load_feed(lines, "accelerometer", keep_keys=False)
+    step = landing.load_feed(lines, "step_trainer", keep_keys=False)
+    output = work_path(spark, "landing_curation_run", _run_key(base))
+    staged = {}
+    for name, df in (("customers", customers), ("accelerometer", events), ("step_trainer", step)):
+        staged[name] = read_parquet(spark, write_parquet(df, f"{output}/_landing_{name}"))
+    return run_sensor_curation(spark, staged["customers"], staged["accelerometer"], staged["step_trainer"], output)
+
+
+def nearest_reading_join(spark: SparkSession, base: str, max_gap_seconds: int = 3) -> DataFrame:
+    """Valid readings aligned with the nearest device reading within a tolerance."""
+    return curation.nearest_readings(_validation(spark, base), read_feed(spark, base, "step_trainer"), max_gap_seconds)

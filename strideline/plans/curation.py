@@ -10,7 +10,7 @@ the busiest device is spread over many partitions by its instants.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import parse_device_time, utc_date
@@ -20,6 +20,7 @@ from ..schemas import CURATED_COLUMNS
 from .validation import Validation
 
 READING_KEYS = ("serialNumber", "sensor_ts")
+_MICROS = 1_000_000
 
 
 def normalize_device_readings(step: DataFrame, source_zone: str = "UTC") -> DataFrame:
@@ -146,3 +147,36 @@ def preview(curated: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` curated rows in a fixed, fully specified order (NULLs first)."""
     order = ["serialNumber", "event_ts", "email", "distanceFromObject", "x", "y", "z"]
     return curated.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+
+
+def nearest_readings(v: Validation, step: DataFrame, max_gap_seconds: int = 3, source_zone: str = "UTC") -> DataFrame:
+    """Align each valid reading with its device's nearest reading within ``max_gap_seconds``.
+
+    A bucketed range join: instants are cut into buckets twice the tolerance
+    wide; each phone reading is expanded to the one or two buckets its window
+    touches and equi-joined to device readings on (serial, bucket), so no
+    reading meets more than its neighbours in time. The chosen instant is the
+    nearest, the earlier on a tie; every device row at that instant is kept.
+    """
+    width_us = max(1, 2 * int(max_gap_seconds)) * _MICROS
+    gap_us = int(max_gap_seconds) * _MICROS
+    valid = v.valid_with_subject().withColumn("_event_us", F.unix_micros("event_ts"))
+    lo = F.floor((F.col("_event_us") - gap_us) / width_us)
+    hi = F.floor((F.col("_event_us") + gap_us) / width_us)
+    left = valid.withColumn("_bucket", F.explode(F.sequence(lo, hi)))
+    dev = _readings(step, source_zone).withColumn("_sensor_us", F.unix_micros("sensor_ts"))
+    dev = dev.withColumn("_bucket", F.floor(F.col("_sensor_us") / width_us))
+    cond = (
+        (left["serialNumber"] == dev["_serial"])
+        & (left["_bucket"] == dev["_bucket"])
+        & (F.abs(dev["_sensor_us"] - left["_event_us"]) <= gap_us)
+    )
+    pairs = left.join(dev, cond, "inner").withColumn("_gap_us", F.col("_sensor_us") - F.col("_event_us"))
+    per_reading = Window.partitionBy("user", "event_ts")
+    best = F.min(F.struct(F.abs(F.col("_gap_us")).alias("a"), F.col("_gap_us").alias("g"))).over(per_reading)
+    chosen = pairs.withColumn("_best", best).filter(F.col("_gap_us") == F.col("_best.g"))
+    return chosen.select(
+        *CURATED_COLUMNS,
+        "sensor_ts",
+        F.floor(F.col("_gap_us") / _MICROS).cast("long").alias("gap_seconds"),
+    )

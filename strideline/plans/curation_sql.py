@@ -134,12 +134,12 @@ cand AS (
   FROM valid v JOIN st ON v.serialNumber = st.serialNumber
    AND st.sensor_ts BETWEEN v.event_ts - INTERVAL 3 SECOND AND v.event_ts + INTERVAL 3 SECOND
 ),
-ranked AS (
+nearest AS (
   SELECT *, first_value(sensor_ts) OVER (PARTITION BY email, event_ts ORDER BY abs_gap_us, gap_us) AS best_ts
   FROM cand
 )
 SELECT email, customerName, birthDay_date, serialNumber, event_ts, x, y, z, distanceFromObject, sensor_ts, gap_seconds
-FROM ranked WHERE sensor_ts = best_ts"""
+FROM nearest WHERE sensor_ts = best_ts"""
 
 CUSTOMERS_PARSED_SQL = f"""
 SELECT *, {BIRTH_DATE_SQL} AS birthDay_date,

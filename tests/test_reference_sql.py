@@ -61,3 +61,11 @@ def test_matches_reference_sql(spark, name, dataset):
     actual = spark_rows(job(spark, base))
     expected = duck_rows(duck_for(base), sql)
     assert_same_rows(actual, expected, ordered=name == "preview_curated")
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_nearest_reading_join_matches_reference_sql(spark, dataset):
+    base = tables_dir(dataset)
+    actual = spark_rows(jobs.nearest_reading_join(spark, base))
+    expected = duck_rows(duck_for(base), C.NEAREST_READINGS_SQL)
+    assert_same_rows(actual, expected)
