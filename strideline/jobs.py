@@ -350,3 +350,8 @@ def landing_curation_run(spark: SparkSession, base: str) -> DataFrame:
 def nearest_reading_join(spark: SparkSession, base: str, max_gap_seconds: int = 3) -> DataFrame:
     """Valid readings aligned with the nearest device reading within a tolerance."""
     return curation.nearest_readings(_validation(spark, base), read_feed(spark, base, "step_trainer"), max_gap_seconds)
+
+
+def device_clock_offset(spark: SparkSession, base: str) -> DataFrame:
+    """Per device: estimated clock offset against the owner's phone, and a status."""
+    return curation.device_clock_offset(_validation(spark, base), read_feed(spark, base, "step_trainer"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import parse_device_time, utc_date
+from ..operators.align import keep_nearest, pairs_within
 from ..operators.consent import normalize_customers
 from ..operators.quality import with_event_ts
 from ..schemas import CURATED_COLUMNS
@@ -152,31 +153,104 @@ def preview(curated: DataFrame, n: int = 10) -> DataFrame:
 def nearest_readings(v: Validation, step: DataFrame, max_gap_seconds: int = 3, source_zone: str = "UTC") -> DataFrame:
     """Align each valid reading with its device's nearest reading within ``max_gap_seconds``.
 
-    A bucketed range join: instants are cut into buckets twice the tolerance
-    wide; each phone reading is expanded to the one or two buckets its window
-    touches and equi-joined to device readings on (serial, bucket), so no
-    reading meets more than its neighbours in time. The chosen instant is the
-    nearest, the earlier on a tie; every device row at that instant is kept.
+    Candidates come from a bucketed range join on (serial, time bucket); the
+    chosen instant is the nearest, the earlier on a tie, and every device row
+    at that instant is kept.
     """
-    width_us = max(1, 2 * int(max_gap_seconds)) * _MICROS
-    gap_us = int(max_gap_seconds) * _MICROS
-    valid = v.valid_with_subject().withColumn("_event_us", F.unix_micros("event_ts"))
-    lo = F.floor((F.col("_event_us") - gap_us) / width_us)
-    hi = F.floor((F.col("_event_us") + gap_us) / width_us)
-    left = valid.withColumn("_bucket", F.explode(F.sequence(lo, hi)))
-    dev = _readings(step, source_zone).withColumn("_sensor_us", F.unix_micros("sensor_ts"))
-    dev = dev.withColumn("_bucket", F.floor(F.col("_sensor_us") / width_us))
-    cond = (
-        (left["serialNumber"] == dev["_serial"])
-        & (left["_bucket"] == dev["_bucket"])
-        & (F.abs(dev["_sensor_us"] - left["_event_us"]) <= gap_us)
-    )
-    pairs = left.join(dev, cond, "inner").withColumn("_gap_us", F.col("_sensor_us") - F.col("_event_us"))
-    per_reading = Window.partitionBy("user", "event_ts")
-    best = F.min(F.struct(F.abs(F.col("_gap_us")).alias("a"), F.col("_gap_us").alias("g"))).over(per_reading)
-    chosen = pairs.withColumn("_best", best).filter(F.col("_gap_us") == F.col("_best.g"))
+    valid = v.valid_with_subject()
+    dev = _readings(step, source_zone)
+    pairs = pairs_within(
+        valid, dev, "serialNumber", "_serial", F.unix_micros("event_ts"), F.unix_micros("sensor_ts"),
+        int(max_gap_seconds) * _MICROS,
+    )
+    chosen = keep_nearest(pairs, ["user", "event_ts"])
     return chosen.select(
         *CURATED_COLUMNS,
         "sensor_ts",
         F.floor(F.col("_gap_us") / _MICROS).cast("long").alias("gap_seconds"),
     )
+
+
+def device_clock_offset(
+    v: Validation,
+    step: DataFrame,
+    max_zone_hours: int = 14,
+    max_skew_seconds: int = 5,
+    source_zone: str = "UTC",
+) -> DataFrame:
+    """Estimate each device's clock offset against its owner's phone.
+
+    Two stages, both aggregates over keyed joins:
+
+    1. Zone: for every whole-hour shift h in [-max_zone_hours, max_zone_hours],
+       count the hours in which the owner's phone and the shifted device both
+       have readings. Only distinct (serial, hour) pairs are expanded, not
+       readings. The shift with most coinciding hours wins (smaller |h| on a
+       tie).
+    2. Skew: after the zone shift, each phone reading finds its nearest device
+       reading within ``max_skew_seconds``; the most common gap, in whole
+       seconds, is the skew (smaller |gap| on a tie).
+
+    Returns one row per device with valid phone readings: the hour and second
+    parts, the total offset in seconds, how many phone readings have a device
+    reading at exactly that offset and at offset zero, and a status of
+    ``aligned``, ``skewed``, ``wrong_zone`` or ``unmatched``.
+    """
+    valid = v.valid_with_subject().filter(F.col("serialNumber").isNotNull() & F.col("event_ts").isNotNull())
+    dev = _readings(step, source_zone)
+    hour = F.floor(F.unix_seconds("event_ts") / 3600)
+    phone_hours = valid.select("serialNumber", hour.alias("_hour")).distinct()
+    dev_hours = dev.select("_serial", F.floor(F.unix_seconds("sensor_ts") / 3600).alias("_dev_hour")).distinct()
+    shifts = F.sequence(F.lit(-max_zone_hours), F.lit(max_zone_hours))
+    shifted = phone_hours.withColumn("_h", F.explode(shifts)).withColumn("_target", F.col("_hour") + F.col("_h"))
+    hits = shifted.join(
+        dev_hours,
+        (shifted["serialNumber"] == dev_hours["_serial"]) & (shifted["_target"] == dev_hours["_dev_hour"]),
+        "inner",
+    ).groupBy("serialNumber", "_h").agg(F.count(F.lit(1)).alias("_hours"))
+    zone = hits.groupBy("serialNumber").agg(
+        F.max_by("_h", F.struct(F.col("_hours"), -F.abs(F.col("_h")), -F.col("_h"))).alias("hour_offset")
+    )
+
+    readings = valid.select("serialNumber", "user", "event_ts").join(zone, "serialNumber", "left")
+    readings = readings.withColumn("hour_offset", F.coalesce(F.col("hour_offset"), F.lit(0)))
+    shifted_us = F.unix_micros("event_ts") + F.col("hour_offset").cast("long") * 3600 * _MICROS
+    pairs = pairs_within(
+        readings, dev.select("_serial", "sensor_ts"), "serialNumber", "_serial", shifted_us,
+        F.unix_micros("sensor_ts"), int(max_skew_seconds) * _MICROS,
+    )
+    nearest = keep_nearest(pairs, ["user", "event_ts"]).select(
+        "serialNumber", "user", "event_ts", F.floor(F.col("_gap_us") / _MICROS).cast("long").alias("_gap_s")
+    ).distinct()
+    gap_counts = nearest.groupBy("serialNumber", "_gap_s").agg(F.count(F.lit(1)).alias("_n"))
+    skew = gap_counts.groupBy("serialNumber").agg(
+        F.max_by("_gap_s", F.struct(F.col("_n"), -F.abs(F.col("_gap_s")))).alias("second_offset"),
+        F.max("_n").alias("matched_readings"),
+    )
+    zero = gap_counts.filter(F.col("_gap_s") == 0).select("serialNumber", F.col("_n").alias("_zero"))
+
+    totals = valid.groupBy("serialNumber").agg(F.count(F.lit(1)).alias("phone_readings"))
+    exact = with_match_flag(v, step, source_zone).filter(F.col("serialNumber").isNotNull()).groupBy("serialNumber").agg(
+        F.count_if(F.col("matched")).alias("unshifted_matches")
+    )
+    out = totals.join(zone, "serialNumber", "left").join(skew, "serialNumber", "left").join(exact, "serialNumber", "left")
+    out = out.join(zero, "serialNumber", "left")
+    h = F.coalesce(F.col("hour_offset"), F.lit(0))
+    k = F.col("second_offset")
+    status = (
+        F.when(k.isNull(), F.lit("unmatched"))
+        .when(h != 0, F.lit("wrong_zone"))
+        .when(k != 0, F.lit("skewed"))
+        .otherwise(F.lit("aligned"))
+    )
+    return out.select(
+        "serialNumber",
+        "phone_readings",
+        F.when(k.isNotNull(), h).cast("int").alias("hour_offset"),
+        k.cast("int").alias("second_offset"),
+        F.when(k.isNotNull(), h.cast("long") * 3600 + k).alias("offset_seconds"),
+        F.coalesce(F.col("matched_readings"), F.lit(0)).alias("matched_readings"),
+        F.coalesce(F.col("unshifted_matches"), F.lit(0)).alias("unshifted_matches"),
+        (F.coalesce(F.col("matched_readings"), F.lit(0)) / F.col("phone_readings")).alias("match_rate"),
+        status.alias("status"),
+    )
