@@ -57,42 +57,48 @@ def parse_device_time(col: Column | str, source_zone: str = "UTC") -> Column:
     fraction of a second and an optional zone ``Z`` or ``+-HH:mm``. A string
     without a zone is a wall time in ``source_zone``. Anything else, including
     impossible dates and times, gives NULL.
+
+    One regular-expression test checks the shape; every part then sits at a
+    fixed position (or at the end, for the zone), so the rest is substring
+    arithmetic inside generated code.
     """
     c = col_of(col)
-    m = DEVICE_TIME_PATTERN
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, m, i)
-
-    matched = c.rlike(m)
-    day = F.try_to_date(F.concat_ws("-", part(1), part(2), part(3)), "yyyy-MM-dd")
-    hour, minute, second = (part(i).cast("int") for i in (4, 5, 6))
-    clock_ok = (hour <= 23) & (minute <= 59) & (second <= 59)
-    wall_seconds = (
-        F.unix_date(day).cast("long") * _SECONDS_PER_DAY
-        + hour.cast("long") * 3600
-        + minute.cast("long") * 60
-        + second.cast("long")
+    matched = c.rlike(DEVICE_TIME_PATTERN)
+    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    hour, minute, second = (F.substring(c, pos, 2).cast("int") for pos in (12, 15, 18))
+    tail = F.substring(c, 20, 64)
+    has_zone_offset = (F.length(tail) >= 6) & F.substring(tail, -6, 1).isin("+", "-")
+    zone = (
+        F.when(tail.endswith(F.lit("Z")), F.lit("Z"))
+        .when(has_zone_offset, F.substring(tail, -6, 6))
+        .otherwise(F.lit(""))
     )
-    fraction = part(8)
-    frac_micros = F.when(fraction == F.lit(""), F.lit(0)).otherwise(
+    fraction = F.when(
+        F.substring(tail, 1, 1) == F.lit("."),
+        F.substring(tail, 2, F.length(tail) - 1 - F.length(zone)),
+    ).otherwise(F.lit(""))
+    frac_micros = F.when(fraction == F.lit(""), F.lit(0).cast("long")).otherwise(
         F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("long")
     )
-    zone = part(9)
     offset_hours = F.substring(zone, 2, 2).cast("int")
     offset_minutes = F.substring(zone, 5, 2).cast("int")
     offset_sign = F.when(F.substring(zone, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset_seconds = F.when(zone == F.lit("Z"), F.lit(0)).otherwise(
+    offset_seconds = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
         offset_sign * (offset_hours * 3600 + offset_minutes * 60)
     )
-    zone_ok = (zone == F.lit("")) | (zone == F.lit("Z")) | ((offset_hours <= 23) & (offset_minutes <= 59))
-
+    clock_ok = (hour <= 23) & (minute <= 59) & (second <= 59)
+    zone_ok = zone.isin("", "Z") | ((offset_hours <= 23) & (offset_minutes <= 59))
+    wall_seconds = (
+        F.unix_date(day).cast("long") * _SECONDS_PER_DAY
+        + hour.cast("long") * 3600
+        + minute.cast("long") * 60
+        + second.cast("long")
+    )
     wall_micros = wall_seconds * _MICROS + frac_micros
     if source_zone.upper() in ("UTC", "Z", "+00:00", "GMT", "ETC/UTC"):
         without_zone = F.timestamp_micros(wall_micros)
     else:
         without_zone = F.to_utc_timestamp(F.timestamp_micros(wall_micros), source_zone)
     with_zone = F.timestamp_micros((wall_seconds - offset_seconds) * _MICROS + frac_micros)
-
     valid = matched & day.isNotNull() & clock_ok & zone_ok
     return F.when(valid, F.when(zone == F.lit(""), without_zone).otherwise(with_zone))
