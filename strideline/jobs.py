@@ -20,23 +20,31 @@ from .plans import analytics, curation, profiles, validation
 from .plans.run import run_metrics, run_sensor_curation
 from .session import fresh_work_path, work_path
 from .sources import landing
-from .sources.tables import read_feed, read_parquet, table_path, write_parquet
+from .sources.tables import read_feed, read_parquet, spread, table_path, write_parquet
+
+
+def _events(spark: SparkSession, base: str) -> DataFrame:
+    return spread(read_feed(spark, base, "accelerometer"))
+
+
+def _step(spark: SparkSession, base: str) -> DataFrame:
+    return spread(read_feed(spark, base, "step_trainer"))
 
 
 def _feeds(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return read_feed(spark, base, "customers"), read_feed(spark, base, "accelerometer"), read_feed(spark, base, "step_trainer")
+    return read_feed(spark, base, "customers"), _events(spark, base), _step(spark, base)
 
 
 def _validation(spark: SparkSession, base: str, check_emails: bool = True) -> validation.Validation:
     customers = read_feed(spark, base, "customers")
     if check_emails:
         consent_ops.assert_unique_emails(customers)
-    return validation.build_validation(read_feed(spark, base, "accelerometer"), customers)
+    return validation.build_validation(_events(spark, base), customers)
 
 
 def _curated(spark: SparkSession, base: str) -> DataFrame:
     v = _validation(spark, base)
-    return curation.align_exact(v.valid_with_subject(), read_feed(spark, base, "step_trainer"))
+    return curation.align_exact(v.valid_with_subject(), _step(spark, base))
 
 
 def _run_key(base: str) -> str:
@@ -55,12 +63,12 @@ def customers_parsed(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_phone_events(spark: SparkSession, base: str) -> DataFrame:
     """Every phone reading with its instant from epoch seconds."""
-    return quality.with_event_ts(read_feed(spark, base, "accelerometer"))
+    return quality.with_event_ts(_events(spark, base))
 
 
 def normalize_device_readings(spark: SparkSession, base: str, source_zone: str = "UTC") -> DataFrame:
     """Every device reading with its parsed instant."""
-    return curation.normalize_device_readings(read_feed(spark, base, "step_trainer"), source_zone)
+    return curation.normalize_device_readings(_step(spark, base), source_zone)
 
 
 # -- single rules ----------------------------------------------------------
@@ -68,17 +76,17 @@ def normalize_device_readings(spark: SparkSession, base: str, source_zone: str =
 
 def require_not_null(spark: SparkSession, base: str) -> DataFrame:
     """Phone readings whose three axes are all present."""
-    return quality.require_not_null(read_feed(spark, base, "accelerometer"))
+    return quality.require_not_null(_events(spark, base))
 
 
 def require_in_range(spark: SparkSession, base: str, min_g: float = -5.0, max_g: float = 5.0) -> DataFrame:
     """Phone readings whose axes all lie within the inclusive bounds."""
-    return quality.require_in_range(read_feed(spark, base, "accelerometer"), min_g, max_g)
+    return quality.require_in_range(_events(spark, base), min_g, max_g)
 
 
 def dedupe_events(spark: SparkSession, base: str) -> DataFrame:
     """One phone reading per (user, event_ts), the smallest (x, y, z)."""
-    return quality.dedupe_events(quality.with_event_ts(read_feed(spark, base, "accelerometer")))
+    return quality.dedupe_events(quality.with_event_ts(_events(spark, base)))
 
 
 def consent_lookup(spark: SparkSession, base: str) -> DataFrame:
@@ -112,9 +120,13 @@ def align_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def tag_reject_reasons(spark: SparkSession, base: str) -> DataFrame:
     """Every phone reading labelled with the first rule it fails (NULL when valid)."""
-    customers, events, _ = _feeds(spark, base)
+    customers = read_feed(spark, base, "customers")
     consent_ops.assert_unique_emails(customers)
-    return validation.tag_reject_reasons(events, customers)
+    # Ids are taken on the scan itself, before any shuffle, so every use of
+    # the input sees the same id for the same reading.
+    events = read_feed(spark, base, "accelerometer").withColumn("_reading_id", F.monotonically_increasing_id())
+    tagged = validation.tag_reject_reasons(spread(events), customers, row_id="_reading_id")
+    return tagged.drop("_reading_id")
 
 
 def validate_accelerometer(spark: SparkSession, base: str) -> DataFrame:
@@ -195,12 +207,12 @@ def preview_curated(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def unmatched_events(spark: SparkSession, base: str) -> DataFrame:
     """Valid readings with no device reading at the same instant."""
-    return curation.unmatched_events(_validation(spark, base), read_feed(spark, base, "step_trainer"))
+    return curation.unmatched_events(_validation(spark, base), _step(spark, base))
 
 
 def alignment_coverage_by_device(spark: SparkSession, base: str) -> DataFrame:
     """Per device: valid readings, matched and unmatched ones, and the match rate."""
-    return curation.alignment_coverage_by_device(_validation(spark, base), read_feed(spark, base, "step_trainer"))
+    return curation.alignment_coverage_by_device(_validation(spark, base), _step(spark, base))
 
 
 def curated_stats_by_device(spark: SparkSession, base: str) -> DataFrame:
@@ -228,7 +240,7 @@ def approx_daily_active_users(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distance_quantiles_by_device(spark: SparkSession, base: str) -> DataFrame:
     """Per device: approximate distance percentiles."""
-    return analytics.approx_distance_quantiles_by_device(read_feed(spark, base, "step_trainer"))
+    return analytics.approx_distance_quantiles_by_device(_step(spark, base))
 
 
 def distance_linear_fit(spark: SparkSession, base: str) -> DataFrame:
@@ -263,17 +275,17 @@ def shared_serial_numbers(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_event_groups(spark: SparkSession, base: str) -> DataFrame:
     """(user, timestamp) keys occurring more than once, with distinct payloads."""
-    return quality.duplicate_event_groups(read_feed(spark, base, "accelerometer"))
+    return quality.duplicate_event_groups(_events(spark, base))
 
 
 def device_reading_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Device instants with more than one reading."""
-    return profiles.device_reading_duplicates(read_feed(spark, base, "step_trainer"))
+    return profiles.device_reading_duplicates(_step(spark, base))
 
 
 def device_time_parse_failures(spark: SparkSession, base: str) -> DataFrame:
     """Device time strings that cannot be parsed, per device."""
-    return profiles.device_time_parse_failures(read_feed(spark, base, "step_trainer"))
+    return profiles.device_time_parse_failures(_step(spark, base))
 
 
 def birthdate_parse_failures(spark: SparkSession, base: str) -> DataFrame:
@@ -285,7 +297,7 @@ def birthdate_parse_failures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, base: str) -> DataFrame:
-    return landing.read_landing(spark, table_path(base, "landing_lines"))
+    return spread(landing.read_landing(spark, table_path(base, "landing_lines")))
 
 
 def _load_landing_feed(spark: SparkSession, base: str, feed: str) -> DataFrame:
@@ -349,9 +361,9 @@ def landing_curation_run(spark: SparkSession, base: str) -> DataFrame:
 
 def nearest_reading_join(spark: SparkSession, base: str, max_gap_seconds: int = 3) -> DataFrame:
     """Valid readings aligned with the nearest device reading within a tolerance."""
-    return curation.nearest_readings(_validation(spark, base), read_feed(spark, base, "step_trainer"), max_gap_seconds)
+    return curation.nearest_readings(_validation(spark, base), _step(spark, base), max_gap_seconds)
 
 
 def device_clock_offset(spark: SparkSession, base: str) -> DataFrame:
     """Per device: estimated clock offset against the owner's phone, and a status."""
-    return curation.device_clock_offset(_validation(spark, base), read_feed(spark, base, "step_trainer"))
+    return curation.device_clock_offset(_validation(spark, base), _step(spark, base))

@@ -66,6 +66,7 @@ def local_session(app_name: str = "strideline", cores: str = "*", **conf: str) -
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(os.cpu_count() or 8))
     )
     for key, value in {**RECOMMENDED_CONF, **conf}.items():

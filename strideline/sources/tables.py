@@ -80,3 +80,17 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a thinly split input over the cluster's cores before per-row work.
+
+    A table stored as a few large row groups is read by only a few tasks.
+    When the scan has fewer partitions than the default parallelism, rows are
+    redistributed round-robin; a large input, already read by many tasks, is
+    returned unchanged and costs no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
