@@ -89,3 +89,11 @@ def test_stream_ingest_counts_every_line(spark):
     for feed, row in batch.items():
         assert (got[feed].lines, got[feed].empty_lines, got[feed].malformed_lines) == (row.lines, row.empty, row.bad)
         assert got[feed].typed_rows == row.lines - row.empty
+
+
+def test_stream_nearest_equals_batch_nearest(spark):
+    base = tables_dir("sf0.001")
+    cols = ["email", "serialNumber", "event_ts", "sensor_ts", "gap_seconds", "distanceFromObject"]
+    streamed = spark_rows(stream_jobs.stream_nearest_reading_join(spark, base).select(*cols))
+    batch = spark_rows(jobs.nearest_reading_join(spark, base).select(*cols))
+    assert_same_rows(streamed, batch)
