@@ -11,14 +11,15 @@ Rule order (a reading is charged to the first rule it fails):
 5. ``null_event_ts``  the reading has no instant
 6. ``pre_consent``    the reading precedes its owner's consent
 
-Plan shape. Rules 1-2 are a projection. Rule 3 is one aggregate per
-(user, event_ts) that keeps the smallest payload and the group size; Spark
-combines it on the map side, so neither a hot account nor a burst of
-re-uploaded copies is ever gathered into one task. Rules 4-6 need only the
-survivors, so the registry is joined to one row per key rather than to every
-reading, and the registry's device and identity columns ride along for
-curation. All counters are sums over a small "ledger" of (dimensions, reason,
-rows) built from those two frames, so a summary is a single aggregate job.
+Plan shape. One scan and one aggregate per (user, event_ts): the aggregate
+counts the key's readings failing each axis rule and passing them, and keeps
+the smallest passing payload as the survivor. Spark combines it on the map
+side, so neither a hot account nor a burst of re-uploaded copies (nor the one
+key that all unreadable rows share) is ever gathered into one task. The
+registry is joined to that key-level frame, one row per key rather than per
+reading, and its device and identity columns ride along for curation. Every
+counter is a function of the key, so each summary -- overall, per user, per
+day -- is a single aggregate over the key-level frame.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timestamps import utc_date
 from ..operators.consent import consent_reason, normalize_customers
-from ..operators.quality import axis_reason, key_survivors, with_event_ts
+from ..operators.quality import axis_reason, with_event_ts
 from ..schemas import DEFAULT_MAX_G, DEFAULT_MIN_G, REJECT_REASONS
 
 EVENT_COLUMNS = ("user", "timestamp", "x", "y", "z", "event_ts")
@@ -45,39 +46,32 @@ class Validation:
     """The tagged pieces of one validation plan (all lazy).
 
     ``events``    every input reading with ``event_ts`` and ``axis_reason``
-    ``survivors`` one row per (user, event_ts) among readings passing the axis
-                  rules: the surviving payload, ``group_rows``, the owner's
-                  registry columns, ``consent_ts`` and ``reason`` (NULL = valid)
+    ``survivors`` one row per (user, event_ts): ``null_axis_rows``,
+                  ``out_of_range_rows``, ``group_rows`` (readings passing the
+                  axis rules), the surviving payload when ``group_rows > 0``,
+                  the owner's registry columns, ``consent_ts`` and ``reason``
+                  (the consent rule the survivor fails; NULL when valid or
+                  when the key has no survivor)
     """
 
     events: DataFrame
     survivors: DataFrame
     event_columns: tuple[str, ...]
 
+    def kept(self) -> DataFrame:
+        """Keys with a survivor."""
+        return self.survivors.filter(F.col("group_rows") > 0)
+
     def valid(self) -> DataFrame:
         """Valid readings: input columns and ``event_ts``, one row per (user, event_ts)."""
-        return self.survivors.filter(F.col("reason").isNull()).select(*self.event_columns)
+        return self.kept().filter(F.col("reason").isNull()).select(*self.event_columns)
 
     def valid_with_subject(self) -> DataFrame:
         """Valid readings with the owner's registry columns, ready for device alignment."""
-        return self.survivors.filter(F.col("reason").isNull()).select(
+        return self.kept().filter(F.col("reason").isNull()).select(
             *self.event_columns, *[c for c in SUBJECT_COLUMNS if c not in self.event_columns]
         )
 
-    def ledger(self, dims: Sequence[str | Column] = ()) -> DataFrame:
-        """Rows per (dims, reason); ``valid`` for kept readings. Sums to the input size."""
-        dim_cols = [F.col(d) if isinstance(d, str) else d for d in dims]
-        axis_part = self.events.filter(F.col("axis_reason").isNotNull()).select(
-            *dim_cols, F.col("axis_reason").alias("reason"), F.lit(1).cast("long").alias("rows")
-        )
-        kept_part = self.survivors.select(
-            *dim_cols, F.coalesce(F.col("reason"), F.lit("valid")).alias("reason"), F.lit(1).cast("long").alias("rows")
-        )
-        duplicate_part = self.survivors.filter(F.col("group_rows") > 1).select(
-            *dim_cols, F.lit("duplicate").alias("reason"), (F.col("group_rows") - 1).alias("rows")
-        )
-        return axis_part.unionByName(kept_part).unionByName(duplicate_part)
-
 
 def prepare_subjects(customers: DataFrame) -> DataFrame:
     """Registry columns the validation and curation joins need, keyed by ``email``."""
@@ -85,6 +79,30 @@ def prepare_subjects(customers: DataFrame) -> DataFrame:
     return parsed.select(*SUBJECT_COLUMNS, "consent_ts")
 
 
+def key_level(
+    events: DataFrame,
+    keys: Sequence[str] = ("user", "event_ts"),
+    order: Sequence[str] = ("x", "y", "z"),
+) -> DataFrame:
+    """Per key: axis-rule tallies, passing readings and the smallest passing payload.
+
+    ``events`` carries ``axis_reason``. Ties on ``order`` are broken by the
+    remaining columns, so the survivor does not depend on input order.
+    """
+    rest = [c for c in events.columns if c not in keys and c not in order and c != "axis_reason"]
+    fields = [*order, *rest]
+    passing = F.col("axis_reason").isNull()
+    keyed = events.groupBy(*keys).agg(
+        F.min(F.when(passing, F.struct(*[F.col(c) for c in fields]))).alias("_survivor"),
+        F.count_if(passing).alias("group_rows"),
+        F.count_if(F.col("axis_reason") == F.lit("null_axis")).alias("null_axis_rows"),
+        F.count_if(F.col("axis_reason") == F.lit("out_of_range")).alias("out_of_range_rows"),
+    )
+    return keyed.select(
+        *keys, *[F.col(f"_survivor.{c}").alias(c) for c in fields], "group_rows", "null_axis_rows", "out_of_range_rows"
+    )
+
+
 def build_validation(
     events: DataFrame,
     customers: DataFrame,
@@ -103,12 +121,11 @@ def build_validation(
     ev = events if "event_ts" in events.columns else with_event_ts(events)
     event_columns = tuple(c for c in ev.columns if c != row_id)
     ev = ev.withColumn("axis_reason", axis_reason(min_g, max_g))
-    passed = ev.filter(F.col("axis_reason").isNull()).drop("axis_reason")
-    survivors = key_survivors(passed, keys=keys)
+    keyed = key_level(ev, keys=keys)
     subjects = prepare_subjects(customers).withColumnRenamed("email", "_email")
-    gated = survivors.join(subjects, survivors["user"] == subjects["_email"], "left")
+    gated = keyed.join(subjects, keyed["user"] == subjects["_email"], "left")
     gated = gated.withColumn("email", F.col("_email")).drop("_email").withColumn(
-        "reason", consent_reason(F.col("event_ts"), F.col("consent_ts"))
+        "reason", F.when(F.col("group_rows") > 0, consent_reason(F.col("event_ts"), F.col("consent_ts")))
     )
     return Validation(events=ev, survivors=gated, event_columns=event_columns)
 
@@ -135,7 +152,7 @@ def tag_reject_reasons(
     rid = row_id or ROW_ID
     base = events if row_id else events.withColumn(ROW_ID, F.monotonically_increasing_id())
     v = build_validation(base, customers, min_g, max_g, row_id=rid)
-    kept = v.survivors.select(F.col(rid).alias("_kept_id"), F.col("reason").alias("_kept_reason"))
+    kept = v.kept().select(F.col(rid).alias("_kept_id"), F.col("reason").alias("_kept_reason"))
     joined = v.events.join(kept, v.events[rid] == kept["_kept_id"], "left")
     reject = (
         F.when(F.col("axis_reason").isNotNull(), F.col("axis_reason"))
@@ -149,22 +166,29 @@ def tag_reject_reasons(
 
 
 def _counter_aggs() -> list[Column]:
-    rows, reason = F.col("rows"), F.col("reason")
-    aggs = [F.coalesce(F.sum(rows), F.lit(0)).cast("long").alias("total_rows")]
-    for r in REJECT_REASONS:
-        aggs.append(F.coalesce(F.sum(F.when(reason == F.lit(r), rows)), F.lit(0)).cast("long").alias(f"{r}_rows"))
-    aggs.append(F.coalesce(F.sum(F.when(reason == F.lit("valid"), rows)), F.lit(0)).cast("long").alias("valid_rows"))
+    has = F.col("group_rows") > 0
+    reason = F.col("reason")
+    total = F.col("null_axis_rows") + F.col("out_of_range_rows") + F.col("group_rows")
+    aggs = [
+        F.coalesce(F.sum(total), F.lit(0)).cast("long").alias("total_rows"),
+        F.coalesce(F.sum("null_axis_rows"), F.lit(0)).cast("long").alias("null_axis_rows"),
+        F.coalesce(F.sum("out_of_range_rows"), F.lit(0)).cast("long").alias("out_of_range_rows"),
+        F.coalesce(F.sum(F.greatest(F.col("group_rows") - 1, F.lit(0))), F.lit(0)).cast("long").alias("duplicate_rows"),
+    ]
+    for r in REJECT_REASONS[3:]:
+        aggs.append(F.count_if(has & (reason == F.lit(r))).alias(f"{r}_rows"))
+    aggs.append(F.count_if(has & reason.isNull()).alias("valid_rows"))
     return aggs
 
 
 def counters(v: Validation, dims: Sequence[tuple[str, Column]] = ()) -> DataFrame:
-    """Per-dimension totals, the six reason counters and valid rows."""
-    dim_exprs = [c.alias(name) for name, c in dims]
-    ledger = v.ledger(dim_exprs)
-    names = [name for name, _ in dims]
-    if names:
-        return ledger.groupBy(*names).agg(*_counter_aggs())
-    return ledger.agg(*_counter_aggs())
+    """Per-dimension totals, the six reason counters and valid rows.
+
+    Dimensions must be functions of the key (user, event_ts).
+    """
+    if dims:
+        return v.survivors.groupBy(*[c.alias(name) for name, c in dims]).agg(*_counter_aggs())
+    return v.survivors.agg(*_counter_aggs())
 
 
 def validation_summary(v: Validation) -> DataFrame:
@@ -196,7 +220,7 @@ def rejects_by_user(v: Validation) -> DataFrame:
 def pre_consent_loss_by_customer(v: Validation, customers: DataFrame) -> DataFrame:
     """Per consenting customer: readings lost to ``pre_consent`` against readings kept."""
     per_user = (
-        v.survivors.filter(F.col("reason").isNull() | (F.col("reason") == F.lit("pre_consent")))
+        v.kept().filter(F.col("reason").isNull() | (F.col("reason") == F.lit("pre_consent")))
         .groupBy("user")
         .agg(
             F.count_if(F.col("reason") == F.lit("pre_consent")).alias("_pre"),
