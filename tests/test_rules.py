@@ -197,3 +197,19 @@ def test_plans_hold_no_python_udf_or_cartesian_product(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_calendar_arithmetic_agrees_with_date_parsing(spark):
+    days = spark.range(-100000, 120000).select(F.date_from_unix_date(F.col("id").cast("int")).alias("d"))
+    real = days.select(F.date_format("d", "yyyy-MM-dd").alias("s"), "d")
+    odd = spark.createDataFrame(
+        [(f"{y:04d}-{m:02d}-{d:02d}",) for y in (1900, 1999, 2000, 2023, 2024) for m in (0, 2, 4, 13) for d in (0, 29, 30, 31, 32)],
+        "s string",
+    ).select("s", F.try_to_date("s", "yyyy-MM-dd").alias("d"))
+    for frame in (real, odd):
+        mismatched = frame.filter(~leading_date("s").eqNullSafe(F.col("d")))
+        assert mismatched.count() == 0, mismatched.limit(5).collect()
+    times = real.select(
+        F.concat("s", F.lit("T01:02:03")).alias("t"), (F.unix_date("d").cast("long") * 86400 + 3723).alias("expected")
+    )
+    assert times.filter(F.unix_seconds(parse_device_time("t")) != F.col("expected")).count() == 0
