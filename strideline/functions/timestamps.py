@@ -42,34 +42,12 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(_SECONDS_PER_DAY * _MICROS)).cast("int"))
 
 
-def _civil_days(year: Column, month: Column, day: Column) -> Column:
-    """Days since 1970-01-01 of a proleptic Gregorian date; NULL unless it is a real day.
-
-    Integer arithmetic only (the days-from-civil method), so it stays inside
-    generated code and never depends on a date formatter or the session zone.
-    """
-    leap = ((year % 4) == 0) & (((year % 100) != 0) | ((year % 400) == 0))
-    month_days = (
-        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-    real = month.between(1, 12) & (day >= 1) & (day <= month_days)
-    shifted_year = (year - F.when(month <= 2, F.lit(1)).otherwise(F.lit(0))).cast("long")
-    era = F.floor(shifted_year / 400)
-    year_of_era = shifted_year - era * 400
-    day_of_year = ((153 * ((month + 9) % 12) + 2) / 5).cast("long") + day - 1
-    day_of_era = year_of_era * 365 + (year_of_era / 4).cast("long") - (year_of_era / 100).cast("long") + day_of_year
-    return F.when(real, era * 146097 + day_of_era - 719468)
-
-
 def leading_date(col: Column | str) -> Column:
     """The leading ``yyyy-MM-dd`` of a string as a date when it is a real day, else NULL."""
     c = col_of(col)
-    shaped = c.rlike(_LEADING_DATE_PATTERN)
-    year = F.substring(c, 1, 4).try_cast("int")
-    days = _civil_days(year, F.substring(c, 6, 2).try_cast("int"), F.substring(c, 9, 2).try_cast("int"))
-    return F.when(shaped & (year >= 1), F.date_from_unix_date(days.cast("int")))
+    head = F.regexp_extract(c, _LEADING_DATE_PATTERN, 1)
+    year_ok = F.substring(head, 1, 4) != F.lit("0000")
+    return F.when((head != F.lit("")) & year_ok, F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def parse_device_time(col: Column | str, source_zone: str = "UTC") -> Column:
@@ -82,12 +60,11 @@ def parse_device_time(col: Column | str, source_zone: str = "UTC") -> Column:
 
     One regular-expression test checks the shape; every part then sits at a
     fixed position (or at the end, for the zone), so the rest is substring
-    and integer arithmetic inside generated code, with no date formatter.
+    arithmetic inside generated code; only the calendar check uses a date parser.
     """
     c = col_of(col)
     matched = c.rlike(DEVICE_TIME_PATTERN)
-    year, month, day_of_month = (F.substring(c, pos, n).try_cast("int") for pos, n in ((1, 4), (6, 2), (9, 2)))
-    days = _civil_days(year, month, day_of_month)
+    days = F.unix_date(F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")).cast("long")
     hour, minute, second = (F.substring(c, pos, 2).try_cast("int") for pos in (12, 15, 18))
     tail = F.substring(c, 20, 64)
     has_zone_offset = (F.length(tail) >= 6) & F.substring(tail, -6, 1).isin("+", "-")

@@ -30,9 +30,15 @@ def normalize_device_readings(step: DataFrame, source_zone: str = "UTC") -> Data
 
 
 def _readings(step: DataFrame, source_zone: str = "UTC") -> DataFrame:
-    """Device readings that can match: parsed instant and serial both present."""
+    """Device readings with a serial and their parsed instant (NULL when unreadable).
+
+    Joins match the instant null-safely against phone instants that are never
+    NULL, instead of filtering on it: a filter on the parsed instant would be
+    inferred from the join and pushed, with the whole parse, below any
+    redistribution of the input, into the scan's own tasks.
+    """
     parsed = step if "sensor_ts" in step.columns else normalize_device_readings(step, source_zone)
-    return parsed.filter(F.col("sensor_ts").isNotNull() & F.col("serialNumber").isNotNull()).select(
+    return parsed.filter(F.col("serialNumber").isNotNull()).select(
         F.col("serialNumber").alias("_serial"), "sensor_ts", "distanceFromObject"
     )
 
@@ -44,8 +50,8 @@ def align_exact(readings_with_subject: DataFrame, step: DataFrame, source_zone:
     serials and instants never match. Returns the curated columns, unsorted.
     """
     dev = _readings(step, source_zone)
-    left = readings_with_subject
-    cond = (left["serialNumber"] == dev["_serial"]) & (left["event_ts"] == dev["sensor_ts"])
+    left = readings_with_subject.filter(F.col("event_ts").isNotNull())
+    cond = (left["serialNumber"] == dev["_serial"]) & left["event_ts"].eqNullSafe(dev["sensor_ts"])
     return left.join(dev, cond, "inner").select(*CURATED_COLUMNS)
 
 
@@ -81,7 +87,7 @@ def with_match_flag(v: Validation, step: DataFrame, source_zone: str = "UTC") ->
     """Valid readings with ``matched``: some device reading of the serial at that instant."""
     valid = v.valid_with_subject()
     marks = _device_key_marks(step, source_zone)
-    cond = (valid["serialNumber"] == marks["_serial"]) & (valid["event_ts"] == marks["sensor_ts"])
+    cond = (valid["serialNumber"] == marks["_serial"]) & valid["event_ts"].eqNullSafe(marks["sensor_ts"])
     joined = valid.join(marks, cond, "left")
     return joined.select(*[valid[c] for c in valid.columns], F.coalesce(F.col("_has_reading"), F.lit(False)).alias("matched"))
 
@@ -205,7 +211,7 @@ def device_clock_offset(
     shifted = phone_hours.withColumn("_h", F.explode(shifts)).withColumn("_target", F.col("_hour") + F.col("_h"))
     hits = shifted.join(
         dev_hours,
-        (shifted["serialNumber"] == dev_hours["_serial"]) & (shifted["_target"] == dev_hours["_dev_hour"]),
+        (shifted["serialNumber"] == dev_hours["_serial"]) & shifted["_target"].eqNullSafe(dev_hours["_dev_hour"]),
         "inner",
     ).groupBy("serialNumber", "_h").agg(F.count(F.lit(1)).alias("_hours"))
     zone = hits.groupBy("serialNumber").agg(
