@@ -367,3 +367,8 @@ def nearest_reading_join(spark: SparkSession, base: str, max_gap_seconds: int =
 def device_clock_offset(spark: SparkSession, base: str) -> DataFrame:
     """Per device: estimated clock offset against the owner's phone, and a status."""
     return curation.device_clock_offset(_validation(spark, base), _step(spark, base))
+
+
+def skew_corrected_curation(spark: SparkSession, base: str) -> DataFrame:
+    """Curated readings after correcting each device's estimated clock offset."""
+    return curation.skew_corrected_curation(_validation(spark, base), _step(spark, base))

@@ -260,3 +260,33 @@ def device_clock_offset(
         (F.coalesce(F.col("matched_readings"), F.lit(0)) / F.col("phone_readings")).alias("match_rate"),
         status.alias("status"),
     )
+
+
+def skew_corrected_curation(v: Validation, step: DataFrame, source_zone: str = "UTC", **offset_options) -> DataFrame:
+    """Curate after correcting each device's clock by its estimated offset.
+
+    Devices that run a few seconds fast, or write local time in the wrong
+    zone, lose most of their pairs in the exact alignment. Their offsets are
+    estimated with ``device_clock_offset``; each device reading's instant is
+    moved back by its device's offset and then aligned exactly, as in
+    ``curate``. Devices without an estimate keep their instants. Returns the
+    curated columns plus ``sensor_ts`` (as written by the device) and
+    ``offset_seconds``, sorted by serial and instant.
+    """
+    offsets = device_clock_offset(v, step, source_zone=source_zone, **offset_options).select(
+        F.col("serialNumber").alias("_offset_serial"), F.coalesce(F.col("offset_seconds"), F.lit(0)).alias("offset_seconds")
+    )
+    dev = _readings(step, source_zone)
+    dev = dev.join(offsets, dev["_serial"] == offsets["_offset_serial"], "left").select(
+        "_serial",
+        F.col("sensor_ts").alias("_device_ts"),
+        F.coalesce(F.col("offset_seconds"), F.lit(0)).alias("offset_seconds"),
+        "distanceFromObject",
+    )
+    dev = dev.withColumn("_corrected_ts", F.timestamp_micros(F.unix_micros("_device_ts") - F.col("offset_seconds") * _MICROS))
+    left = v.valid_with_subject().filter(F.col("event_ts").isNotNull())
+    cond = (left["serialNumber"] == dev["_serial"]) & left["event_ts"].eqNullSafe(dev["_corrected_ts"])
+    joined = left.join(dev, cond, "inner")
+    return joined.select(
+        *CURATED_COLUMNS, F.col("_device_ts").alias("sensor_ts"), "offset_seconds"
+    ).orderBy("serialNumber", "event_ts")
