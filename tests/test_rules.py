@@ -243,3 +243,21 @@ def test_clock_offsets_are_found_and_corrected(spark):
     corrected = curation.skew_corrected_curation(v, step)
     assert corrected.count() == 900
     assert corrected.filter(F.unix_seconds("sensor_ts") - F.unix_seconds("event_ts") != F.col("offset_seconds")).count() == 0
+
+
+def test_hot_key_of_copies_is_combined_before_the_shuffle(spark):
+    # One made-up key holds a third of all rows, all identical copies.
+    hot = spark.range(0, 10000).select(F.lit("hot@x.test").alias("user"), F.lit(50).cast("long").alias("timestamp"),
+                                       F.lit(1.0).alias("x"), F.lit(1.0).alias("y"), F.lit(1.0).alias("z"))
+    rest = spark.range(0, 20000).select(F.concat(F.lit("u"), (F.col("id") % 97).cast("string"), F.lit("@x.test")).alias("user"),
+                                        F.col("id").alias("timestamp"), F.lit(0.5).alias("x"), F.lit(0.5).alias("y"), F.lit(0.5).alias("z"))
+    events = hot.unionByName(rest).repartition(8)
+    customers = spark.createDataFrame([customer("hot@x.test", 0)] + [customer(f"u{i}@x.test", 0) for i in range(97)], CUSTOMERS)
+    v = validation.build_validation(events, customers)
+    s = validation.validation_summary(v).first()
+    assert (s.total_rows, s.duplicate_rows, s.dropped_rows) == (30000, 9999, 9999)
+    summary_plan = validation.validation_summary(v)._jdf.queryExecution().executedPlan().toString()
+    valid_plan = v.valid()._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count(" in summary_plan
+    assert "partial_min(" in valid_plan
+    assert [r.x for r in v.valid().filter(F.col("user") == "hot@x.test").collect()] == [1.0]
