@@ -8,7 +8,8 @@ Plan of one run:
    write it as a working table, so every later output reads the same
    duplicate survivors and nothing upstream is evaluated twice.
 4. Write ``accelerometer_validated`` and the sorted ``curated`` table from it.
-5. Return the run metrics as a one-row DataFrame.
+5. Return the run metrics as a one-row DataFrame; written-row counts are
+   observed during the writes, so no output is read back to count it.
 
 Outputs are written with ``overwrite``: a rerun after a failure replaces
 them instead of appending.
@@ -16,7 +17,7 @@ them instead of appending.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.consent import assert_unique_emails, normalize_customers
@@ -66,7 +67,12 @@ def run_sensor_curation(
     base = output_base.rstrip("/")
     assert_unique_emails(customers)
 
-    parsed = normalize_customers(customers)
+    def observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+        # Counting rows as they are written saves one read-back job per output.
+        observation = Observation(name)
+        return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+
+    parsed, parsed_rows = observed(normalize_customers(customers), "customers_parsed")
     write_parquet(parsed, f"{base}/customers_parsed")
     parsed_back = read_parquet(spark, f"{base}/customers_parsed")
 
@@ -76,23 +82,16 @@ def run_sensor_curation(
         events=v.events, survivors=read_parquet(spark, f"{base}/_validation"), event_columns=v.event_columns
     )
 
-    write_parquet(shared.valid(), f"{base}/accelerometer_validated")
+    valid, valid_rows = observed(shared.valid(), "accelerometer_validated")
+    write_parquet(valid, f"{base}/accelerometer_validated")
+    # Observed after the sort: below it, the range-partitioning sample pass
+    # would count every row twice.
     curated = align_exact(shared.valid_with_subject(), step, source_zone).orderBy("serialNumber", "event_ts")
+    curated, curated_rows = observed(curated, "curated")
     write_parquet(curated, f"{base}/curated")
 
-    counts = counters(shared).select("total_rows", "valid_rows").first()
-    written = {
-        "customers": read_parquet(spark, f"{base}/customers_parsed").count(),
-        "accelerometer_validated": read_parquet(spark, f"{base}/accelerometer_validated").count(),
-        "curated": read_parquet(spark, f"{base}/curated").count(),
-    }
-    raw = int(counts["total_rows"])
-    row = (
-        written["customers"],
-        raw,
-        written["accelerometer_validated"],
-        written["curated"],
-        raw - written["accelerometer_validated"],
-    )
+    raw = int(counters(shared).select("total_rows").first()["total_rows"])
+    validated = int(valid_rows.get["rows"])
+    row = (int(parsed_rows.get["rows"]), raw, validated, int(curated_rows.get["rows"]), raw - validated)
     schema = ", ".join(f"{c} bigint" for c in METRIC_COLUMNS)
     return spark.createDataFrame([row], schema)
