@@ -20,7 +20,6 @@ from ..operators.quality import with_event_ts
 from ..schemas import CURATED_COLUMNS
 from .validation import Validation
 
-READING_KEYS = ("serialNumber", "sensor_ts")
 _MICROS = 1_000_000
 
 
