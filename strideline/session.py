@@ -21,7 +21,9 @@ RECOMMENDED_CONF = {
     # turn a sort-merge join into a broadcast join when a side turns out small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
     # Broadcast only sides whose measured size is below this bound; larger
     # sides fall back to a shuffle join.
     "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
@@ -29,6 +31,22 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of feed data on ``cores`` cores.
+
+    Scans are split at 256 MB. Shuffles start with enough partitions for about
+    128 MB each (at least two per core), and adaptive execution coalesces
+    them down when the data after filtering and partial aggregation is smaller.
+    """
+    initial = max(2 * cores, -(-input_bytes // (128 * 1024 * 1024)))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one only in local mode."""
     current = spark.sparkContext.getCheckpointDir()
