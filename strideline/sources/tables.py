@@ -87,10 +87,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A table stored as a few large row groups is read by only a few tasks.
     When the scan has fewer partitions than the default parallelism, rows are
-    redistributed round-robin; a large input, already read by many tasks, is
-    returned unchanged and costs no shuffle.
+    hash-distributed on a row id taken from the scan: uniform even when many
+    rows are identical, reproducible on retry, and without the local sort a
+    round-robin redistribution needs. A large input, already read by many
+    tasks, is returned unchanged and costs no shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        with_id = df.withColumn("_spread_id", F.monotonically_increasing_id())
+        return with_id.repartition(target, "_spread_id").drop("_spread_id")
     return df
