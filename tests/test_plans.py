@@ -57,3 +57,21 @@ def test_write_modes(spark, tmp_path):
     write_parquet(df, path, mode="ignore")
     assert read_parquet(spark, path).count() == 5
     assert pc.sum(read_parquet(spark, path).toArrow().column("id")).as_py() == 10
+
+
+def test_empty_feeds_give_empty_outputs_and_zero_counters(spark, tmp_path):
+    from strideline.schemas import FEED_SCHEMAS
+    from strideline.streaming import jobs as stream_jobs
+
+    folder = tmp_path / "empty"
+    for name, schema in FEED_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(str(folder / f"{name}.parquet"))
+    spark.createDataFrame([], "feed string, file_name string, line_no bigint, line string").write.parquet(
+        str(folder / "landing_lines.parquet"))
+    base = str(folder)
+    assert jobs.validation_summary(spark, base).collect()[0] == (0,) * 8
+    assert {r.rows for r in jobs.rule_counts(spark, base).collect()} == {0}
+    assert jobs.curate_readings(spark, base).count() == 0
+    assert jobs.sensor_curation_run(spark, base).collect()[0] == (0,) * 5
+    assert jobs.landing_curation_run(spark, base).collect()[0] == (0,) * 5
+    assert stream_jobs.stream_validation_counts(spark, base).collect()[0] == (0,) * 8
