@@ -97,3 +97,37 @@ def test_stream_nearest_equals_batch_nearest(spark):
     streamed = spark_rows(stream_jobs.stream_nearest_reading_join(spark, base).select(*cols))
     batch = spark_rows(jobs.nearest_reading_join(spark, base).select(*cols))
     assert_same_rows(streamed, batch)
+
+
+def test_duplicates_across_micro_batches_are_caught(spark, tmp_path):
+    from strideline.schemas import ACCELEROMETER_SCHEMA
+    from strideline.streaming.validation import batch_counters, read_table_stream, resolve_batch, tag_stream
+
+    # Made-up readings: the second file repeats two keys of the first with other payloads.
+    folder = tmp_path / "feeds"
+    folder.mkdir()
+    first = [("a@x.test", 1_700_000_000 + i, 0.1, 0.2, 0.3) for i in range(5)]
+    second = [("a@x.test", 1_700_000_000, 0.0, 0.0, 0.0), ("a@x.test", 1_700_000_001, 0.1, 0.2, 0.3),
+              ("a@x.test", 1_700_000_100, 0.1, 0.2, 0.3)]
+    schema = "user string, timestamp bigint, x double, y double, z double"
+    pq.write_table(spark.createDataFrame(first, schema).toArrow(), str(folder / "accelerometer-1.parquet"))
+    pq.write_table(spark.createDataFrame(second, schema).toArrow(), str(folder / "accelerometer-2.parquet"))
+    customers = spark.createDataFrame(
+        [("T", "a@x.test", None, None, "SN1", 0, 0, 0, None, None)],
+        "customerName string, email string, phone string, birthDay string, serialNumber string, registrationDate bigint, "
+        "lastUpdateDate bigint, shareWithResearchAsOfDate bigint, shareWithPublicAsOfDate bigint, shareWithFriendsAsOfDate bigint",
+    )
+    events = read_table_stream(spark, str(folder), "accelerometer", ACCELEROMETER_SCHEMA, max_files_per_trigger=1)
+    seen = []
+
+    def collect(batch, batch_id):
+        seen.append(batch_counters(resolve_batch(batch), batch_id).first().asDict())
+
+    query = (tag_stream(events, customers).writeStream.foreachBatch(collect)
+             .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    with_rows = [s for s in seen if s["total_rows"] > 0]
+    assert len(with_rows) == 2
+    assert sum(s["total_rows"] for s in seen) == 8
+    assert sum(s["duplicate_rows"] for s in seen) == 2
+    assert sum(s["valid_rows"] for s in seen) == 6
