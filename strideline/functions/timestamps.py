@@ -100,5 +100,6 @@ def parse_device_time(col: Column | str, source_zone: str = "UTC") -> Column:
     else:
         without_zone = F.to_utc_timestamp(F.timestamp_micros(wall_micros), source_zone)
     with_zone = F.timestamp_micros((wall_seconds - offset_seconds) * _MICROS + frac_micros)
-    valid = matched & days.isNotNull() & clock_ok & zone_ok
+    year_ok = F.substring(c, 1, 4) != F.lit("0000")
+    valid = matched & year_ok & days.isNotNull() & clock_ok & zone_ok
     return F.when(valid, F.when(zone == F.lit(""), without_zone).otherwise(with_zone))

@@ -20,7 +20,7 @@ st_parts AS (
 ),
 st_vals AS (
   SELECT *,
-         CASE WHEN ok THEN try_cast(p.yy || '-' || p.mo || '-' || p.dd AS DATE) END AS d,
+         CASE WHEN ok AND p.yy <> '0000' THEN try_cast(p.yy || '-' || p.mo || '-' || p.dd AS DATE) END AS d,
          CASE WHEN ok THEN TRY_CAST(p.hh AS INT) END AS hh, CASE WHEN ok THEN TRY_CAST(p.mi AS INT) END AS mi,
          CASE WHEN ok THEN TRY_CAST(p.ss AS INT) END AS ss,
          CASE WHEN ok AND p.fr <> '' THEN TRY_CAST(rpad(p.fr[1:6], 6, '0') AS BIGINT) ELSE 0 END AS frac_us,

@@ -86,3 +86,50 @@ def test_validation_matches_brute_force(spark, rows, consents):
     assert valid == want
     tagged = Counter(r.reject_reason for r in validation.tag_reject_reasons(events, customers).collect())
     assert tagged == Counter(expected)
+
+
+PARTS = st.tuples(
+    st.integers(0, 9999), st.integers(0, 13), st.integers(0, 32), st.sampled_from(["T", " ", "x"]),
+    st.integers(0, 25), st.integers(0, 61), st.integers(0, 61),
+    st.sampled_from(["", ".", ".5", ".000", ".123456789"]),
+    st.sampled_from(["", "Z", "+11:00", "-01:30", "+24:00", "+0530", "z"]),
+)
+
+
+def device_time_reference(text: str):
+    import datetime as dt
+    import re
+
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|[+-]\d{2}:\d{2})?", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s = (int(m.group(i)) for i in range(1, 7))
+    try:
+        day = dt.date(y, mo, d)
+    except ValueError:
+        return None
+    if h > 23 or mi > 59 or s > 59:
+        return None
+    micros = int((m.group(8) or "0")[:6].ljust(6, "0"))
+    zone = m.group(9) or ""
+    offset = 0
+    if zone and zone != "Z":
+        zh, zm = int(zone[1:3]), int(zone[4:6])
+        if zh > 23 or zm > 59:
+            return None
+        offset = (1 if zone[0] == "+" else -1) * (zh * 3600 + zm * 60)
+    days = (day - dt.date(1970, 1, 1)).days
+    return (days * 86400 + h * 3600 + mi * 60 + s - offset) * 1_000_000 + micros
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(parts=st.lists(PARTS, min_size=1, max_size=60))
+def test_device_time_parse_matches_reference(spark, parts):
+    from pyspark.sql import functions as F
+
+    from strideline.functions.timestamps import parse_device_time
+
+    texts = [f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}" for y, mo, d, sep, h, mi, s, frac, zone in parts]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.unix_micros(parse_device_time("t")).alias("us"))
+    got = {r.t: r.us for r in df.collect()}
+    assert got == {t: device_time_reference(t) for t in texts}

@@ -135,6 +135,7 @@ def test_device_time_parsing(spark):
         ("2026-02-21T14:29:40+11:00", "UTC", 1771644580),
         ("2026-02-21T03:29:40.000", "UTC", 1771644580),
         ("2026-02-30T03:29:40", "UTC", None),
+        ("0000-01-01T00:00:00", "UTC", None),
         ("2026-13-45T25:61:00", "UTC", None),
         ("not-synced", "UTC", None),
         ("", "UTC", None),
