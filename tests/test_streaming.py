@@ -131,3 +131,42 @@ def test_duplicates_across_micro_batches_are_caught(spark, tmp_path):
     assert sum(s["total_rows"] for s in seen) == 8
     assert sum(s["duplicate_rows"] for s in seen) == 2
     assert sum(s["valid_rows"] for s in seen) == 6
+
+
+def test_join_and_dedupe_state_expire_by_event_time(spark, tmp_path):
+    from strideline.schemas import ACCELEROMETER_SCHEMA, STEP_TRAINER_SCHEMA
+    from strideline.streaming.curation import curation_stream
+    from strideline.streaming.validation import read_table_stream
+
+    # Made-up readings in two files a year apart, each with its device readings.
+    folder = tmp_path / "feeds"
+    folder.mkdir()
+    schema = "user string, timestamp bigint, x double, y double, z double"
+    for n, start in ((1, 1_700_000_000), (2, 1_731_536_000)):
+        rows = [("a@x.test", start + i, 0.1, 0.2, 0.3) for i in range(50)]
+        pq.write_table(spark.createDataFrame(rows, schema).toArrow(), str(folder / f"accelerometer-{n}.parquet"))
+        dev = spark.range(50).select(
+            F.date_format(F.timestamp_seconds(F.col("id") + start), "yyyy-MM-dd'T'HH:mm:ss").alias("sensorReadingTime"),
+            F.lit("SN1").alias("serialNumber"), F.lit(5).alias("distanceFromObject"),
+        )
+        previous = spark.conf.get("spark.sql.session.timeZone")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        try:
+            pq.write_table(dev.toArrow(), str(folder / f"step_trainer-{n}.parquet"))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", previous)
+    customers = spark.createDataFrame(
+        [("T", "a@x.test", None, None, "SN1", 0, 0, 0, None, None)],
+        "customerName string, email string, phone string, birthDay string, serialNumber string, registrationDate bigint, "
+        "lastUpdateDate bigint, shareWithResearchAsOfDate bigint, shareWithPublicAsOfDate bigint, shareWithFriendsAsOfDate bigint",
+    )
+    events = read_table_stream(spark, str(folder), "accelerometer", ACCELEROMETER_SCHEMA, 1)
+    step = read_table_stream(spark, str(folder), "step_trainer", STEP_TRAINER_SCHEMA, 1)
+    query = (curation_stream(events, step, customers, lateness="1 day").writeStream.format("parquet")
+             .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start(str(tmp_path / "out")))
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 100
+    removed = sum(op.get("numRowsRemoved", 0) for p in query.recentProgress for op in p["stateOperators"])
+    last = query.recentProgress[-1]["stateOperators"]
+    assert removed > 0
+    assert all(op["numRowsTotal"] <= 100 for op in last)
