@@ -28,6 +28,13 @@ RECOMMENDED_CONF = {
     # sides fall back to a shuffle join.
     "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    # Streaming dedupe and join state lives in RocksDB (native memory and local
+    # disk, checkpointed as changelogs) rather than on the JVM heap, so state
+    # size is bounded by the watermark and the disk, not by executor heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
