@@ -75,3 +75,25 @@ def test_empty_feeds_give_empty_outputs_and_zero_counters(spark, tmp_path):
     assert jobs.sensor_curation_run(spark, base).collect()[0] == (0,) * 5
     assert jobs.landing_curation_run(spark, base).collect()[0] == (0,) * 5
     assert stream_jobs.stream_validation_counts(spark, base).collect()[0] == (0,) * 8
+
+
+def _executed(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_validation_and_curation_scan_each_feed_once(spark):
+    base = tables_dir("sf0.001")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        summary = _executed(jobs.validation_summary(spark, base))
+        curated = _executed(jobs.curate_readings(spark, base))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert summary.count("accelerometer.parquet") == 1
+    # Besides the redistribution of a thinly split input (REPARTITION_BY_NUM),
+    # at most: keyed aggregate, both sides of the registry join, final total.
+    assert summary.count("Exchange") - summary.count("REPARTITION_BY_NUM") <= 4
+    assert curated.count("accelerometer.parquet") == 1
+    assert curated.count("step_trainer.parquet") == 1
