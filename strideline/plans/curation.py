@@ -224,22 +224,19 @@ def device_clock_offset(
         readings, dev.select("_serial", "sensor_ts"), "serialNumber", "_serial", shifted_us,
         F.unix_micros("sensor_ts"), int(max_skew_seconds) * _MICROS,
     )
-    nearest = keep_nearest(pairs, ["user", "event_ts"]).select(
-        "serialNumber", "user", "event_ts", F.floor(F.col("_gap_us") / _MICROS).cast("long").alias("_gap_s")
-    ).distinct()
+    nearest = pairs.groupBy("serialNumber", "user", "event_ts").agg(
+        F.min(F.struct(F.abs(F.col("_gap_us")).alias("a"), F.col("_gap_us").alias("g"))).alias("_best")
+    ).select("serialNumber", F.floor(F.col("_best.g") / _MICROS).cast("long").alias("_gap_s"))
     gap_counts = nearest.groupBy("serialNumber", "_gap_s").agg(F.count(F.lit(1)).alias("_n"))
     skew = gap_counts.groupBy("serialNumber").agg(
         F.max_by("_gap_s", F.struct(F.col("_n"), -F.abs(F.col("_gap_s")))).alias("second_offset"),
         F.max("_n").alias("matched_readings"),
     )
-    zero = gap_counts.filter(F.col("_gap_s") == 0).select("serialNumber", F.col("_n").alias("_zero"))
 
-    totals = valid.groupBy("serialNumber").agg(F.count(F.lit(1)).alias("phone_readings"))
-    exact = with_match_flag(v, step, source_zone).filter(F.col("serialNumber").isNotNull()).groupBy("serialNumber").agg(
-        F.count_if(F.col("matched")).alias("unshifted_matches")
+    totals = with_match_flag(v, step, source_zone).filter(F.col("serialNumber").isNotNull()).groupBy("serialNumber").agg(
+        F.count(F.lit(1)).alias("phone_readings"), F.count_if(F.col("matched")).alias("unshifted_matches")
     )
-    out = totals.join(zone, "serialNumber", "left").join(skew, "serialNumber", "left").join(exact, "serialNumber", "left")
-    out = out.join(zero, "serialNumber", "left")
+    out = totals.join(zone, "serialNumber", "left").join(skew, "serialNumber", "left")
     h = F.coalesce(F.col("hour_offset"), F.lit(0))
     k = F.col("second_offset")
     status = (
