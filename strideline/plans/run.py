@@ -23,12 +23,24 @@ from pyspark.sql import functions as F
 from ..operators.consent import assert_unique_emails, normalize_customers
 from ..schemas import DEFAULT_MAX_G, DEFAULT_MIN_G
 from ..sources.tables import read_parquet, write_parquet
-from .curation import align_exact
+from ..operators.quality import with_event_ts
+from .curation import align_exact, normalize_device_readings
 from .validation import Validation, build_validation, counters
 
 METRIC_COLUMNS = ("customers", "accelerometer_raw", "accelerometer_validated", "curated", "accelerometer_dropped")
 
 
+def normalize_feeds(
+    customers: DataFrame, events: DataFrame, step: DataFrame, source_zone: str = "UTC"
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three feeds with their parsed dates and instants (lazy projections only)."""
+    return (
+        normalize_customers(customers),
+        with_event_ts(events),
+        normalize_device_readings(step, source_zone),
+    )
+
+
 def run_metrics(customers: DataFrame, v: Validation, curated: DataFrame) -> DataFrame:
     """Headline counts as one lazy aggregate over a union (no joins between counts)."""
     zero = F.lit(0).cast("long")

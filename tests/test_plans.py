@@ -97,3 +97,15 @@ def test_validation_and_curation_scan_each_feed_once(spark):
     assert summary.count("Exchange") - summary.count("REPARTITION_BY_NUM") <= 4
     assert curated.count("accelerometer.parquet") == 1
     assert curated.count("step_trainer.parquet") == 1
+
+
+def test_normalize_feeds_adds_parsed_columns(spark):
+    from strideline.plans.run import normalize_feeds
+
+    base = tables_dir("sf0.001")
+    customers, events, step = normalize_feeds(
+        read_feed(spark, base, "customers"), read_feed(spark, base, "accelerometer"), read_feed(spark, base, "step_trainer")
+    )
+    assert customers.columns[-4:] == ["birthDay_date", "registration_ts", "last_update_ts", "consent_ts"]
+    assert events.columns[-1] == "event_ts" and step.columns[-1] == "sensor_ts"
+    assert events.count() == read_feed(spark, base, "accelerometer").count()
