@@ -133,3 +133,50 @@ def test_device_time_parse_matches_reference(spark, parts):
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.unix_micros(parse_device_time("t")).alias("us"))
     got = {r.t: r.us for r in df.collect()}
     assert got == {t: device_time_reference(t) for t in texts}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    events=st.lists(st.integers(0, 40), min_size=1, max_size=15, unique=True),
+    devices=st.lists(st.tuples(st.integers(-5, 45), st.sampled_from([0, 500000]), st.integers(0, 9)), max_size=30),
+    gap=st.integers(0, 4),
+)
+def test_nearest_reading_matches_brute_force(spark, events, devices, gap):
+    from pyspark.sql import functions as F
+
+    from strideline.plans import curation
+
+    base = 1_700_000_000
+    rows = [("a@x.test", base + t, 0.1, 0.2, 0.3) for t in events]
+    customers = spark.createDataFrame([customer("a@x.test", 0, serial="SN1")], CUSTOMERS)
+    texts = []
+    for sec, micros, dist in devices:
+        stamp = dt_text(base + sec, micros)
+        texts.append((stamp, "SN1", dist))
+    step = spark.createDataFrame(texts, "sensorReadingTime string, serialNumber string, distanceFromObject int")
+    v = validation.build_validation(spark.createDataFrame(rows, EVENTS), customers)
+    got = Counter(
+        (r.t, r.s, r.distanceFromObject, r.gap_seconds)
+        for r in curation.nearest_readings(v, step, gap).select(
+            F.unix_seconds("event_ts").alias("t"), F.unix_micros("sensor_ts").alias("s"), "distanceFromObject", "gap_seconds"
+        ).collect()
+    )
+    want = Counter()
+    for t in events:
+        e_us = (base + t) * 1_000_000
+        cands = [((base + s) * 1_000_000 + m, d) for s, m, d in devices if abs((base + s) * 1_000_000 + m - e_us) <= gap * 1_000_000]
+        if not cands:
+            continue
+        best = min(cands, key=lambda c: (abs(c[0] - e_us), c[0] - e_us))[0]
+        for s_us, d in cands:
+            if s_us == best:
+                want[(base + t, s_us, d, (s_us - e_us) // 1_000_000)] += 1
+    assert got == want
+
+
+def dt_text(seconds: int, micros: int) -> str:
+    import datetime as dt
+
+    stamp = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds, microseconds=micros)
+    text = stamp.strftime("%Y-%m-%dT%H:%M:%S")
+    return text + (f".{micros:06d}" if micros else "")
