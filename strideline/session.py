@@ -56,22 +56,30 @@ def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one only in local mode."""
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect: no driver-side context; the setting must name the folder.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        return configured
+    current = context.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
-    master = spark.sparkContext.master
+        context.setCheckpointDir(configured)
+        return context.getCheckpointDir() or configured
+    master = context.master
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(HDFS, S3, ABFS, ...) that every executor can reach"
         )
     local = tempfile.mkdtemp(prefix="strideline-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    context.setCheckpointDir(local)
+    return context.getCheckpointDir() or local
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -92,8 +92,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     round-robin redistribution needs. A large input, already read by many
     tasks, is returned unchanged and costs no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scheduler (Spark Connect)
+        # keep the input as it is.
+        return df
+    if partitions < target:
         with_id = df.withColumn("_spread_id", F.monotonically_increasing_id())
         return with_id.repartition(target, "_spread_id").drop("_spread_id")
     return df
