@@ -170,3 +170,19 @@ def test_join_and_dedupe_state_expire_by_event_time(spark, tmp_path):
     last = query.recentProgress[-1]["stateOperators"]
     assert removed > 0
     assert all(op["numRowsTotal"] <= 100 for op in last)
+
+
+def test_landing_ingest_counts_each_line_once_across_runs(spark, tmp_path):
+    folder = tmp_path / "handoff"
+    folder.mkdir()
+    lines = spark.read.parquet(f"{tables_dir('sf0.001')}/landing_lines.parquet")
+    first = lines.filter(F.col("feed") != "step_trainer")
+    second = lines.filter(F.col("feed") == "step_trainer")
+    pq.write_table(first.toArrow(), str(folder / "landing_lines-1.parquet"))
+    before = {r.feed: r.lines for r in stream_jobs.stream_ingest_landing(spark, str(folder)).collect()}
+    again = {r.feed: r.lines for r in stream_jobs.stream_ingest_landing(spark, str(folder)).collect()}
+    assert before == again and "step_trainer" not in before
+    pq.write_table(second.toArrow(), str(folder / "landing_lines-2.parquet"))
+    after = {r.feed: r.lines for r in stream_jobs.stream_ingest_landing(spark, str(folder)).collect()}
+    expected = {r.feed: r["count"] for r in lines.groupBy("feed").count().collect()}
+    assert after == expected
