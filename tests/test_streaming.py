@@ -186,3 +186,13 @@ def test_landing_ingest_counts_each_line_once_across_runs(spark, tmp_path):
     after = {r.feed: r.lines for r in stream_jobs.stream_ingest_landing(spark, str(folder)).collect()}
     expected = {r.feed: r["count"] for r in lines.groupBy("feed").count().collect()}
     assert after == expected
+
+
+def test_quarantine_and_valid_rows_cover_all_arrivals_once(spark, tmp_path):
+    folder, early, late = _stage_in_two_arrivals(spark, tmp_path)
+    stream_jobs.stream_quarantine_rejects(spark, folder)
+    stream_jobs.stream_validate_accelerometer(spark, folder)
+    pq.write_table(late.toArrow(), f"{folder}/accelerometer-0002.parquet")
+    rejected = stream_jobs.stream_quarantine_rejects(spark, folder).count()
+    valid = stream_jobs.stream_validate_accelerometer(spark, folder).count()
+    assert rejected + valid == early.count() + late.count()
