@@ -6,6 +6,8 @@ of doc_id), so that their results there show how they do on unseen texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from strideline.llm.exact_duplicates import exact_duplicates
 from strideline.llm.language import identify_languages, learn_languages
 from strideline.llm.near_duplicates import near_duplicates
 from strideline.llm.packing import pack
+from strideline.llm.pieces import PieceModel, encode_pieces
+from strideline.llm.search import top_k_search
 from strideline.llm.toxicity import learn_toxicity, score_toxicity
 
 
@@ -55,3 +59,20 @@ def document_languages(spark: SparkSession, tables_path: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_path: str) -> DataFrame:
     """Deal all documents out to length buckets and token-budget batches."""
     return pack(_table(spark, tables_path, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Search all embeddings for the five nearest to every fiftieth one."""
+    vectors = _table(spark, tables_path, "embeddings")
+    return top_k_search(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def encoded_documents(spark: SparkSession, tables_path: str, model_path: str | None = None) -> DataFrame:
+    """Encode all documents with merge dropout and check that they decode to the same text.
+
+    ``model_path`` names a SentencePiece BPE model; by default it is
+    ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _table(spark, tables_path, "documents").select("doc_id", "text")
+    return encode_pieces(docs, PieceModel.load(path)).drop("text")
