@@ -7,6 +7,7 @@ of doc_id), so that their results there show how they do on unseen texts.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from strideline.llm.near_duplicates import near_duplicates
 from strideline.llm.packing import pack
 from strideline.llm.pieces import PieceModel, encode_pieces
 from strideline.llm.search import top_k_search
+from strideline.llm.storage import shared_folder
 from strideline.llm.toxicity import learn_toxicity, score_toxicity
+from strideline.llm.warc import page_number, page_records, register
 
 
 def _table(spark: SparkSession, tables_path: str, name: str) -> DataFrame:
@@ -76,3 +79,31 @@ def encoded_documents(spark: SparkSession, tables_path: str, model_path: str | N
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = _table(spark, tables_path, "documents").select("doc_id", "text")
     return encode_pieces(docs, PieceModel.load(path)).drop("text")
+
+
+def archived_pages(spark: SparkSession, tables_path: str, archive_path: str | None = None) -> DataFrame:
+    """Archive all pages as WARC records and take stock of what the archives hold.
+
+    ``archive_path`` is the URI of a new folder, by default one in the shared folder.
+    """
+    register(spark)
+    path = archive_path or f"{shared_folder(spark)}/warc-{uuid.uuid4().hex}"
+    page_records(_table(spark, tables_path, "pages")).write.format("warc").mode("append").save(path)
+    responses = spark.read.format("warc").load(path).where("record_type = 'response'")
+    # Only headers: the payload is another record's.
+    revisits = spark.read.format("warc").load(path).where("record_type = 'revisit'")
+    return responses.select(
+        page_number("record_id").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        F.lit(None).cast("long").alias("refers_to"),
+    ).union(
+        revisits.select(
+            page_number("record_id"),
+            "payload_bytes",
+            F.substring_index("payload_digest", ":", -1),
+            "record_type",
+            page_number("refers_to"),
+        )
+    )
