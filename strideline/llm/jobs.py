@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strideline.llm.exact_duplicates import exact_duplicates
 from strideline.llm.language import identify_languages, learn_languages
+from strideline.llm.licenses import scan_licenses
 from strideline.llm.near_duplicates import near_duplicates
 from strideline.llm.packing import pack
 from strideline.llm.pieces import PieceModel, encode_pieces
@@ -107,3 +108,8 @@ def archived_pages(spark: SparkSession, tables_path: str, archive_path: str | No
             page_number("refers_to"),
         )
     )
+
+
+def document_licenses(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Find the licenses that documents name or quote."""
+    return scan_licenses(_table(spark, tables_path, "documents"))
