@@ -15,4 +15,4 @@ Every operator is a lazy DataFrame transformation built from Spark's own
 expressions; nothing collects rows to the driver.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

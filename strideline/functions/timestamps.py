@@ -16,7 +16,7 @@ _MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 # yyyy-MM-dd, 'T' or space, HH:mm:ss, optional fraction, optional zone.
 DEVICE_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|[+-]\d{2}:\d{2})?\z"
 )
 _LEADING_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})"
 
@@ -66,7 +66,7 @@ def parse_device_time(col: Column | str, source_zone: str = "UTC") -> Column:
     matched = c.rlike(DEVICE_TIME_PATTERN)
     days = F.unix_date(F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")).cast("long")
     hour, minute, second = (F.substring(c, pos, 2).try_cast("int") for pos in (12, 15, 18))
-    tail = F.substring(c, 20, 64)
+    tail = F.substring(c, 20, F.length(c))
     has_zone_offset = (F.length(tail) >= 6) & F.substring(tail, -6, 1).isin("+", "-")
     zone = (
         F.when(tail.endswith(F.lit("Z")), F.lit("Z"))

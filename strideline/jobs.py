@@ -9,8 +9,6 @@ back from storage.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +16,17 @@ from .operators import consent as consent_ops
 from .operators import quality
 from .plans import analytics, curation, profiles, validation
 from .plans.run import run_metrics, run_sensor_curation
-from .session import fresh_work_path, work_path
+from .session import folder_key, work_path
 from .sources import landing
-from .sources.tables import read_feed, read_parquet, spread, table_path, write_parquet
+from .sources.tables import read_feed, read_parquet, table_path, write_parquet
 
 
 def _events(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_feed(spark, base, "accelerometer"))
+    return read_feed(spark, base, "accelerometer")
 
 
 def _step(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_feed(spark, base, "step_trainer"))
+    return read_feed(spark, base, "step_trainer")
 
 
 def _feeds(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -47,8 +45,9 @@ def _curated(spark: SparkSession, base: str) -> DataFrame:
     return curation.align_exact(v.valid_with_subject(), _step(spark, base))
 
 
-def _run_key(base: str) -> str:
-    return hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+def _output(spark: SparkSession, job: str, base: str) -> str:
+    """Where a job writes for an input folder; a rerun replaces it."""
+    return work_path(spark, job, folder_key(base))
 
 
 # -- normalization ---------------------------------------------------------
@@ -56,7 +55,7 @@ def _run_key(base: str) -> str:
 
 def customers_parsed(spark: SparkSession, base: str) -> DataFrame:
     """Write the normalized customer registry as a table and return it."""
-    path = fresh_work_path(spark, "customers_parsed")
+    path = _output(spark, "customers_parsed", base)
     write_parquet(consent_ops.normalize_customers(read_feed(spark, base, "customers")), path)
     return read_parquet(spark, path)
 
@@ -125,7 +124,7 @@ def tag_reject_reasons(spark: SparkSession, base: str) -> DataFrame:
     # Ids are taken on the scan itself, before any shuffle, so every use of
     # the input sees the same id for the same reading.
     events = read_feed(spark, base, "accelerometer").withColumn("_reading_id", F.monotonically_increasing_id())
-    tagged = validation.tag_reject_reasons(spread(events), customers, row_id="_reading_id")
+    tagged = validation.tag_reject_reasons(events, customers, row_id="_reading_id")
     return tagged.drop("_reading_id")
 
 
@@ -165,7 +164,7 @@ def quarantine_rejected_events(spark: SparkSession, base: str) -> DataFrame:
     """Write every rejected reading with its reason, partitioned by reason, and return it."""
     tagged = tag_reject_reasons(spark, base)
     rejected = tagged.filter(F.col("reject_reason").isNotNull())
-    path = fresh_work_path(spark, "quarantine")
+    path = _output(spark, "quarantine", base)
     write_parquet(rejected, path, partition_by=["reject_reason"])
     return read_parquet(spark, path, rejected.schema)
 
@@ -189,13 +188,13 @@ def run_metrics_job(spark: SparkSession, base: str) -> DataFrame:
 def sensor_curation_run(spark: SparkSession, base: str) -> DataFrame:
     """Full run: write customers_parsed, accelerometer_validated and curated; return metrics."""
     customers, events, step = _feeds(spark, base)
-    output = work_path(spark, "sensor_curation_run", _run_key(base))
+    output = _output(spark, "sensor_curation_run", base)
     return run_sensor_curation(spark, customers, events, step, output)
 
 
 def inspect_curated_stats(spark: SparkSession, base: str) -> DataFrame:
     """Write the curated table, read it back and summarize it."""
-    path = fresh_work_path(spark, "curated")
+    path = _output(spark, "curated", base)
     write_parquet(_curated(spark, base).orderBy("serialNumber", "event_ts"), path)
     return curation.curated_table_stats(read_parquet(spark, path))
 
@@ -297,11 +296,11 @@ def birthdate_parse_failures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, base: str) -> DataFrame:
-    return spread(landing.read_landing(spark, table_path(base, "landing_lines")))
+    return landing.read_landing(spark, table_path(base, "landing_lines"))
 
 
 def _load_landing_feed(spark: SparkSession, base: str, feed: str) -> DataFrame:
-    path = fresh_work_path(spark, f"landing_{feed}")
+    path = _output(spark, f"landing_{feed}", base)
     write_parquet(landing.load_feed(_landing(spark, base), feed), path)
     return read_parquet(spark, path)
 
@@ -323,7 +322,7 @@ def load_landing_step_trainer(spark: SparkSession, base: str) -> DataFrame:
 
 def landing_malformed_lines(spark: SparkSession, base: str) -> DataFrame:
     """Write the malformed hand-off lines to a quarantine table and return them."""
-    path = fresh_work_path(spark, "landing_quarantine")
+    path = _output(spark, "landing_quarantine", base)
     write_parquet(landing.malformed_lines(landing.parse_landing(_landing(spark, base))), path)
     return read_parquet(spark, path)
 
@@ -352,7 +351,7 @@ def landing_curation_run(spark: SparkSession, base: str) -> DataFrame:
     customers = landing.load_feed(lines, "customers", keep_keys=False)
     events = landing.load_feed(lines, "accelerometer", keep_keys=False)
     step = landing.load_feed(lines, "step_trainer", keep_keys=False)
-    output = work_path(spark, "landing_curation_run", _run_key(base))
+    output = _output(spark, "landing_curation_run", base)
     staged = {}
     for name, df in (("customers", customers), ("accelerometer", events), ("step_trainer", step)):
         staged[name] = read_parquet(spark, write_parquet(df, f"{output}/_landing_{name}"))

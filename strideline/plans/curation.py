@@ -149,10 +149,15 @@ def curated_table_stats(curated: DataFrame) -> DataFrame:
     )
 
 
-def preview(curated: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` curated rows in a fixed, fully specified order (NULLs first)."""
-    order = ["serialNumber", "event_ts", "email", "distanceFromObject", "x", "y", "z"]
-    return curated.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+def preview(table: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of any output or feed in a fixed order (NULLs first).
+
+    Rows are ordered by device, instant, owner, distance and axes as far as the table has
+    them, then by its other columns.
+    """
+    first = ["serialNumber", "event_ts", "email", "distanceFromObject", "x", "y", "z"]
+    order = [c for c in first if c in table.columns] + [c for c in table.columns if c not in first]
+    return table.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
 
 
 def nearest_readings(v: Validation, step: DataFrame, max_gap_seconds: int = 3, source_zone: str = "UTC") -> DataFrame:
@@ -168,7 +173,11 @@ def nearest_readings(v: Validation, step: DataFrame, max_gap_seconds: int = 3, s
         valid, dev, "serialNumber", "_serial", F.unix_micros("event_ts"), F.unix_micros("sensor_ts"),
         int(max_gap_seconds) * _MICROS,
     )
-    chosen = keep_nearest(pairs, ["user", "event_ts"])
+    return nearest_columns(keep_nearest(pairs, ["user", "event_ts"]))
+
+
+def nearest_columns(chosen: DataFrame) -> DataFrame:
+    """Curated columns of nearest pairs with the device instant and the gap in whole seconds."""
     return chosen.select(
         *CURATED_COLUMNS,
         "sensor_ts",

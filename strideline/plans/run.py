@@ -17,6 +17,8 @@ them instead of appending.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +71,7 @@ def run_sensor_curation(
     min_g: float = DEFAULT_MIN_G,
     max_g: float = DEFAULT_MAX_G,
     source_zone: str = "UTC",
+    keys: Sequence[str] = ("user", "event_ts"),
 ) -> DataFrame:
     """Run the whole curation and write its outputs under ``output_base``.
 
@@ -88,7 +91,7 @@ def run_sensor_curation(
     write_parquet(parsed, f"{base}/customers_parsed")
     parsed_back = read_parquet(spark, f"{base}/customers_parsed")
 
-    v = build_validation(events, parsed_back, min_g, max_g)
+    v = build_validation(events, parsed_back, min_g, max_g, keys)
     write_parquet(v.survivors, f"{base}/_validation")
     shared = Validation(
         events=v.events, survivors=read_parquet(spark, f"{base}/_validation"), event_columns=v.event_columns

@@ -90,7 +90,7 @@ def key_level(
     remaining columns, so the survivor does not depend on input order.
     """
     rest = [c for c in events.columns if c not in keys and c not in order and c != "axis_reason"]
-    fields = [*order, *rest]
+    fields = [*(c for c in order if c not in keys), *rest]
     passing = F.col("axis_reason").isNull()
     keyed = events.groupBy(*keys).agg(
         F.min(F.when(passing, F.struct(*[F.col(c) for c in fields]))).alias("_survivor"),
@@ -130,9 +130,15 @@ def build_validation(
     return Validation(events=ev, survivors=gated, event_columns=event_columns)
 
 
-def validate_events(events: DataFrame, customers: DataFrame, min_g: float = DEFAULT_MIN_G, max_g: float = DEFAULT_MAX_G) -> DataFrame:
-    """Valid readings: complete, in range, one per (user, event_ts), at or after consent."""
-    return build_validation(events, customers, min_g, max_g).valid()
+def validate_events(
+    events: DataFrame,
+    customers: DataFrame,
+    min_g: float = DEFAULT_MIN_G,
+    max_g: float = DEFAULT_MAX_G,
+    keys: Sequence[str] = ("user", "event_ts"),
+) -> DataFrame:
+    """Valid readings: complete, in range, one per ``keys``, at or after consent."""
+    return build_validation(events, customers, min_g, max_g, keys).valid()
 
 
 def tag_reject_reasons(
@@ -168,12 +174,15 @@ def tag_reject_reasons(
 def _counter_aggs() -> list[Column]:
     has = F.col("group_rows") > 0
     reason = F.col("reason")
+    # A survivor can itself repeat a reading that was validated earlier.
+    repeated = reason.eqNullSafe(F.lit("duplicate"))
     total = F.col("null_axis_rows") + F.col("out_of_range_rows") + F.col("group_rows")
     aggs = [
         F.coalesce(F.sum(total), F.lit(0)).cast("long").alias("total_rows"),
         F.coalesce(F.sum("null_axis_rows"), F.lit(0)).cast("long").alias("null_axis_rows"),
         F.coalesce(F.sum("out_of_range_rows"), F.lit(0)).cast("long").alias("out_of_range_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("group_rows") - 1, F.lit(0))), F.lit(0)).cast("long").alias("duplicate_rows"),
+        F.coalesce(F.sum(F.greatest(F.col("group_rows") - F.when(repeated, 0).otherwise(1), F.lit(0))), F.lit(0))
+        .cast("long").alias("duplicate_rows"),
     ]
     for r in REJECT_REASONS[3:]:
         aggs.append(F.count_if(has & (reason == F.lit(r))).alias(f"{r}_rows"))
@@ -193,8 +202,12 @@ def counters(v: Validation, dims: Sequence[tuple[str, Column]] = ()) -> DataFram
 
 def validation_summary(v: Validation) -> DataFrame:
     """One row: total_rows, dropped_rows and the six reason counters."""
-    c = counters(v)
-    return c.select(
+    return select_summary(counters(v))
+
+
+def select_summary(counts: DataFrame) -> DataFrame:
+    """The summary's columns out of ``counters``."""
+    return counts.select(
         "total_rows", (F.col("total_rows") - F.col("valid_rows")).alias("dropped_rows"), *COUNTER_COLUMNS
     )
 

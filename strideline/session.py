@@ -2,16 +2,13 @@
 
 Jobs that must write intermediate or output tables put them under the folder
 the cluster names in ``spark.checkpoint.dir``. On a cluster that folder is a
-shared file system visible to every executor; a job never falls back to a
-machine-local folder there. Only a local-mode session without a checkpoint
-folder gets a fresh temporary one, which is what tests and laptops need.
+shared file system visible to every executor; without the setting, such jobs fail.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
-import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
+    # One account can own a large share of all readings, also where a result per
+    # account is aggregated right after the registry join: split it there too.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Broadcast only sides whose measured size is below this bound; larger
     # sides fall back to a shuffle join.
     "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
@@ -54,43 +54,26 @@ def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
     }
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only in local mode."""
-    try:
-        context = spark.sparkContext
-    except Exception:
-        # Spark Connect: no driver-side context; the setting must name the folder.
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        return configured
-    current = context.getCheckpointDir()
-    if current:
-        return current
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names: the same one in every session."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        context.setCheckpointDir(configured)
-        return context.getCheckpointDir() or configured
-    master = context.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ABFS, ...) that every executor can reach"
-        )
-    local = tempfile.mkdtemp(prefix="strideline-")
-    context.setCheckpointDir(local)
-    return context.getCheckpointDir() or local
+        return configured.rstrip("/")
+    # Set in code instead: Spark then adds a folder of its own for each session.
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rpartition("/")[0]
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that every executor can reach")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared work folder, next to the checkpoint folder."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return "/".join([base, "strideline", *parts])
+    """A fixed path under the shared folder."""
+    return "/".join([shared_folder(spark), "strideline", *parts])
 
 
-def fresh_work_path(spark: SparkSession, name: str) -> str:
-    """A new, unique path under the shared work folder for one run's tables."""
-    return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+def folder_key(folder: str) -> str:
+    """A short name for an input folder, the same in every session."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
 
 
 def local_session(app_name: str = "strideline", cores: str = "*", **conf: str) -> SparkSession:

@@ -14,15 +14,28 @@ from pyspark.sql import types as T
 from ..schemas import FEED_SCHEMAS
 
 
+_NUMBERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
+
+
+def _widens(actual: T.DataType, declared: T.DataType) -> bool:
+    if actual == declared:
+        return True
+    if isinstance(actual, _NUMBERS) and isinstance(declared, _NUMBERS):
+        return _NUMBERS.index(type(actual)) < _NUMBERS.index(type(declared))
+    return False
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Project ``df`` onto ``schema``: declared columns only, NULL when missing or mistyped."""
+    """Project ``df`` onto ``schema``: declared columns only, NULL when missing or mistyped.
+
+    A narrower number is widened; a column of any other type counts as mistyped.
+    """
     present = set(df.columns)
     cols = []
     for field in schema.fields:
         if field.name in present:
-            src = df[field.name]
-            actual = df.schema[field.name].dataType
-            cols.append((src if actual == field.dataType else src.try_cast(field.dataType)).alias(field.name))
+            src = df[field.name] if _widens(df.schema[field.name].dataType, field.dataType) else F.lit(None)
+            cols.append(src.cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
@@ -82,24 +95,11 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a thinly split input over the cluster's cores before per-row work.
+def spread(df: DataFrame, partitions: int) -> DataFrame:
+    """Deal the rows of a thinly split input out to ``partitions`` tasks.
 
-    A table stored as a few large row groups is read by only a few tasks.
-    When the scan has fewer partitions than the default parallelism, rows are
-    hash-distributed on a row id taken from the scan: uniform even when many
-    rows are identical, reproducible on retry, and without the local sort a
-    round-robin redistribution needs. A large input, already read by many
-    tasks, is returned unchanged and costs no shuffle.
+    For tables stored in a few large row groups. Rows go by an id taken from the scan:
+    evenly even when many are identical, and without the sort of a round-robin exchange.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scheduler (Spark Connect)
-        # keep the input as it is.
-        return df
-    if partitions < target:
-        with_id = df.withColumn("_spread_id", F.monotonically_increasing_id())
-        return with_id.repartition(target, "_spread_id").drop("_spread_id")
-    return df
+    with_id = df.withColumn("_spread_id", F.monotonically_increasing_id())
+    return with_id.repartition(partitions, "_spread_id").drop("_spread_id")

@@ -31,21 +31,21 @@ def summary(spark, events, customers):
     return validation.validation_summary(v).first().asDict(), v
 
 
-def test_null_axis_counts_rows_not_cells(spark):
-    rows = [("a@x.test", 10, 1.0, 1.0, 1.0), ("a@x.test", 11, None, 1.0, 1.0),
-            ("a@x.test", 12, 1.0, None, 1.0), ("a@x.test", 13, 1.0, 1.0, None), ("a@x.test", 14, None, None, None)]
+def test_each_reading_is_charged_once_however_many_axes_fail(spark):
+    # Made-up readings: every combination of a present, missing and excessive axis.
+    axis = (0.0, None, 7.0)
+    rows = [("a@x.test", 9 * i + 3 * j + k, axis[i], axis[j], axis[k]) for i in range(3) for j in range(3) for k in range(3)]
     s, v = summary(spark, rows, [customer("a@x.test", 0)])
-    assert s["null_axis_rows"] == 4 and s["total_rows"] == 5
-    assert v.valid().count() == 1
+    assert (s["total_rows"], s["null_axis_rows"], s["out_of_range_rows"]) == (27, 27 - 8, 7)
+    assert [r.timestamp for r in v.valid().collect()] == [0]
 
 
-def test_out_of_range_is_inclusive_and_rejects_nan_and_infinity(spark):
-    rows = [("a@x.test", 1, 1.0, 1.0, 1.0), ("a@x.test", 2, 6.0, 1.0, 1.0), ("a@x.test", 3, 1.0, -6.0, 1.0),
-            ("a@x.test", 4, 1.0, 1.0, 9.5), ("a@x.test", 5, 5.0, -5.0, 5.0), ("a@x.test", 6, NAN, 0.0, 0.0),
-            ("a@x.test", 7, INF, 0.0, 0.0), ("a@x.test", 8, 0.0, -INF, 0.0)]
+def test_bounds_belong_to_the_range_but_nothing_beyond_does(spark):
+    values = (-INF, -5.0000001, -5.0, 0.0, 5.0, 5.0000001, INF, NAN)
+    rows = [("a@x.test", i, 0.0, value, 0.0) for i, value in enumerate(values)]
     s, v = summary(spark, rows, [customer("a@x.test", 0)])
-    assert s["out_of_range_rows"] == 6
-    assert sorted(r.timestamp for r in v.valid().collect()) == [1, 5]
+    assert s["out_of_range_rows"] == 5
+    assert sorted(r.y for r in v.valid().collect()) == [-5.0, 0.0, 5.0]
 
 
 def test_null_axis_wins_over_out_of_range(spark):
@@ -53,26 +53,23 @@ def test_null_axis_wins_over_out_of_range(spark):
     assert s["null_axis_rows"] == 1 and s["out_of_range_rows"] == 0
 
 
-def test_duplicates_keep_smallest_payload_and_ignore_invalid_rows(spark):
-    rows = [("a@x.test", 10, 1.0, 1.0, 1.0), ("a@x.test", 10, 1.0, 1.0, 1.0), ("a@x.test", 11, 1.0, 1.0, 1.0),
-            ("a@x.test", 20, 0.5, 2.0, 0.0), ("a@x.test", 20, 0.5, 1.0, 3.0), ("a@x.test", 20, 0.7, 0.0, 0.0),
-            ("a@x.test", 30, 9.0, 0.0, 0.0), ("a@x.test", 30, 1.0, 0.0, 0.0)]
-    s, v = summary(spark, rows, [customer("a@x.test", 0)])
-    assert s["duplicate_rows"] == 3 and s["out_of_range_rows"] == 1
-    valid = {r.timestamp: (r.x, r.y, r.z) for r in v.valid().collect()}
-    assert valid == {10: (1.0, 1.0, 1.0), 11: (1.0, 1.0, 1.0), 20: (0.5, 1.0, 3.0), 30: (1.0, 0.0, 0.0)}
+def test_the_smallest_valid_payload_survives_a_burst(spark):
+    # Made-up burst: one second sent with all payloads of a grid, the smallest of which is out of range.
+    grid = [(float(x), float(y), 0.0) for x in (-9, -2, 3) for y in (4, 1)]
+    s, v = summary(spark, [("a@x.test", 50, *payload) for payload in grid * 2], [customer("a@x.test", 0)])
+    assert (s["out_of_range_rows"], s["duplicate_rows"], s["dropped_rows"]) == (4, 7, 11)
+    assert [(r.x, r.y) for r in v.valid().collect()] == [(-2.0, 1.0)]
 
 
-def test_consent_rules(spark):
-    customers = [customer("a@x.test", 100), customer("b@x.test", None, serial="SN2")]
-    rows = [("a@x.test", 90, 1.0, 1.0, 1.0), ("a@x.test", 110, 1.0, 1.0, 1.0), ("b@x.test", 110, 1.0, 1.0, 1.0),
-            ("a@x.test", 100, 2.0, 1.0, 1.0), ("A@x.test", 120, 1.0, 1.0, 1.0), ("a@x.test ", 120, 1.0, 1.0, 1.0),
-            (None, 120, 1.0, 1.0, 1.0), ("nobody@x.test", 120, 1.0, 1.0, 1.0), ("a@x.test", None, 1.0, 1.0, 1.0)]
+def test_owners_are_matched_exactly_and_time_decides_last(spark):
+    # Made-up accounts; each sends one reading a second from 7 to 12.
+    customers = [customer("Early@x.test", 7), customer("mid@x.test", 10, serial="SN2"), customer("never@x.test", None, serial="SN3")]
+    users = ["Early@x.test", "early@x.test", "mid@x.test", " mid@x.test", "never@x.test", "guest@x.test", None]
+    rows = [(user, t, 0.0, 0.0, 0.0) for user in users for t in (*range(7, 13), None)]
     s, v = summary(spark, rows, customers)
-    assert s["no_consent_rows"] == 5
-    assert s["pre_consent_rows"] == 1
-    assert s["null_event_ts_rows"] == 1
-    assert sorted(r.timestamp for r in v.valid().collect()) == [100, 110]
+    assert (s["no_consent_rows"], s["null_event_ts_rows"], s["pre_consent_rows"]) == (5 * 7, 2, 3)
+    kept = sorted((r.user, r.timestamp) for r in v.valid().collect())
+    assert kept == [("Early@x.test", t) for t in range(7, 13)] + [("mid@x.test", t) for t in (10, 11, 12)]
     assert sum(s[c] for c in validation.COUNTER_COLUMNS) == s["dropped_rows"]
 
 

@@ -6,19 +6,18 @@ The JSON lines below are made up for the tests.
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from strideline.schemas import ACCELEROMETER_SCHEMA
 from strideline.sources.tables import conform, read_json_lines, spread
 
 
-def test_conform_fills_missing_and_mistyped_columns(spark):
-    df = spark.createDataFrame([("a", "12", 1.5, "extra")], "user string, timestamp string, x double, junk string")
+def test_conform_widens_numbers_and_drops_other_types(spark):
+    df = spark.createDataFrame([("a", "12", 3, 1.5, "extra")], "user string, timestamp string, x int, y double, junk string")
     out = conform(df, ACCELEROMETER_SCHEMA)
     assert out.schema == ACCELEROMETER_SCHEMA
-    assert out.first() == (("a", 12, 1.5, None, None))
-    bad = conform(spark.createDataFrame([("a", "soon")], "user string, timestamp string"), ACCELEROMETER_SCHEMA)
-    assert bad.first().timestamp is None
+    assert out.first() == ("a", None, 3.0, 1.5, None)
+    swapped = conform(spark.createDataFrame([(7, 2.5)], "user long, timestamp double"), ACCELEROMETER_SCHEMA)
+    assert swapped.first() == (None,) * 5
 
 
 def test_json_lines_permissive_and_failfast(spark, tmp_path):
@@ -36,10 +35,7 @@ def test_json_lines_permissive_and_failfast(spark, tmp_path):
         read_json_lines(spark, str(path), ACCELEROMETER_SCHEMA, mode="FAILFAST").collect()
 
 
-def test_spread_only_widens_thin_inputs(spark):
-    thin = spark.range(100).coalesce(1)
-    wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism * 2)
-    assert spread(thin).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(wide) is wide
-    assert sorted(r.id for r in spread(thin).collect()) == list(range(100))
-    assert spread(thin).agg(F.sum("id")).first()[0] == 4950
+def test_spread_keeps_rows_and_uses_the_given_tasks(spark):
+    dealt = spread(spark.range(100).coalesce(1), 6)
+    assert dealt.rdd.getNumPartitions() == 6
+    assert sorted(r.id for r in dealt.collect()) == list(range(100))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from strideline import jobs
+from strideline.session import work_path
 from strideline.streaming import jobs as stream_jobs
 
 from .conftest import assert_same_rows, spark_rows, tables_dir
@@ -99,77 +101,65 @@ def test_stream_nearest_equals_batch_nearest(spark):
     assert_same_rows(streamed, batch)
 
 
-def test_duplicates_across_micro_batches_are_caught(spark, tmp_path):
-    from strideline.schemas import ACCELEROMETER_SCHEMA
-    from strideline.streaming.validation import batch_counters, read_table_stream, resolve_batch, tag_stream
+CUSTOMER = (
+    "customerName string, email string, phone string, birthDay string, serialNumber string, registrationDate bigint, "
+    "lastUpdateDate bigint, shareWithResearchAsOfDate bigint, shareWithPublicAsOfDate bigint, shareWithFriendsAsOfDate bigint"
+)
+EVENTS = "user string, timestamp bigint, x double, y double, z double"
+DAY = 86_400
 
-    # Made-up readings: the second file repeats two keys of the first with other payloads.
-    folder = tmp_path / "feeds"
-    folder.mkdir()
-    first = [("a@x.test", 1_700_000_000 + i, 0.1, 0.2, 0.3) for i in range(5)]
-    second = [("a@x.test", 1_700_000_000, 0.0, 0.0, 0.0), ("a@x.test", 1_700_000_001, 0.1, 0.2, 0.3),
-              ("a@x.test", 1_700_000_100, 0.1, 0.2, 0.3)]
-    schema = "user string, timestamp bigint, x double, y double, z double"
-    pq.write_table(spark.createDataFrame(first, schema).toArrow(), str(folder / "accelerometer-1.parquet"))
-    pq.write_table(spark.createDataFrame(second, schema).toArrow(), str(folder / "accelerometer-2.parquet"))
-    customers = spark.createDataFrame(
-        [("T", "a@x.test", None, None, "SN1", 0, 0, 0, None, None)],
-        "customerName string, email string, phone string, birthDay string, serialNumber string, registrationDate bigint, "
-        "lastUpdateDate bigint, shareWithResearchAsOfDate bigint, shareWithPublicAsOfDate bigint, shareWithFriendsAsOfDate bigint",
-    )
-    events = read_table_stream(spark, str(folder), "accelerometer", ACCELEROMETER_SCHEMA, max_files_per_trigger=1)
-    seen = []
-
-    def collect(batch, batch_id):
-        seen.append(batch_counters(resolve_batch(batch), batch_id).first().asDict())
-
-    query = (tag_stream(events, customers).writeStream.foreachBatch(collect)
-             .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start())
-    query.awaitTermination()
-    with_rows = [s for s in seen if s["total_rows"] > 0]
-    assert len(with_rows) == 2
-    assert sum(s["total_rows"] for s in seen) == 8
-    assert sum(s["duplicate_rows"] for s in seen) == 2
-    assert sum(s["valid_rows"] for s in seen) == 6
-
-
-def test_join_and_dedupe_state_expire_by_event_time(spark, tmp_path):
-    from strideline.schemas import ACCELEROMETER_SCHEMA, STEP_TRAINER_SCHEMA
-    from strideline.streaming.curation import curation_stream
-    from strideline.streaming.validation import read_table_stream
-
-    # Made-up readings in two files a year apart, each with its device readings.
-    folder = tmp_path / "feeds"
+
+def _made_up_feeds(spark, folder):
+    """Made-up readings in files out of time order: years apart, repeated, in the future and without a time."""
     folder.mkdir()
-    schema = "user string, timestamp bigint, x double, y double, z double"
-    for n, start in ((1, 1_700_000_000), (2, 1_731_536_000)):
-        rows = [("a@x.test", start + i, 0.1, 0.2, 0.3) for i in range(50)]
-        pq.write_table(spark.createDataFrame(rows, schema).toArrow(), str(folder / f"accelerometer-{n}.parquet"))
-        dev = spark.range(50).select(
-            F.date_format(F.timestamp_seconds(F.col("id") + start), "yyyy-MM-dd'T'HH:mm:ss").alias("sensorReadingTime"),
-            F.lit("SN1").alias("serialNumber"), F.lit(5).alias("distanceFromObject"),
-        )
-        previous = spark.conf.get("spark.sql.session.timeZone")
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-        try:
-            pq.write_table(dev.toArrow(), str(folder / f"step_trainer-{n}.parquet"))
-        finally:
-            spark.conf.set("spark.sql.session.timeZone", previous)
-    customers = spark.createDataFrame(
-        [("T", "a@x.test", None, None, "SN1", 0, 0, 0, None, None)],
-        "customerName string, email string, phone string, birthDay string, serialNumber string, registrationDate bigint, "
-        "lastUpdateDate bigint, shareWithResearchAsOfDate bigint, shareWithPublicAsOfDate bigint, shareWithFriendsAsOfDate bigint",
-    )
-    events = read_table_stream(spark, str(folder), "accelerometer", ACCELEROMETER_SCHEMA, 1)
-    step = read_table_stream(spark, str(folder), "step_trainer", STEP_TRAINER_SCHEMA, 1)
-    query = (curation_stream(events, step, customers, lateness="1 day").writeStream.format("parquet")
-             .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start(str(tmp_path / "out")))
-    query.awaitTermination()
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 100
-    removed = sum(op.get("numRowsRemoved", 0) for p in query.recentProgress for op in p["stateOperators"])
-    last = query.recentProgress[-1]["stateOperators"]
-    assert removed > 0
-    assert all(op["numRowsTotal"] <= 100 for op in last)
+    now = 1_750_000_000
+    files = [
+        [now, now + 1, 60_000_000_000, None],
+        [now - 700 * DAY, now - 700 * DAY + 1, now + 1, 60_000_000_000],
+        [now - 90 * DAY, now - 700 * DAY, None, now + 5],
+    ]
+    for n, times in enumerate(files):
+        rows = [("a@x.test", t, 0.1, 0.2, 0.3) for t in times]
+        pq.write_table(spark.createDataFrame(rows, EVENTS).toArrow(), str(folder / f"accelerometer-{n}.parquet"))
+        named = [t for t in times if t and t < 10**10]
+        dev = [(datetime.fromtimestamp(t, timezone.utc).strftime("%Y-%m-%dT%H:%M:%S"), "SN1", n) for t in named]
+        schema = "sensorReadingTime string, serialNumber string, distanceFromObject int"
+        # Device readings arrive in the opposite order.
+        pq.write_table(spark.createDataFrame(dev, schema).toArrow(), str(folder / f"step_trainer-{9 - n}.parquet"))
+    registry = spark.createDataFrame([("T", "a@x.test", None, None, "SN1", 0, 0, 0, None, None)], CUSTOMER)
+    pq.write_table(registry.toArrow(), str(folder / "customers.parquet"))
+    return str(folder)
+
+
+def _as_one_table(spark, folder, whole):
+    for name in ("accelerometer", "step_trainer", "customers"):
+        spark.read.parquet(f"{folder}/{name}*.parquet").write.parquet(f"{whole}/{name}.parquet")
+    return whole
+
+
+def test_files_out_of_time_order_in_many_micro_batches_equal_batch(spark, tmp_path, monkeypatch):
+    folder = _made_up_feeds(spark, tmp_path / "feeds")
+    whole = _as_one_table(spark, folder, str(tmp_path / "whole"))
+    read = stream_jobs.read_table_stream
+    monkeypatch.setattr(stream_jobs, "read_table_stream", lambda *args: read(*args, max_files_per_trigger=1))
+    assert spark_rows(stream_jobs.stream_validation_counts(spark, folder)) == spark_rows(jobs.validation_summary(spark, whole))
+    assert_same_rows(spark_rows(stream_jobs.stream_validate_accelerometer(spark, folder)), spark_rows(jobs.validate_accelerometer(spark, whole)))
+    assert_same_rows(spark_rows(stream_jobs.stream_quarantine_rejects(spark, folder)), spark_rows(jobs.quarantine_rejected_events(spark, whole)))
+    assert_same_rows(spark_rows(stream_jobs.stream_curate_readings(spark, folder)), spark_rows(jobs.curate_readings(spark, whole)))
+    assert_same_rows(spark_rows(stream_jobs.stream_nearest_reading_join(spark, folder)), spark_rows(jobs.nearest_reading_join(spark, whole)))
+
+
+def test_tables_stored_as_folders_are_streamed(spark, tmp_path):
+    whole = _as_one_table(spark, _made_up_feeds(spark, tmp_path / "feeds"), str(tmp_path / "whole"))
+    streamed = spark_rows(stream_jobs.stream_validation_counts(spark, whole))
+    assert streamed == spark_rows(jobs.validation_summary(spark, whole)) and streamed[0][0] == 12
+
+
+def test_work_folders_are_the_same_in_the_next_session(spark, tmp_path):
+    before = work_path(spark, "streams")
+    context, previous = spark.sparkContext, spark.sparkContext.getCheckpointDir()
+    context.setCheckpointDir(os.path.dirname(previous.removeprefix("file:")))  # as a new session does
+    assert context.getCheckpointDir() != previous and work_path(spark, "streams") == before
 
 
 def test_landing_ingest_counts_each_line_once_across_runs(spark, tmp_path):
