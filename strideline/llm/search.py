@@ -139,7 +139,7 @@ def top_k_search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     Returns query_id, rank (from 1), vec_id and score, ties in order of vec_id; fewer
     than k rows if there are fewer candidates. Vectors that are NULL or hold a NULL or
     non-finite component, and rows without a vec_id, take no part. A shorter vector
-    counts as filled up with zeros. Query ids are expected to be unique; of repeated ones
+    counts as filled up with zeros. Scores must fit into 64 bits. Query ids are expected to be unique; of repeated ones
     one row is used.
     """
 
