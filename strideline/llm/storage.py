@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strideline import session
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder of the session; ``spark.checkpoint.dir`` must name one."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    """The session's shared work folder, which its checkpoints use from now on if they had none."""
+    folder = session.shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder
