@@ -2,7 +2,8 @@
 
 Jobs that must write intermediate or output tables put them under the folder
 the cluster names in ``spark.checkpoint.dir``. On a cluster that folder is a
-shared file system visible to every executor; without the setting, such jobs fail.
+shared file system visible to every executor. Without the setting they use the
+warehouse, which is shared as well.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names: the same one in every session."""
+    """The folder that ``spark.checkpoint.dir`` names, or else one in the warehouse: the same in every session."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -63,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/").rpartition("/")[0]
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that every executor can reach")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_strideline"
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
