@@ -38,8 +38,8 @@ def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_path: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    """Keep one document of each group that shares 80% of its five-word shingles."""
+    dropped = near_duplicates(docs, threshold_percent=80).where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti")
 
 

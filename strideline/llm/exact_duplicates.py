@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from strideline.llm.storage import saved
 
-# Memory for the texts of one hash table, and the number of files that a full one is split into.
-TABLE_BYTES = 32 << 20
+# Memory for one hash table, what each entry takes besides its text, and the number of files
+# that a full one is split into.
+TABLE_BYTES = 64 << 20
+ENTRY_BYTES = 256
 FAN_OUT = 16
 
 _GROUP = "text binary, keep_id long, keep_rows long, group_size long"
@@ -74,7 +76,7 @@ def _merge_copies(table_bytes: int):
                     table[text] = _merged(table[text], tally)
                     continue
                 table[text] = tally
-                held += len(text)
+                held += len(text) + ENTRY_BYTES
                 if held > table_bytes:
                     yield from ((text, *tally) for text, tally in table.items())
                     table, held = {}, 0
@@ -88,7 +90,7 @@ def _merge_copies(table_bytes: int):
 def grace_groups(
     rows: Iterable[tuple[bytes, Tally]], table_bytes: int = TABLE_BYTES, level: int = 0
 ) -> Iterator[tuple[bytes, Tally]]:
-    """One (text, tally) per distinct text, in memory for about ``table_bytes`` of texts.
+    """One (text, tally) per distinct text, holding about ``table_bytes`` in memory.
 
     The scratch files are private to the calling task and are gone when it ends.
     """
@@ -99,7 +101,7 @@ def grace_groups(
             table[text] = _merged(table[text], tally)
             continue
         table[text] = tally
-        held += len(text)
+        held += len(text) + ENTRY_BYTES
         if held > table_bytes and len(table) > 1 and level < 15:
             break
     else:
@@ -157,9 +159,10 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
 
     Texts are equal if they are identical after each run of white space is replaced
     by one space; NULL counts as empty. Of equal texts the row with the smallest
-    doc_id stays (a NULL doc_id comes last, and of rows that tie one stays). Returns one row per row of ``docs`` (``doc_id``, ``text``;
-    other columns are ignored) with doc_id, keep_id (the doc_id of the row that stays),
-    group_size, kept and text_sha256 (of the normalized text, in hexadecimal).
+    doc_id stays (a NULL doc_id comes last, and of rows that tie one stays). Returns
+    one row per row of ``docs`` (``doc_id``, ``text``; other columns are ignored) with
+    doc_id, keep_id (the doc_id of the row that stays), group_size, kept and
+    text_sha256 (of the normalized text, in hexadecimal).
     """
     groups = text_groups(docs, table_bytes)
     digests = docs.select(
