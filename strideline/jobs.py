@@ -9,16 +9,21 @@ back from storage.
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import consent as consent_ops
 from .operators import quality
-from .plans import analytics, curation, profiles, validation
-from .plans.run import run_metrics, run_sensor_curation
+from .plans import analytics, curation, handoff, profiles, research, validation, walks
+from .plans.run import RUN_SETTINGS, RunSetting, compare_run_settings, run_metrics, run_sensor_curation
+from .schemas import FEED_SCHEMAS
 from .session import folder_key, work_path
 from .sources import landing
-from .sources.tables import read_feed, read_parquet, table_path, write_parquet
+from .sources.tables import read_feed, read_parquet, read_table, table_path, write_parquet
 
 
 def _events(spark: SparkSession, base: str) -> DataFrame:
@@ -45,6 +50,24 @@ def _curated(spark: SparkSession, base: str) -> DataFrame:
     return curation.align_exact(v.valid_with_subject(), _step(spark, base))
 
 
+def _stored_validation(spark: SparkSession, base: str, job: str) -> validation.Validation:
+    """The validation with its key-level frame written once, for jobs that use it several times."""
+    v = _validation(spark, base)
+    path = write_parquet(v.survivors, f"{_output(spark, job, base)}/_validation")
+    return replace(v, survivors=read_parquet(spark, path))
+
+
+def _stored_step(spark: SparkSession, base: str, job: str) -> DataFrame:
+    """Device readings with their parsed instants, written once."""
+    readings = curation.normalize_device_readings(_step(spark, base))
+    return read_parquet(spark, write_parquet(readings, f"{_output(spark, job, base)}/_step_trainer"))
+
+
+def _stored_curated(spark: SparkSession, base: str, job: str) -> DataFrame:
+    """The curated rows, written once."""
+    return read_parquet(spark, write_parquet(_curated(spark, base), f"{_output(spark, job, base)}/_curated"))
+
+
 def _output(spark: SparkSession, job: str, base: str) -> str:
     """Where a job writes for an input folder; a rerun replaces it."""
     return work_path(spark, job, folder_key(base))
@@ -121,10 +144,10 @@ def tag_reject_reasons(spark: SparkSession, base: str) -> DataFrame:
     """Every phone reading labelled with the first rule it fails (NULL when valid)."""
     customers = read_feed(spark, base, "customers")
     consent_ops.assert_unique_emails(customers)
-    # Ids are taken on the scan itself, before any shuffle, so every use of
-    # the input sees the same id for the same reading.
-    events = read_feed(spark, base, "accelerometer").withColumn("_reading_id", F.monotonically_increasing_id())
-    tagged = validation.tag_reject_reasons(events, customers, row_id="_reading_id")
+    # Written with their ids, so every use of the readings sees the same id for the same one.
+    events = _events(spark, base).withColumn("_reading_id", F.monotonically_increasing_id())
+    path = write_parquet(events, f"{_output(spark, 'tag_reject_reasons', base)}/_readings")
+    tagged = validation.tag_reject_reasons(read_parquet(spark, path), customers, row_id="_reading_id")
     return tagged.drop("_reading_id")
 
 
@@ -180,9 +203,14 @@ def curate_readings(spark: SparkSession, base: str) -> DataFrame:
 def run_metrics_job(spark: SparkSession, base: str) -> DataFrame:
     """Headline counts of a run, computed without writing outputs."""
     customers, _, step = _feeds(spark, base)
-    v = _validation(spark, base)
-    curated = curation.align_exact(v.valid_with_subject(), step)
-    return run_metrics(customers, v, curated)
+    return run_metrics(customers, _validation(spark, base), step)
+
+
+def compare_settings(spark: SparkSession, base: str, settings: Sequence[RunSetting] = RUN_SETTINGS) -> DataFrame:
+    """The counts of a full run under several axis bounds and dedupe keys, side by side."""
+    customers, events, step = _feeds(spark, base)
+    consent_ops.assert_unique_emails(customers)
+    return compare_run_settings(customers, events, step, settings)
 
 
 def sensor_curation_run(spark: SparkSession, base: str) -> DataFrame:
@@ -244,7 +272,7 @@ def approx_distance_quantiles_by_device(spark: SparkSession, base: str) -> DataF
 
 def distance_linear_fit(spark: SparkSession, base: str) -> DataFrame:
     """Least-squares fit of distance on the three axes over curated rows."""
-    return analytics.distance_linear_fit(_curated(spark, base))
+    return analytics.distance_linear_fit(_stored_curated(spark, base, "distance_linear_fit"))
 
 
 # -- profiles --------------------------------------------------------------
@@ -365,9 +393,78 @@ def nearest_reading_join(spark: SparkSession, base: str, max_gap_seconds: int =
 
 def device_clock_offset(spark: SparkSession, base: str) -> DataFrame:
     """Per device: estimated clock offset against the owner's phone, and a status."""
-    return curation.device_clock_offset(_validation(spark, base), _step(spark, base))
+    job = "device_clock_offset"
+    return curation.device_clock_offset(_stored_validation(spark, base, job), _stored_step(spark, base, job))
 
 
 def skew_corrected_curation(spark: SparkSession, base: str) -> DataFrame:
     """Curated readings after correcting each device's estimated clock offset."""
-    return curation.skew_corrected_curation(_validation(spark, base), _step(spark, base))
+    job = "skew_corrected_curation"
+    return curation.skew_corrected_curation(_stored_validation(spark, base, job), _stored_step(spark, base, job))
+
+
+# -- walks, research export and previews -----------------------------------
+
+
+def walk_sessions(spark: SparkSession, base: str, max_pause_seconds: int = 300) -> DataFrame:
+    """Each owner's curated readings split into walks, with motion and distance per walk."""
+    return walks.walk_sessions(_stored_curated(spark, base, "walk_sessions"), max_pause_seconds)
+
+
+def deidentified_research_export(spark: SparkSession, base: str, secret: str | None = None) -> DataFrame:
+    """Write the curated readings without personal data and return them.
+
+    ``secret`` keys the pseudonyms. Without it the setting ``spark.strideline.secret`` is
+    used, or else a new random one: pseudonyms of different exports then can't be linked.
+    """
+    secret = secret or spark.conf.get("spark.strideline.secret", None) or secrets.token_hex(32)
+    path = _output(spark, "deidentified_research_export", base)
+    return read_parquet(spark, write_parquet(research.without_personal_data(_curated(spark, base), secret), path))
+
+
+def preview_table(spark: SparkSession, base: str, table: str = "accelerometer", n: int = 3) -> DataFrame:
+    """The first ``n`` rows of a raw feed, or of an output that ``sensor_curation_run`` wrote."""
+    if table in FEED_SCHEMAS:
+        return curation.first_rows(read_table(spark, base, table), n)
+    return curation.first_rows(read_parquet(spark, f"{_output(spark, 'sensor_curation_run', base)}/{table}"), n)
+
+
+# -- merging and tracing a hand-off ----------------------------------------
+
+
+def _stored_landing(spark: SparkSession, base: str, job: str) -> DataFrame:
+    """The parsed hand-off lines, written once."""
+    path = f"{_output(spark, job, base)}/_parsed_lines"
+    return read_parquet(spark, write_parquet(landing.parse_landing(_landing(spark, base)), path))
+
+
+def landing_reading_lineage(spark: SparkSession, base: str) -> DataFrame:
+    """Write the fate of every phone-reading line of the hand-off and return it."""
+    parsed = _stored_landing(spark, base, "landing_reading_lineage")
+    consent_ops.assert_unique_emails(handoff.handed_off(parsed, "customers"))
+    path = f"{_output(spark, 'landing_reading_lineage', base)}/lineage"
+    return read_parquet(spark, write_parquet(handoff.reading_lineage(parsed), path))
+
+
+def merge_landing_handoff(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the hand-off into the standing feeds, run the curation over them and return its metrics.
+
+    Writes the merged feeds, the three outputs of a run and a quarantine of what was not merged.
+    """
+    output = _output(spark, "merge_landing_handoff", base)
+    parsed = _stored_landing(spark, base, "merge_landing_handoff")
+    standing, events, step = _feeds(spark, base)
+    consent_ops.assert_unique_emails(standing)
+    write_parquet(handoff.not_merged(parsed), f"{output}/quarantine")
+    merged = {
+        "customers": handoff.merge_customers(standing, handoff.handed_off(parsed, "customers", keep_keys=True)),
+        "accelerometer": events.unionByName(handoff.handed_off(parsed, "accelerometer")),
+        "step_trainer": step.unionByName(handoff.handed_off(parsed, "step_trainer")),
+    }
+    feeds = {name: read_parquet(spark, write_parquet(df, f"{output}/feeds/{name}.parquet")) for name, df in merged.items()}
+    changes = feeds["customers"].agg(
+        F.count_if("added").alias("customers_added"), F.count_if("updated").alias("customers_updated")
+    )
+    registry = feeds["customers"].drop("added", "updated")
+    metrics = run_sensor_curation(spark, registry, feeds["accelerometer"], feeds["step_trainer"], output)
+    return metrics.select(*[F.lit(n).alias(c) for c, n in changes.first().asDict().items()], *metrics.columns)

@@ -21,6 +21,7 @@ from ..schemas import CURATED_COLUMNS
 from .validation import Validation
 
 _MICROS = 1_000_000
+_ZONE_STEP = 900  # seconds; time zones differ by whole quarter hours
 
 
 def normalize_device_readings(step: DataFrame, source_zone: str = "UTC") -> DataFrame:
@@ -82,6 +83,16 @@ def _device_key_marks(step: DataFrame, source_zone: str = "UTC") -> DataFrame:
     return dev.select("_serial", "sensor_ts").distinct().withColumn("_has_reading", F.lit(True))
 
 
+def with_pair_counts(v: Validation, step: DataFrame, source_zone: str = "UTC") -> DataFrame:
+    """The key-level frame of a validation with ``pairs``: the curated rows that each valid reading makes."""
+    dev = _readings(step, source_zone).groupBy("_serial", "sensor_ts").agg(F.count(F.lit(1)).alias("_device_rows"))
+    keyed = v.survivors
+    cond = (keyed["serialNumber"] == dev["_serial"]) & keyed["event_ts"].eqNullSafe(dev["sensor_ts"])
+    valid = (F.col("group_rows") > 0) & F.col("reason").isNull()
+    pairs = F.when(valid, F.coalesce(F.col("_device_rows"), F.lit(0))).otherwise(F.lit(0))
+    return keyed.join(dev, cond, "left").withColumn("pairs", pairs).drop("_serial", "sensor_ts", "_device_rows")
+
+
 def with_match_flag(v: Validation, step: DataFrame, source_zone: str = "UTC") -> DataFrame:
     """Valid readings with ``matched``: some device reading of the serial at that instant."""
     valid = v.valid_with_subject()
@@ -160,6 +171,11 @@ def preview(table: DataFrame, n: int = 10) -> DataFrame:
     return table.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
 
 
+def first_rows(table: DataFrame, n: int = 3) -> DataFrame:
+    """The first ``n`` rows in ascending order of all columns from left to right, NULLs last."""
+    return table.orderBy(*[F.col(c).asc_nulls_last() for c in table.columns]).limit(n)
+
+
 def nearest_readings(v: Validation, step: DataFrame, max_gap_seconds: int = 3, source_zone: str = "UTC") -> DataFrame:
     """Align each valid reading with its device's nearest reading within ``max_gap_seconds``.
 
@@ -189,21 +205,23 @@ def device_clock_offset(
     v: Validation,
     step: DataFrame,
     max_zone_hours: int = 14,
-    max_skew_seconds: int = 5,
+    max_skew_seconds: int = 10,
     source_zone: str = "UTC",
 ) -> DataFrame:
     """Estimate each device's clock offset against its owner's phone.
 
     Two stages, both aggregates over keyed joins:
 
-    1. Zone: for every whole-hour shift h in [-max_zone_hours, max_zone_hours],
-       count the hours in which the owner's phone and the shifted device both
-       have readings. Only distinct (serial, hour) pairs are expanded, not
-       readings. The shift with most coinciding hours wins (smaller |h| on a
-       tie).
-    2. Skew: after the zone shift, each phone reading finds its nearest device
-       reading within ``max_skew_seconds``; the most common gap, in whole
-       seconds, is the skew (smaller |gap| on a tie).
+    1. Zone: for every shift of whole quarter hours up to ``max_zone_hours`` (the
+       steps in which time zones differ), count the quarter hours in which the
+       owner's phone and the shifted device both have readings. Only distinct
+       (serial, quarter hour) pairs are expanded, not readings. The shift with
+       most coinciding quarter hours wins.
+    2. Skew: after the zone shift, count for every gap of up to
+       ``max_skew_seconds`` the phone readings with a device reading at that gap.
+       The most common gap is the skew.
+
+    Ties go to the smaller shift or gap, then to the device being slow.
 
     Returns one row per device with valid phone readings: the hour and second
     parts, the total offset in seconds, how many phone readings have a device
@@ -211,34 +229,31 @@ def device_clock_offset(
     ``aligned``, ``skewed``, ``wrong_zone`` or ``unmatched``.
     """
     valid = v.valid_with_subject().filter(F.col("serialNumber").isNotNull() & F.col("event_ts").isNotNull())
-    dev = _readings(step, source_zone)
-    hour = F.floor(F.unix_seconds("event_ts") / 3600)
-    phone_hours = valid.select("serialNumber", hour.alias("_hour")).distinct()
-    dev_hours = dev.select("_serial", F.floor(F.unix_seconds("sensor_ts") / 3600).alias("_dev_hour")).distinct()
-    shifts = F.sequence(F.lit(-max_zone_hours), F.lit(max_zone_hours))
-    shifted = phone_hours.withColumn("_h", F.explode(shifts)).withColumn("_target", F.col("_hour") + F.col("_h"))
+    phone = valid.select("serialNumber", F.unix_seconds("event_ts").alias("_sec"))
+    dev = _readings(step, source_zone).select("_serial", F.unix_seconds("sensor_ts").alias("_dev_sec")).distinct()
+    phone_slots = phone.select("serialNumber", F.floor(F.col("_sec") / _ZONE_STEP).alias("_slot")).distinct()
+    dev_slots = dev.select("_serial", F.floor(F.col("_dev_sec") / _ZONE_STEP).alias("_dev_slot")).distinct()
+    furthest = max_zone_hours * 3600 // _ZONE_STEP
+    shifted = phone_slots.withColumn("_shift", F.explode(F.sequence(F.lit(-furthest), F.lit(furthest))))
+    shifted = shifted.withColumn("_target", F.col("_slot") + F.col("_shift"))
     hits = shifted.join(
-        dev_hours,
-        (shifted["serialNumber"] == dev_hours["_serial"]) & shifted["_target"].eqNullSafe(dev_hours["_dev_hour"]),
+        dev_slots,
+        (shifted["serialNumber"] == dev_slots["_serial"]) & shifted["_target"].eqNullSafe(dev_slots["_dev_slot"]),
         "inner",
-    ).groupBy("serialNumber", "_h").agg(F.count(F.lit(1)).alias("_hours"))
+    ).groupBy("serialNumber", "_shift").agg(F.count(F.lit(1)).alias("_slots"))
     zone = hits.groupBy("serialNumber").agg(
-        F.max_by("_h", F.struct(F.col("_hours"), -F.abs(F.col("_h")), -F.col("_h"))).alias("hour_offset")
+        F.max_by("_shift", F.struct(F.col("_slots"), -F.abs(F.col("_shift")), -F.col("_shift"))).alias("_shift")
     )
+    zone = zone.select("serialNumber", (F.col("_shift") * _ZONE_STEP).cast("long").alias("_zone_sec"))
 
-    readings = valid.select("serialNumber", "user", "event_ts").join(zone, "serialNumber", "left")
-    readings = readings.withColumn("hour_offset", F.coalesce(F.col("hour_offset"), F.lit(0)))
-    shifted_us = F.unix_micros("event_ts") + F.col("hour_offset").cast("long") * 3600 * _MICROS
+    readings = phone.join(zone, "serialNumber", "left")
+    shifted_us = (F.col("_sec") + F.coalesce(F.col("_zone_sec"), F.lit(0))) * _MICROS
     pairs = pairs_within(
-        readings, dev.select("_serial", "sensor_ts"), "serialNumber", "_serial", shifted_us,
-        F.unix_micros("sensor_ts"), int(max_skew_seconds) * _MICROS,
+        readings, dev, "serialNumber", "_serial", shifted_us, F.col("_dev_sec") * _MICROS, int(max_skew_seconds) * _MICROS
     )
-    nearest = pairs.groupBy("serialNumber", "user", "event_ts").agg(
-        F.min(F.struct(F.abs(F.col("_gap_us")).alias("a"), F.col("_gap_us").alias("g"))).alias("_best")
-    ).select("serialNumber", F.floor(F.col("_best.g") / _MICROS).cast("long").alias("_gap_s"))
-    gap_counts = nearest.groupBy("serialNumber", "_gap_s").agg(F.count(F.lit(1)).alias("_n"))
-    skew = gap_counts.groupBy("serialNumber").agg(
-        F.max_by("_gap_s", F.struct(F.col("_n"), -F.abs(F.col("_gap_s")))).alias("second_offset"),
+    gaps = pairs.groupBy("serialNumber", F.floor(F.col("_gap_us") / _MICROS).alias("_gap")).agg(F.count(F.lit(1)).alias("_n"))
+    skew = gaps.groupBy("serialNumber").agg(
+        F.max_by("_gap", F.struct(F.col("_n"), -F.abs(F.col("_gap")), -F.col("_gap"))).alias("second_offset"),
         F.max("_n").alias("matched_readings"),
     )
 
@@ -246,20 +261,20 @@ def device_clock_offset(
         F.count(F.lit(1)).alias("phone_readings"), F.count_if(F.col("matched")).alias("unshifted_matches")
     )
     out = totals.join(zone, "serialNumber", "left").join(skew, "serialNumber", "left")
-    h = F.coalesce(F.col("hour_offset"), F.lit(0))
+    zone_sec = F.coalesce(F.col("_zone_sec"), F.lit(0))
     k = F.col("second_offset")
     status = (
         F.when(k.isNull(), F.lit("unmatched"))
-        .when(h != 0, F.lit("wrong_zone"))
+        .when(zone_sec != 0, F.lit("wrong_zone"))
         .when(k != 0, F.lit("skewed"))
         .otherwise(F.lit("aligned"))
     )
     return out.select(
         "serialNumber",
         "phone_readings",
-        F.when(k.isNotNull(), h).cast("int").alias("hour_offset"),
+        F.when(k.isNotNull(), zone_sec / 3600).alias("hour_offset"),
         k.cast("int").alias("second_offset"),
-        F.when(k.isNotNull(), h.cast("long") * 3600 + k).alias("offset_seconds"),
+        F.when(k.isNotNull(), zone_sec + k).alias("offset_seconds"),
         F.coalesce(F.col("matched_readings"), F.lit(0)).alias("matched_readings"),
         F.coalesce(F.col("unshifted_matches"), F.lit(0)).alias("unshifted_matches"),
         (F.coalesce(F.col("matched_readings"), F.lit(0)) / F.col("phone_readings")).alias("match_rate"),

@@ -18,6 +18,8 @@ them instead of appending.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ from ..operators.consent import assert_unique_emails, normalize_customers
 from ..schemas import DEFAULT_MAX_G, DEFAULT_MIN_G
 from ..sources.tables import read_parquet, write_parquet
 from ..operators.quality import with_event_ts
-from .curation import align_exact, normalize_device_readings
-from .validation import Validation, build_validation, counters
+from .curation import align_exact, normalize_device_readings, with_pair_counts
+from .validation import COUNTER_COLUMNS, Validation, build_validation, counter_aggs, counters
 
 METRIC_COLUMNS = ("customers", "accelerometer_raw", "accelerometer_validated", "curated", "accelerometer_dropped")
 
@@ -43,25 +45,70 @@ def normalize_feeds(
     )
 
 
-def run_metrics(customers: DataFrame, v: Validation, curated: DataFrame) -> DataFrame:
-    """Headline counts as one lazy aggregate over a union (no joins between counts)."""
+def run_counts(v: Validation, step: DataFrame, source_zone: str = "UTC") -> DataFrame:
+    """One row: the validation counters and ``curated``, from one pass over the key-level frame."""
+    pairs = F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("curated")
+    return with_pair_counts(v, step, source_zone).agg(*counter_aggs(), pairs)
+
+
+def run_metrics(customers: DataFrame, v: Validation, step: DataFrame, source_zone: str = "UTC") -> DataFrame:
+    """Headline counts of a run without writing its outputs."""
     zero = F.lit(0).cast("long")
-    parts = [
-        customers.agg(F.count(F.lit(1)).alias("customers")).select("customers", zero.alias("raw"), zero.alias("valid"), zero.alias("curated")),
-        counters(v).select(zero.alias("customers"), F.col("total_rows").alias("raw"), F.col("valid_rows").alias("valid"), zero.alias("curated")),
-        curated.agg(F.count(F.lit(1)).alias("curated")).select(zero.alias("customers"), zero.alias("raw"), zero.alias("valid"), "curated"),
-    ]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    sums = union.agg(*[F.sum(c).cast("long").alias(c) for c in ("customers", "raw", "valid", "curated")])
+    counts = run_counts(v, step, source_zone).select(zero.alias("customers"), "total_rows", "valid_rows", "curated")
+    registry = customers.agg(F.count(F.lit(1)).alias("customers")).select(
+        "customers", *[zero.alias(c) for c in ("total_rows", "valid_rows", "curated")]
+    )
+    sums = registry.unionByName(counts).agg(*[F.sum(c).alias(c) for c in counts.columns])
     return sums.select(
-        F.col("customers"),
-        F.col("raw").alias("accelerometer_raw"),
-        F.col("valid").alias("accelerometer_validated"),
-        F.col("curated"),
-        (F.col("raw") - F.col("valid")).alias("accelerometer_dropped"),
+        "customers",
+        F.col("total_rows").alias("accelerometer_raw"),
+        F.col("valid_rows").alias("accelerometer_validated"),
+        "curated",
+        (F.col("total_rows") - F.col("valid_rows")).alias("accelerometer_dropped"),
     )
 
 
+@dataclass(frozen=True)
+class RunSetting:
+    """Axis bounds and dedupe keys of a run, under a name."""
+
+    setting: str
+    min_g: float = DEFAULT_MIN_G
+    max_g: float = DEFAULT_MAX_G
+    keys: tuple[str, ...] = ("user", "event_ts")
+
+
+RUN_SETTINGS = (
+    RunSetting("standard"),
+    RunSetting("exact_repeats", keys=("user", "event_ts", "x", "y", "z")),
+    RunSetting("wide_range", -16.0, 16.0),
+)
+
+
+def compare_run_settings(
+    customers: DataFrame,
+    events: DataFrame,
+    step: DataFrame,
+    settings: Sequence[RunSetting] = RUN_SETTINGS,
+    source_zone: str = "UTC",
+) -> DataFrame:
+    """One row per setting with the counts that a full run under it would give."""
+    rows = []
+    for s in settings:
+        counts = run_counts(build_validation(events, customers, s.min_g, s.max_g, s.keys), step, source_zone)
+        rows.append(
+            counts.select(
+                F.lit(s.setting).alias("setting"),
+                "total_rows",
+                (F.col("total_rows") - F.col("valid_rows")).alias("dropped_rows"),
+                *COUNTER_COLUMNS,
+                F.col("valid_rows").alias("accelerometer_validated"),
+                "curated",
+            )
+        )
+    return reduce(DataFrame.unionByName, rows)
+
+
 def run_sensor_curation(
     spark: SparkSession,
     customers: DataFrame,

@@ -82,7 +82,7 @@ def prepare_subjects(customers: DataFrame) -> DataFrame:
 def key_level(
     events: DataFrame,
     keys: Sequence[str] = ("user", "event_ts"),
-    order: Sequence[str] = ("x", "y", "z"),
+    order: Sequence[str] = ("user", "event_ts", "x", "y", "z"),
 ) -> DataFrame:
     """Per key: axis-rule tallies, passing readings and the smallest passing payload.
 
@@ -171,7 +171,8 @@ def tag_reject_reasons(
     return joined.select(*out_cols, reject.alias("reject_reason"))
 
 
-def _counter_aggs() -> list[Column]:
+def counter_aggs() -> list[Column]:
+    """Totals over the key-level frame: input rows, rows per reason and valid rows."""
     has = F.col("group_rows") > 0
     reason = F.col("reason")
     # A survivor can itself repeat a reading that was validated earlier.
@@ -196,8 +197,8 @@ def counters(v: Validation, dims: Sequence[tuple[str, Column]] = ()) -> DataFram
     Dimensions must be functions of the key (user, event_ts).
     """
     if dims:
-        return v.survivors.groupBy(*[c.alias(name) for name, c in dims]).agg(*_counter_aggs())
-    return v.survivors.agg(*_counter_aggs())
+        return v.survivors.groupBy(*[c.alias(name) for name, c in dims]).agg(*counter_aggs())
+    return v.survivors.agg(*counter_aggs())
 
 
 def validation_summary(v: Validation) -> DataFrame:

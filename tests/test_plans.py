@@ -89,6 +89,7 @@ def test_validation_and_curation_scan_each_feed_once(spark):
     try:
         summary = _executed(jobs.validation_summary(spark, base))
         curated = _executed(jobs.curate_readings(spark, base))
+        metrics = _executed(jobs.run_metrics_job(spark, base))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert summary.count("accelerometer.parquet") == 1
@@ -96,6 +97,7 @@ def test_validation_and_curation_scan_each_feed_once(spark):
     # at most: keyed aggregate, both sides of the registry join, final total.
     assert summary.count("Exchange") - summary.count("REPARTITION_BY_NUM") <= 4
     assert curated.count("accelerometer.parquet") == 1
+    assert metrics.count("accelerometer.parquet") == 1
     assert curated.count("step_trainer.parquet") == 1
 
 

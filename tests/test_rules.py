@@ -214,14 +214,14 @@ def test_calendar_arithmetic_agrees_with_date_parsing(spark):
 
 
 def test_clock_offsets_are_found_and_corrected(spark):
-    # Three made-up devices: one on time, one 2 s fast, one writing local time 11 hours ahead.
+    # Made-up devices: one on time, two 2 s and 6 s fast, two writing local time 11 and 5.5 hours ahead.
+    shift = {"ON": 0, "FAST": 2, "FASTER": 6, "ZONE": 11 * 3600, "HALF": 19_800}
     customers = spark.createDataFrame(
-        [customer("on@x.test", 0, serial="ON"), customer("fast@x.test", 0, serial="FAST"), customer("zone@x.test", 0, serial="ZONE")],
+        [customer(f"{name.lower()}@x.test", 0, serial=name) for name in shift],
         CUSTOMERS,
     )
     instants = [1_700_000_000 + 37 * i for i in range(300)]
-    events = spark.createDataFrame([(u, t, 0.1, 0.2, 0.3) for u in ("on@x.test", "fast@x.test", "zone@x.test") for t in instants], EVENTS)
-    shift = {"ON": 0, "FAST": 2, "ZONE": 11 * 3600}
+    events = spark.createDataFrame([(u, t, 0.1, 0.2, 0.3) for u in (f"{name.lower()}@x.test" for name in shift) for t in instants], EVENTS)
     step = spark.createDataFrame(
         [(s, t + shift[s], i % 50) for s in shift for i, t in enumerate(instants)],
         "serialNumber string, sec long, distanceFromObject int",
@@ -236,10 +236,12 @@ def test_clock_offsets_are_found_and_corrected(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     v = validation.build_validation(events, customers)
     offsets = {r.serialNumber: (r.offset_seconds, r.status) for r in curation.device_clock_offset(v, step).collect()}
-    assert offsets == {"ON": (0, "aligned"), "FAST": (2, "skewed"), "ZONE": (39600, "wrong_zone")}
+    assert offsets == {
+        "ON": (0, "aligned"), "FAST": (2, "skewed"), "FASTER": (6, "skewed"), "ZONE": (39600, "wrong_zone"), "HALF": (19800, "wrong_zone"),
+    }
     assert curation.curate(v, step).count() == 300
     corrected = curation.skew_corrected_curation(v, step)
-    assert corrected.count() == 900
+    assert corrected.count() == 1500
     assert corrected.filter(F.unix_seconds("sensor_ts") - F.unix_seconds("event_ts") != F.col("offset_seconds")).count() == 0
 
 
