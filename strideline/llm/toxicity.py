@@ -1,16 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the words that set toxic examples apart.
-An inverted index of the examples, cut into blocks with the largest weight of each
-word in each block, finds the exact nearest examples by cosine: a block whose
-largest possible similarity can't reach the best ones found so far is skipped. Their
-votes, weighted by similarity, are calibrated to the share of toxic examples.
+Examples and texts are TF-IDF vectors over all their words, in which words that set
+toxic examples apart weigh more. An index of the examples finds the exact nearest ones
+by cosine. Their votes, which grow with similarity so that a copy outvotes texts that
+are merely alike, are calibrated to the share of toxic examples.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import InitVar, dataclass, field
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,38 +22,42 @@ from strideline.llm.storage import saved
 from strideline.llm.words import groups, utf8, word_hashes
 
 EXAMPLES = 24_000
-VOCABULARY = 8_192
-# How many times likelier than in clean examples a word of the vocabulary is in toxic ones.
+# How many times likelier than in clean examples a distinctive word is in toxic ones, and
+# how much more than other words it weighs at most.
 LIFT = 10
+EXTRA_WEIGHT = 10
 NEIGHBOURS = 15
-BLOCK = 64
+# Votes grow with this power of the cosine.
+VOTE_POWER = 3
+# Texts compared with the examples at a time. Words in more than one in COMMON examples
+# are compared through a matrix, the others through lists of their examples.
+TEXTS = 64
+COMMON = 10
 
 _COLUMNS = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
 
 
-def _term_counts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct word hashes of each text and their counts."""
-    data, offsets = utf8(batch.column("text"))
+def _hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For groups of texts: the first one's row, the hashes of their words and where each text begins."""
+    data, offsets = utf8(column)
     for first, last in groups(offsets):
         own = offsets[first : last + 1]
-        words, begins = word_hashes(data[own[0] : own[-1]], own - own[0])
-        for begin, end in zip(begins[:-1], begins[1:]):
-            yield np.unique(words[begin:end], return_counts=True)
+        yield first, *word_hashes(data[own[0] : own[-1]], own - own[0])
 
 
-def _vector_counts(batch: pa.RecordBatch, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For texts with words of the vocabulary: row, places in ``terms`` (sorted) and counts."""
-    data, offsets = utf8(batch.column("text"))
-    if not len(terms):
-        return
-    for first, last in groups(offsets):
-        own = offsets[first : last + 1]
-        words, begins = word_hashes(data[own[0] : own[-1]], own - own[0])
-        place = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
-        hits = np.flatnonzero(terms[place] == words)
-        row = np.searchsorted(begins, hits, "right") - 1
-        keys, counts = np.unique(row * len(terms) + place[hits], return_counts=True)
-        row, place = np.divmod(keys, len(terms))
+def _vector_counts(column: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For texts with words: row, places of the distinct words in ``terms`` (sorted) and counts.
+
+    Words that are not in ``terms`` have places after its end.
+    """
+    for first, words, begins in _hashes(column):
+        place = np.searchsorted(terms, words)
+        other = np.append(terms, np.uint64(0))[place] != words
+        other |= place == len(terms)
+        place[other] = len(terms) + np.unique(words[other], return_inverse=True)[1]
+        row = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+        keys, counts = np.unique(row * (len(terms) + len(words)) + place, return_counts=True)
+        row, place = np.divmod(keys, max(1, len(terms) + len(words)))
         cuts = np.flatnonzero(np.diff(row)) + 1
         for rows, places, n in zip(np.split(row, cuts), np.split(place, cuts), np.split(counts, cuts)):
             if len(rows):
@@ -62,76 +66,82 @@ def _vector_counts(batch: pa.RecordBatch, terms: np.ndarray) -> Iterator[tuple[i
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples in an inverted index with the largest weight per word and block."""
+    """Labelled examples and, for each word, those that have it."""
 
     terms: np.ndarray
-    idf: np.ndarray
+    idf: np.ndarray  # weight of each word
     ids: np.ndarray
     toxic: np.ndarray
-    vectors: list[tuple[np.ndarray, np.ndarray]]
-    unlike: float = 0.5  # score of a text without any word of the vocabulary
+    vectors: InitVar[list[tuple[np.ndarray, np.ndarray]]]
+    unseen: float = 1.0  # weight of a word that no example has
+    unlike: float = 0.5  # score of a text that shares no word with the examples
     votes: np.ndarray = field(default_factory=lambda: np.zeros(1))
     scores: np.ndarray = field(default_factory=lambda: np.full(1, 0.5))
 
-    def __post_init__(self) -> None:
-        sizes = [len(places) for places, _ in self.vectors]
-        example = np.repeat(np.arange(len(sizes)), sizes)
-        term = np.concatenate([places for places, _ in self.vectors] or [np.zeros(0, np.int64)])
-        weight = np.concatenate([weights for _, weights in self.vectors] or [np.zeros(0)])
-        order = np.lexsort((example, term))
-        self.example, term, self.weight = example[order], term[order], weight[order]
-        key = term * (len(sizes) // BLOCK + 1) + self.example // BLOCK
-        first = np.flatnonzero(np.diff(key, prepend=-1))
-        # One entry per word and block: the block, its largest weight and its postings.
-        self.block = self.example[first] // BLOCK
-        self.largest = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
-        self.begin, self.end = first, np.append(first[1:], len(key))
-        self.entries = np.searchsorted(term[first], np.arange(len(self.terms) + 1))
+    def __post_init__(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.size = len(vectors)
+        example = np.repeat(np.arange(self.size, dtype=np.int32), [len(places) for places, _ in vectors])
+        term = np.concatenate([places for places, _ in vectors] or [np.zeros(0, np.int64)])
+        weight = np.concatenate([weights for _, weights in vectors] or [np.zeros(0)])
+        often = np.bincount(term, minlength=len(self.terms)) > self.size / COMMON
+        self.column = np.where(often, np.cumsum(often) - 1, -1).astype(np.int32)  # in the matrix
+        self.common = np.zeros((int(often.sum()), self.size))
+        inside = often[term]
+        self.common[self.column[term[inside]], example[inside]] = weight[inside]
+        example, term, weight = example[~inside], term[~inside], weight[~inside]
+        order = np.argsort(term, kind="stable")
+        self.example, self.weight = example[order], weight[order]
+        self.begin = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
 
     def vector(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = (1 + np.log(counts)) * self.idf[places]
-        return places, weights / np.sqrt((weights**2).sum())
+        """The weights of a text's words in the index, for a vector of length 1 over all its words."""
+        known = places < len(self.terms)
+        weights = (1 + np.log(counts)) * self.unseen
+        weights[known] *= self.idf[places[known]] / self.unseen
+        return places[known], weights[known] / np.sqrt((weights**2).sum())
 
     def nearest(self, places: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of the largest cosine and their cosines; ties go to the earlier example."""
-        entries = [np.arange(self.entries[p], self.entries[p + 1]) for p in places]
-        factor = np.repeat(weights, [len(x) for x in entries])
-        entry = np.concatenate(entries)
-        bound = np.bincount(self.block[entry], self.largest[entry] * factor)
-        by_block = np.argsort(self.block[entry], kind="stable")
-        entry, factor = entry[by_block], factor[by_block]
-        starts = np.searchsorted(self.block[entry], np.arange(len(bound) + 1))
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(best) == k and bound[block] < cosines[-1] - 1e-9):
-                break
-            cosine = np.zeros(BLOCK)
-            for e, f in zip(entry[starts[block] : starts[block + 1]], factor[starts[block] : starts[block + 1]]):
-                own = slice(self.begin[e], self.end[e])
-                cosine[self.example[own] - block * BLOCK] += f * self.weight[own]
-            if without // BLOCK == block:
-                cosine[without % BLOCK] = 0
-            found = np.flatnonzero(cosine)
-            best = np.concatenate((best, found + block * BLOCK))
-            cosines = np.concatenate((cosines, cosine[found]))
-            order = np.lexsort((best, -np.round(cosines, 9)))[:k]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
+        return self.nearest_of_each([(places, weights)], k, [without])[0]
+
+    def nearest_of_each(
+        self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int, without: list[int] | None = None
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """What ``nearest`` finds for each vector."""
+        common = np.zeros((len(vectors), len(self.common)))
+        for row, (places, weights) in zip(common, vectors):
+            column = self.column[places]
+            row[column[column >= 0]] = weights[column >= 0]
+        found = []
+        for i, (cosine, (places, weights)) in enumerate(zip(common @ self.common, vectors)):
+            begin, sizes = self.begin[places], self.begin[places + 1] - self.begin[places]
+            at = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+            cosine += np.bincount(self.example[at], self.weight[at] * np.repeat(weights, sizes), self.size)
+            if without and without[i] >= 0:
+                cosine[without[i]] = 0
+            least = np.partition(cosine, -k)[-k] - 1e-9 if k < self.size else 0.0
+            best = np.flatnonzero((cosine >= least) & (cosine > 0))
+            best = best[np.lexsort((best, -np.round(cosine[best], 9)))[:k]]
+            found.append((best, cosine[best]))
+        return found
 
     def vote(self, best: np.ndarray, cosines: np.ndarray) -> float:
-        return float((self.toxic[best] * cosines).sum() / cosines.sum()) if len(best) else 0.0
+        power = cosines**VOTE_POWER
+        return float((self.toxic[best] * power).sum() / power.sum()) if power.any() else 0.0
 
-    def calibrate(self, weight_of_toxic: float, unlike: np.ndarray) -> None:
+    def calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]], weight_of_toxic: float) -> None:
         """Learn the share of toxic examples for each vote, from examples judged by the others.
 
-        ``unlike`` has the numbers of clean and toxic examples outside the index.
         Shares never fall as votes rise (pooling neighbours that would).
         """
         weigh = np.array([1.0, weight_of_toxic])
-        clean, toxic = unlike * weigh
-        self.unlike = (toxic + 0.5) / (clean + toxic + 1) if clean + toxic else 0.5
+        clean, toxic = np.bincount(self.toxic, minlength=2) * weigh
+        self.unlike = toxic / (clean + toxic) if clean + toxic else 0.5
         pools: list[list[float]] = []
-        votes = np.array([self.vote(*self.nearest(*v, NEIGHBOURS, i)) for i, v in enumerate(self.vectors)])
+        found = []
+        for own in batched(range(len(vectors)), TEXTS):
+            found += self.nearest_of_each([vectors[i] for i in own], NEIGHBOURS, list(own))
+        votes = np.array([self.vote(*nearest) for nearest in found])
         for vote in np.unique(votes):
             labels = self.toxic[votes == vote]
             pools.append([vote, (labels * weigh[1]).sum(), (labels * weigh[1] + 1 - labels).sum()])
@@ -149,31 +159,38 @@ class ExampleIndex:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
-        found = [terms for terms, _ in _term_counts(batch)]
-        for label in (False, True):
-            own = [terms for terms, is_toxic in zip(found, toxic) if is_toxic == label]
+        toxic = batch.column("toxic").to_pylist()
+        found: list[list[np.ndarray]] = [[], []]
+        for first, words, begins in _hashes(batch.column("text")):
+            for row, (begin, end) in enumerate(zip(begins[:-1], begins[1:]), first):
+                found[toxic[row]].append(np.unique(words[begin:end]))
+        for label, own in enumerate(found):
             if own:
                 terms, n = np.unique(np.concatenate(own), return_counts=True)
                 columns = [terms.view(np.int64), n * (not label), n * label]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["term", "clean", "toxic"])
 
 
-def _distinctive(examples: DataFrame, clean: int, toxic: int) -> np.ndarray:
-    """Words that are ``LIFT`` times likelier in toxic examples, by more than chance allows among so many words."""
-    terms = examples.mapInArrow(_count_terms, "term long, clean long, toxic long").groupBy("term")
-    terms = saved(terms.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic > 1"))
-    share = toxic / max(1, clean + toxic)
-    n = F.col("clean") + F.col("toxic")
+def _terms(examples: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """All words of the examples (sorted hashes) and how much more than its rarity each weighs.
+
+    The factor is above 1 for words that are ``LIFT`` times likelier in toxic examples. It
+    is largest where chance doesn't explain that among so many words.
+    """
+    found = examples.mapInArrow(_count_terms, "term long, clean long, toxic long").groupBy("term")
+    found = found.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    terms = found["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    in_clean, in_toxic = (found[name].to_numpy()[order].astype(float) for name in ("clean", "toxic"))
+    share, n = toxic / max(1, clean + toxic), in_clean + in_toxic
     # The log-likelihood ratio of the word's split against that of all examples.
-    ratio = F.col("toxic") * F.log(F.col("toxic") / (n * share)) + F.when(
-        F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (n * (1 - share)))
-    ).otherwise(0.0)
-    lifted = F.col("toxic") * clean >= F.col("clean") * LIFT * toxic
-    scored = terms.where(lifted).withColumn("ratio", ratio)
-    least = np.log(max(2, terms.count()))
-    best = scored.where(F.col("ratio") > float(least)).orderBy(F.desc("ratio"), "term").limit(VOCABULARY)
-    return np.sort(best.toArrow()["term"].to_numpy().view(np.uint64))
+    ratio = np.zeros(len(terms))
+    for part, expected in ((in_toxic, n * share), (in_clean, n * (1 - share))):
+        some = part > 0
+        ratio[some] += part[some] * np.log(part[some] / expected[some])
+    lifted = in_toxic * clean >= in_clean * LIFT * toxic
+    sure = np.minimum(1, ratio / np.log(max(2, (in_toxic > 1).sum())))
+    return terms[order], 1 + EXTRA_WEIGHT * np.where(lifted & (in_toxic > 0), sure, 0) ** 3
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
@@ -191,14 +208,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     texts = saved(docs.select("doc_id", "text").join(F.broadcast(saved(chosen.drop("h"))), "doc_id"))
     used = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
     clean, toxic = used.get(0, 0), used.get(1, 0)
-    terms = _distinctive(texts, clean, toxic)
+    terms, factor = _terms(texts, clean, toxic)
+    known_terms = docs.sparkSession.sparkContext.broadcast(terms)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = known_terms.value
         found, rows = np.zeros(len(terms), np.int64), 0
         for batch in batches:
             rows += len(batch)
-            for _, places, _ in _vector_counts(batch, terms):
-                found[places] += 1
+            for _, places, _ in _vector_counts(batch.column("text"), terms):
+                found[places[places < len(terms)]] += 1
         places = np.append(np.flatnonzero(found), len(terms))
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(np.append(found, rows)[places])], ["place", "n"])
 
@@ -207,24 +226,23 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     n = np.zeros(len(terms) + 1)
     n[counted["place"].to_numpy()] = counted["n"].to_numpy()
     idf = np.log((n[-1] + 1) / (n[:-1] + 1)) + 1
+    unseen = float(np.log(n[-1] + 1)) + 1
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, places, counts in _vector_counts(batch, terms):
+            for row, places, counts in _vector_counts(batch.column("text"), known_terms.value):
                 own = batch.slice(row, 1)
                 columns = [own.column("doc_id"), own.column("toxic"), pa.array([places]), pa.array([counts])]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "toxic", "places", "counts"])
 
-    rows = texts.mapInArrow(vectors, "doc_id long, toxic int, places array<long>, counts array<long>").collect()
-    # Similar examples side by side make the blocks' bounds tight.
-    rows.sort(key=lambda row: (row["places"], row["counts"], row["doc_id"]))
-    index = ExampleIndex(terms, idf, np.zeros(0, np.int64), np.zeros(0, np.int64), [])
-    found = [index.vector(np.array(row["places"]), np.array(row["counts"])) for row in rows]
-    labels_found = np.array([row["toxic"] for row in rows], np.int64)
-    index = ExampleIndex(terms, idf, np.array([row["doc_id"] for row in rows], np.int64), labels_found, found)
-    outside = np.array([clean, toxic]) - np.bincount(labels_found, minlength=2)
+    rows = texts.mapInArrow(vectors, "doc_id long, toxic int, places array<long>, counts array<long>").toArrow()
+    rows = rows.sort_by("doc_id").combine_chunks()
+    ids, labels_found = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(np.int64)
+    index = ExampleIndex(terms, idf * factor, ids, labels_found, [], unseen)
+    found = [index.vector(p.values.to_numpy(), c.values.to_numpy()) for p, c in zip(rows["places"], rows["counts"])]
+    index = ExampleIndex(terms, idf * factor, ids, labels_found, found, unseen)
     shares = [known.get(k, 0) / max(1, used.get(k, 0)) for k in (0, 1)]
-    index.calibrate(shares[1] / shares[0] if shares[0] else 1.0, outside)
+    index.calibrate(found, shares[1] / shares[0] if shares[0] else 1.0)
     return index
 
 
@@ -232,21 +250,22 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """Add score (0 to 1, the calibrated chance that the text is toxic) and evidence.
 
     ``evidence`` lists the nearest examples with their cosine and label. It is empty
-    for texts without a word of the vocabulary, NULL and empty texts included.
+    for texts that share no word with the examples, NULL and empty texts included.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def score(batch: pa.RecordBatch) -> list[pa.Array]:
         index = shared.value
         scores, evidence = np.full(len(batch), index.unlike), [[] for _ in range(len(batch))]
-        for row, places, counts in _vector_counts(batch, index.terms):
-            best, cosines = index.nearest(*index.vector(places, counts), NEIGHBOURS)
-            if len(best):
-                scores[row] = index.score(index.vote(best, cosines))
-                evidence[row] = [
-                    {"doc_id": int(index.ids[i]), "similarity": float(c), "toxic": int(index.toxic[i])}
-                    for i, c in zip(best, cosines)
-                ]
+        for texts in batched(_vector_counts(batch.column("text"), index.terms), TEXTS):
+            found = index.nearest_of_each([index.vector(places, counts) for _, places, counts in texts], NEIGHBOURS)
+            for (row, _, _), (best, cosines) in zip(texts, found):
+                if len(best):
+                    scores[row] = index.score(index.vote(best, cosines))
+                    evidence[row] = [
+                        {"doc_id": int(index.ids[i]), "similarity": float(c), "toxic": int(index.toxic[i])}
+                        for i, c in zip(best, cosines)
+                    ]
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
         return [pa.array(scores), pa.array(evidence, kind)]
 

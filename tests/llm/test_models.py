@@ -45,6 +45,17 @@ def test_toxic_words_are_learned_and_clean_texts_left_alone(spark):
     assert score_toxicity(docs, unlabelled).count() == 402
 
 
+def test_copies_of_toxic_examples_are_found(spark):
+    draw = random.Random(5)
+    docs = [(i, text(draw, "aa") + (" pfui" if i % 5 == 0 else "")) for i in range(300)]
+    docs += [(300, text(draw, "bb"))]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(301)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    # The only example in its language.
+    found = score_toxicity(docs.where("doc_id = 300"), learn_toxicity(docs, labels)).first()
+    assert found.evidence[0].doc_id == 300 and found.evidence[0].similarity == pytest.approx(1) and found.score >= 0.5
+
+
 def test_nearest_examples_equal_brute_force():
     draw = np.random.default_rng(3)
     counts = draw.poisson(0.2, (500, 40)) + np.eye(500, 40, dtype=int)
