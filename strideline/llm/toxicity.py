@@ -14,6 +14,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +36,23 @@ TEXTS = 64
 COMMON = 10
 
 _COLUMNS = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
+_BETWEEN_WORDS = r"[^\pL\pM\pN]+"
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 def _hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For groups of texts: the first one's row, the hashes of their words and where each text begins."""
-    data, offsets = utf8(column)
+    """For groups of texts: the first one's row, the hashes of their words and where each text begins.
+
+    Words are runs of letters and digits in lower case. Characters of scripts without
+    spaces are words of their own.
+    """
+    try:
+        text = pc.utf8_lower(column.cast(pa.large_string()))
+    except pa.ArrowInvalid:  # some bytes are no UTF-8
+        texts = [x and x.decode(errors="replace") for x in column.cast(pa.large_binary()).to_pylist()]
+        text = pc.utf8_lower(pa.array(texts, pa.large_string()))
+    text = pc.replace_substring_regex(text, _BETWEEN_WORDS, " ")
+    data, offsets = utf8(pc.replace_substring_regex(text, _UNSPACED, r" \1 "))
     for first, last in groups(offsets):
         own = offsets[first : last + 1]
         yield first, *word_hashes(data[own[0] : own[-1]], own - own[0])

@@ -45,15 +45,17 @@ def test_toxic_words_are_learned_and_clean_texts_left_alone(spark):
     assert score_toxicity(docs, unlabelled).count() == 402
 
 
-def test_copies_of_toxic_examples_are_found(spark):
+def test_copies_of_toxic_examples_and_insults_in_punctuation_are_found(spark):
     draw = random.Random(5)
     docs = [(i, text(draw, "aa") + (" pfui" if i % 5 == 0 else "")) for i in range(300)]
-    docs += [(300, text(draw, "bb"))]
+    docs += [(300, text(draw, "bb")), (301, text(draw, "aa") + " pfui")]
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(301)], "doc_id long, toxic int")
-    docs = spark.createDataFrame(docs, "doc_id long, text string")
-    # The only example in its language.
-    found = score_toxicity(docs.where("doc_id = 300"), learn_toxicity(docs, labels)).first()
-    assert found.evidence[0].doc_id == 300 and found.evidence[0].similarity == pytest.approx(1) and found.score >= 0.5
+    index = learn_toxicity(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    # The only example in its language, and an insult with signs around every word.
+    unseen = [(1, docs[300][1]), (2, " ".join(f"¡{word.upper()}!!" for word in docs[301][1].split()))]
+    first, second = score_toxicity(spark.createDataFrame(unseen, "doc_id long, text string"), index).orderBy("doc_id").collect()
+    assert first.evidence[0].doc_id == 300 and first.evidence[0].similarity == pytest.approx(1)
+    assert first.score >= 0.5 and second.score >= 0.5
 
 
 def test_nearest_examples_equal_brute_force():
