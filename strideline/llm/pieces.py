@@ -1,9 +1,9 @@
 """SentencePiece byte-pair encoding with seeded merge dropout.
 
 An agenda holds the possible merges of neighbouring pieces, best score first. With
-dropout, a keyed hash decides for every candidate whether it is skipped, so a seed
-always gives the same segmentation and another seed another one. All segmentations
-decode to the same text.
+dropout, each is skipped by chance, anew for every occurrence of a word. A hash of the
+seed, the text and the word's place in it stands for chance, so a seed always gives the
+same segmentations and another seed others. All segmentations decode to the same text.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from strideline.llm.columns import with_batch_columns
-from strideline.llm.words import groups, utf8
+from strideline.llm.words import groups, mix, utf8
 
 SPACE = "▁"  # stands for a space in the pieces
 # Segmented words that each Python worker remembers.
@@ -32,7 +33,7 @@ GROUP_BYTES = 2 << 20
 LONG_WORD = 64
 
 _MASK = 2**64 - 1
-_FACTORS = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -45,8 +46,12 @@ class PieceModel:
     ranks: dict[str, int]  # order of merging: lower first
     bytes_: list[int]  # ids of single bytes
     words: str  # pattern of the parts of a text that no piece crosses
-    remembered: dict[str, tuple[int, ...]] = field(default_factory=dict)
-    settings: tuple[float, int] | None = None  # dropout and seed of the remembered words
+    remembered: dict[str, int] = field(default_factory=dict)  # number of each word's plain segmentation
+    # Of each segmentation: its word, the merges skipped for it, its ids, and how many merges came up after the last skip.
+    variants: list[tuple[str, tuple[int, ...]]] = field(default_factory=list)
+    written: list[tuple[int, ...]] = field(default_factory=list)
+    merges: list[int] = field(default_factory=list)
+    skipping: dict[tuple[int, int], int] = field(default_factory=dict)  # segmentation and next skip to segmentation
 
     def __post_init__(self) -> None:
         """Tables of the same merges for many words at once: pairs of ids, their rank and result."""
@@ -84,24 +89,22 @@ class PieceModel:
         words = f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else "")
         return cls(texts, ids, {piece: order[score] for piece, score in scores.items()}, bytes_, words)
 
-    def segment(self, word: str, dropout: float, seed: int) -> tuple[int, ...]:
-        """The ids of one word."""
+    def segment(self, word: str, skipped: tuple[int, ...] = ()) -> tuple[tuple[int, ...], int]:
+        """The ids of one word if the merges that come up at the places ``skipped`` are not made, and how many come up."""
         size = len(word)
         end = list(range(1, size + 1))  # of the piece that starts here; 0 inside a piece
         before = list(range(-1, size))  # start of the piece that ends here
         ranks = self.ranks
         agenda = [(ranks[word[i : i + 2]], i, i + 1, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
         heapify(agenda)
-        if dropout:
-            key, limit = _word_key(word, seed), int(dropout * 2**32)
+        seen = 0
         while agenda:
             _, start, middle, stop = heappop(agenda)
             if end[start] != middle or end[middle] != stop:
                 continue
-            if dropout:
-                mixed = (key ^ start << 40 ^ middle << 20 ^ stop) * _FACTORS[0] & _MASK
-                if ((mixed ^ mixed >> 29) * _FACTORS[1] & _MASK) >> 32 < limit:
-                    continue
+            seen += 1
+            if seen - 1 in skipped:
+                continue
             end[start], end[middle], before[stop] = stop, 0, start
             if start:
                 first = before[start]
@@ -117,7 +120,7 @@ class PieceModel:
             piece = word[start : end[start]]
             found.append(self.ids.get(piece, -ord(piece[0]) - 1))
             start = end[start]
-        return self._with_bytes(found)
+        return self._with_bytes(found), seen
 
     def _with_bytes(self, ids: list[int]) -> tuple[int, ...]:
         """Write characters without a piece (negative) as bytes."""
@@ -125,21 +128,15 @@ class PieceModel:
             return tuple(ids)
         return tuple(b for i in ids for b in ([i] if i >= 0 else [self.bytes_[x] for x in chr(-i - 1).encode()]))
 
-    def _merges(self, symbols: np.ndarray, begins: np.ndarray, keys: np.ndarray, dropout: float) -> tuple:
-        """Rank and result of merging neighbours: ``symbols`` has two columns, ``begins`` three."""
+    def _merges(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and result of merging neighbours, the two columns of ``symbols``."""
         left, right = symbols[..., 0].astype(np.int64), symbols[..., 1].astype(np.int64)
         pair = np.where((left < 0) | (right < 0), -1, left << 32 | right)
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        possible = self.pairs[at] == pair
-        if dropout:
-            start, middle, stop = (begins[..., k].astype(np.uint64) for k in range(3))
-            mixed = (keys ^ start << np.uint64(40) ^ middle << np.uint64(20) ^ stop) * np.uint64(_FACTORS[0])
-            mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(_FACTORS[1])
-            possible &= mixed >> np.uint64(32) >= np.uint64(int(dropout * 2**32))
-        return np.where(possible, self.pair_ranks[at], _NO_MERGE), self.pair_ids[at]
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], _NO_MERGE), self.pair_ids[at]
 
-    def segment_all(self, words: Iterable[str], dropout: float, seed: int) -> dict[str, tuple[int, ...]]:
-        """The ids of many words, as ``segment`` gives them.
+    def segment_all(self, words: Iterable[str]) -> dict[str, tuple[tuple[int, ...], int]]:
+        """The ids and merges of many words, as ``segment`` gives them without skips.
 
         Words of one length advance together by one merge each, so they keep equal numbers of pieces.
         """
@@ -148,47 +145,86 @@ class PieceModel:
             by_size[len(word)].append(word)
         for size, own in by_size.items():
             if size == 1 or size > LONG_WORD:
-                found.update((word, self.segment(word, dropout, seed)) for word in own)
+                found.update((word, self.segment(word)) for word in own)
                 continue
             codes = np.array(own, f"<U{size}").view(np.uint32).reshape(-1, size)
             symbols, own = self.characters[codes], np.array(own, object)
-            begins = np.broadcast_to(np.arange(size + 1), (len(own), size + 1))
-            keys = np.full(len(own), seed & _MASK, np.uint64)
-            for column in codes.T:
-                keys = (keys ^ column) * np.uint64(_FACTORS[1])
-                keys ^= keys >> np.uint64(31)
-            pairs, spans = (np.lib.stride_tricks.sliding_window_view(x, n, 1) for x, n in ((symbols, 2), (begins, 3)))
-            ranks, results = self._merges(pairs, spans, keys[:, None], dropout)
+            ranks, results = self._merges(np.lib.stride_tricks.sliding_window_view(symbols, 2, 1))
             word = np.arange(len(own))
             while len(word):
                 best = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(word), np.int64)
                 goes_on = ranks.min(axis=1, initial=_NO_MERGE) < _NO_MERGE
                 done = symbols[~goes_on]
                 written = map(tuple if done.min(initial=0) >= 0 else self._with_bytes, done.tolist())
-                found.update(zip(own[word[~goes_on]].tolist(), written))
-                word, symbols, begins, keys = word[goes_on], symbols[goes_on], begins[goes_on], keys[goes_on]
+                merged = size - symbols.shape[1]
+                found.update((own_word, (ids, merged)) for own_word, ids in zip(own[word[~goes_on]].tolist(), written))
+                word, symbols = word[goes_on], symbols[goes_on]
                 ranks, results, best = ranks[goes_on], results[goes_on], best[goes_on]
                 row, merged = np.arange(len(word)), results[np.arange(len(word)), best]
-                symbols, begins = _without(symbols, best + 1), _without(begins, best + 1)
+                symbols = _without(symbols, best + 1)
                 symbols[row, best] = merged
                 ranks, results = _without(ranks, best), _without(results, best)
                 for place in (best - 1, best):  # the merged piece has new neighbours
                     fits = np.flatnonzero((place >= 0) & (place < ranks.shape[1]))
                     at = place[fits]
                     pair = np.stack([symbols[fits, at + k] for k in range(2)], -1)
-                    span = np.stack([begins[fits, at + k] for k in range(3)], -1)
-                    ranks[fits, at], results[fits, at] = self._merges(pair, span, keys[fits], dropout)
+                    ranks[fits, at], results[fits, at] = self._merges(pair)
         return found
 
     def encode_all(self, texts: list[str], dropout: float = 0.0, seed: int = 0) -> list[list[int]]:
         """The ids of each text; with dropout 0 those that SentencePiece gives."""
-        if self.settings != (dropout, seed) or len(self.remembered) > REMEMBERED:
-            self.remembered, self.settings = {"": tuple(self.bytes_[b] for b in SPACE.encode())}, (dropout, seed)
+        if not self.written or len(self.written) > REMEMBERED:
+            self.remembered, self.variants, self.written, self.merges, self.skipping = {}, [], [], [], {}
+            self._remember("", (), tuple(self.bytes_[b] for b in SPACE.encode()), 0)
         known = self.remembered
         split = [self._words(text) for text in texts]
         new = {word for words in split for word in words if word not in known}
-        known.update(self.segment_all(new, dropout, seed))
-        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
+        for word, (ids, merges) in self.segment_all(new).items():
+            self._remember(word, (), ids, merges)
+        found = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64)
+        sizes = [len(words) for words in split]
+        if dropout:
+            hashes = [int.from_bytes(blake2b(text.encode(), digest_size=8).digest()) for text in texts]
+            place = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            keys = np.repeat(np.array(hashes, np.uint64), sizes) ^ mix(np.array([seed & _MASK], np.uint64) + _STEP)
+            self._skip(found, mix(keys + place.astype(np.uint64) * _STEP), dropout)
+        written = map(self.written.__getitem__, found.tolist())
+        return [list(chain.from_iterable(islice(written, size))) for size in sizes]
+
+    def _remember(self, word: str, skipped: tuple[int, ...], ids: tuple[int, ...], merges: int) -> int:
+        if not skipped:
+            self.remembered[word] = len(self.written)
+        self.variants.append((word, skipped))
+        self.written.append(ids)
+        self.merges.append(merges)
+        return len(self.written) - 1
+
+    def _skip(self, found: np.ndarray, keys: np.ndarray, dropout: float) -> None:
+        """Replace plain segmentations by those with merges skipped, each with probability ``dropout``.
+
+        The number of merges made before the next skip is drawn at once, so occurrences
+        with the same skips share one remembered segmentation.
+        """
+        at = np.arange(len(found))
+        while len(at):
+            keys = mix(keys + _STEP)
+            chance = ((keys >> np.uint64(11)).astype(float) + 0.5) / 2**53
+            made = np.log(chance) / np.log1p(-dropout) if dropout < 1 else np.zeros(len(at))
+            skips = made < np.array(self.merges)[found[at]]
+            at, keys, made = at[skips], keys[skips], made[skips].astype(np.int64)
+            cases, case = np.unique(found[at] << 32 | made, return_inverse=True)
+            numbers = [self._skipping(number >> 32, number & 0xFFFFFFFF) for number in cases.tolist()]
+            found[at] = np.array(numbers, np.int64)[case]
+
+    def _skipping(self, number: int, made: int) -> int:
+        """The segmentation like ``number`` that makes so many more merges and then skips one."""
+        found = self.skipping.get((number, made))
+        if found is None:
+            word, skipped = self.variants[number]
+            skipped += ((skipped[-1] + 1 if skipped else 0) + made,)
+            ids, seen = self.segment(word, skipped)
+            found = self.skipping[number, made] = self._remember(word, skipped, ids, seen - skipped[-1] - 1)
+        return found
 
     def _words(self, text: str) -> list[str]:
         """The parts of a text that are segmented apart, with a space before the first.
@@ -209,14 +245,6 @@ class PieceModel:
         return b"".join([texts[i] for i in ids])[1:].decode()
 
 
-def _word_key(word: str, seed: int) -> int:
-    key = seed & _MASK
-    for character in word:
-        key = (key ^ ord(character)) * _FACTORS[1] & _MASK
-        key ^= key >> 31
-    return key
-
-
 def _without(rows: np.ndarray, column: np.ndarray) -> np.ndarray:
     """The rows, each without the cell in its own column."""
     kept = np.arange(rows.shape[1] - 1)
@@ -226,7 +254,7 @@ def _without(rows: np.ndarray, column: np.ndarray) -> np.ndarray:
 def encode_pieces(docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Add pieces (the ids of ``text``), n_pieces and lossless (whether they decode to the text).
 
-    Each merge is skipped with probability ``dropout``; change ``seed`` between epochs for
+    Each merge of each occurrence of a word is skipped with probability ``dropout``; change ``seed`` between epochs for
     other segmentations. An empty text has no pieces. A NULL text has NULL pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

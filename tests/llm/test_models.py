@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -107,4 +108,19 @@ def test_pieces_equal_sentencepiece_and_decode_without_loss(spark, model_path):
     assert all(r.lossless and (r.pieces is None) == (r.text is None) for r in first + second)
     assert [r.pieces for r in first] != [r.pieces for r in second]
     words = ["▁internationalization", "▁transformers", "é", "▁字🙂x"]
-    assert model.segment_all(words, 0.3, 7) == {w: model.segment(w, 0.3, 7) for w in words}
+    assert model.segment_all(words) == {w: model.segment(w) for w in words}
+
+
+def test_each_occurrence_of_a_word_draws_its_own_dropout(model_path):
+    model, draw = PieceModel.load(model_path), random.Random(6)
+    found = []
+    for i in model.encode_all(["transformers " * 4_000], 0.3, 7)[0][:-1]:
+        if model.texts[i].startswith(b" "):
+            found.append([])
+        found[-1].append(i)
+    found = Counter(map(tuple, found))
+    # Every merge that comes up is skipped with probability 0.3.
+    skips = [tuple(i for i in range(40) if draw.random() < 0.3) for _ in range(4_000)]
+    expected = Counter(model.segment("▁transformers", skipped)[0] for skipped in skips)
+    assert len(found) > 5 and all(abs(found[ids] - n) < 6 * n**0.5 + 6 for ids, n in expected.items())
+    assert model.encode_all(["transformers"], 1.0) == [[model.ids[c] for c in "▁transformers"]]
