@@ -16,9 +16,20 @@ from strideline.llm.storage import saved
 GROUP_ROWS = 2_000
 
 
-def word_count(text: str) -> Column:
-    """Words between white space; NULL has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+# Characters of scripts without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3000-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_OTHER = rf"[^\x20\x09-\x0D{_UNSPACED}]"
+# A character of those scripts, a whole word of up to 16 characters, or four characters of a longer run.
+_TOKEN = rf"[{_UNSPACED}]|(?<!{_OTHER}){_OTHER}{{1,16}}+(?!{_OTHER})|{_OTHER}{{1,4}}"
+
+
+def token_count(text: str) -> Column:
+    """About how many tokens a text has; NULL has none.
+
+    Words between white space count as one each. Runs of more than 16 characters, such as
+    encoded data, count as one for every four, and scripts without spaces by character.
+    """
+    return F.coalesce(F.regexp_count(text, F.lit(_TOKEN)), F.lit(0))
 
 
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -63,7 +74,7 @@ def pack(
 ) -> DataFrame:
     """Deal all texts out to padded batches for training.
 
-    ``length`` is the number of tokens of a row (by default the words of ``text``).
+    ``length`` is the number of tokens of a row (by default the ``token_count`` of ``text``).
     Rows longer than ``max_tokens`` are cut into sequences of that length and a rest, so
     lengths, and with them the histogram, are bounded. Returns one row per sequence:
     doc_id, part (from 0), first_token, n_tokens, padded_tokens (the bucket's boundary)
@@ -72,7 +83,7 @@ def pack(
     of a bucket can be part-filled. A row without tokens (NULL or empty text) gives one
     row with n_tokens 0 and no bucket or batch.
     """
-    length = word_count("text") if length is None else F.coalesce(length, F.lit(0))
+    length = token_count("text") if length is None else F.coalesce(length, F.lit(0))
     parts = docs.select("doc_id", length.cast("long").alias("tokens")).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("tokens") / max_tokens) - 1, F.lit(0)).cast("int")))
     )

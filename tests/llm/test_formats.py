@@ -24,6 +24,13 @@ def test_boundaries_have_the_least_padding():
         assert padding(best_boundaries(lengths, counts, buckets)) == least
 
 
+def test_texts_without_spaces_are_cut_too(spark):
+    rows = [(1, "漢字かな" * 50), (2, "ภาษาไทย" * 30), (3, "QUJD" * 100), (4, "two 漢字, words"), (5, "x" * 16 + " " + "x" * 17)]
+    found = pack(spark.createDataFrame(rows, "doc_id long, text string"), max_tokens=64).collect()
+    tokens = {i: sum(r.n_tokens for r in found if r.doc_id == i) for i, _ in rows}
+    assert tokens == {1: 200, 2: 210, 3: 100, 4: 5, 5: 6} and max(r.n_tokens for r in found) == 64
+
+
 def test_all_tokens_are_packed_within_the_budget(spark):
     rows = [(i, " ".join("w" * (i * 7 % 50))) for i in range(300)] + [(None, None), (1, ""), (1, " ".join("x" * 1000))]
     found = pack(spark.createDataFrame(rows, "doc_id long, text string"), max_tokens=64, buckets=4, batch_tokens=640).collect()
