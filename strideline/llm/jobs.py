@@ -18,6 +18,7 @@ from strideline.llm.licenses import scan_licenses
 from strideline.llm.near_duplicates import near_duplicates
 from strideline.llm.packing import pack
 from strideline.llm.pieces import PieceModel, encode_pieces
+from strideline.llm.quality import judge_texts
 from strideline.llm.search import top_k_search
 from strideline.llm.storage import shared_folder
 from strideline.llm.toxicity import learn_toxicity, score_toxicity
@@ -113,3 +114,8 @@ def archived_pages(spark: SparkSession, tables_path: str, archive_path: str | No
 def document_licenses(spark: SparkSession, tables_path: str) -> DataFrame:
     """Find the licenses that documents name or quote."""
     return scan_licenses(_table(spark, tables_path, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Judge every document by its own text and by the source that it comes from."""
+    return judge_texts(_table(spark, tables_path, "documents"), host="source")
