@@ -12,17 +12,19 @@ from __future__ import annotations
 import secrets
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import consent as consent_ops
 from .operators import quality
-from .plans import analytics, curation, handoff, profiles, research, validation, walks
+from .plans import alerts, analytics, audit, curation, handoff, keys, profiles, refresh, research, subjects, typos
+from .plans import validation, walks
 from .plans.run import RUN_SETTINGS, RunSetting, compare_run_settings, run_metrics, run_sensor_curation
 from .schemas import FEED_SCHEMAS
 from .session import folder_key, work_path
-from .sources import landing
+from .sources import inference, landing
 from .sources.tables import read_feed, read_parquet, read_table, table_path, write_parquet
 
 
@@ -275,9 +277,37 @@ def distance_linear_fit(spark: SparkSession, base: str) -> DataFrame:
     return analytics.distance_linear_fit(_stored_curated(spark, base, "distance_linear_fit"))
 
 
+def rule_loss_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a rule begins to reject clearly more readings than usual."""
+    return alerts.rule_loss_alerts(daily_validation_counts(spark, base))
+
+
+def audit_tree(spark: SparkSession, base: str) -> DataFrame:
+    """Write digests of the curated table by day, month and as a whole beside it, and return them."""
+    output = _output(spark, "audit_tree", base)
+    curated = _stored_curated(spark, base, "audit_tree")
+    days = read_parquet(spark, write_parquet(audit.day_digests(curated), f"{output}/_days"))
+    return read_parquet(spark, write_parquet(audit.audit_tree(days), f"{output}/tree"))
+
+
 # -- profiles --------------------------------------------------------------
 
 
+def email_typo_links(spark: SparkSession, base: str) -> DataFrame:
+    """Unknown user strings with the customer emails at most one typo away."""
+    customers, events, _ = _feeds(spark, base)
+    return typos.email_typo_links(events, customers)
+
+
+def discover_keys(spark: SparkSession, base: str, max_repeat_share: float = 0.01) -> DataFrame:
+    """The smallest column sets that identify a row in each feed, apart from a few repeats."""
+    found = [
+        keys.discover_keys(read_table(spark, base, feed), max_repeat_share).select(F.lit(feed).alias("feed"), "*")
+        for feed in FEED_SCHEMAS
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 def email_uniqueness_check(spark: SparkSession, base: str) -> DataFrame:
     """Emails held by more than one customer row."""
     return consent_ops.email_duplicates(read_feed(spark, base, "customers"))
@@ -365,6 +395,18 @@ def landing_unknown_fields(spark: SparkSession, base: str) -> DataFrame:
     return landing.unknown_fields(landing.parse_landing(_landing(spark, base)))
 
 
+def infer_feed_schema(spark: SparkSession, base: str) -> DataFrame:
+    """The fields of each raw feed with their kinds of values and the narrowest type for all."""
+    return inference.infer_feed_schema(_landing(spark, base))
+
+
+def subject_file_index(spark: SparkSession, base: str) -> DataFrame:
+    """Write an index of the hand-off files that hold data about each person, and return it."""
+    path = f"{_output(spark, 'subject_file_index', base)}/index"
+    subjects.write_index(subjects.subject_file_index(_stored_landing(spark, base, "subject_file_index")), path)
+    return read_parquet(spark, path)
+
+
 def landing_failfast_load(spark: SparkSession, base: str) -> DataFrame:
     """Strict accelerometer load: fail naming a malformed line, else the typed rows."""
     lines = _landing(spark, base).filter(F.col("feed") == F.lit("accelerometer"))
@@ -422,6 +464,17 @@ def deidentified_research_export(spark: SparkSession, base: str, secret: str | N
     return read_parquet(spark, write_parquet(research.without_personal_data(_curated(spark, base), secret), path))
 
 
+def k_anonymous_export(spark: SparkSession, base: str, k: int = 5, secret: str | None = None) -> DataFrame:
+    """Write the curated readings with dates that at least ``k`` people share, and return them.
+
+    ``secret`` keys the pseudonyms. By default it is a new random one: one that another
+    export uses as well would let readers link the two.
+    """
+    curated = _stored_curated(spark, base, "k_anonymous_export")
+    export = research.k_anonymous(curated, read_feed(spark, base, "customers"), secret or secrets.token_hex(32), k)
+    return read_parquet(spark, write_parquet(export, f"{_output(spark, 'k_anonymous_export', base)}/export"))
+
+
 def preview_table(spark: SparkSession, base: str, table: str = "accelerometer", n: int = 3) -> DataFrame:
     """The first ``n`` rows of a raw feed, or of an output that ``sensor_curation_run`` wrote."""
     if table in FEED_SCHEMAS:
@@ -468,3 +521,33 @@ def merge_landing_handoff(spark: SparkSession, base: str) -> DataFrame:
     registry = feeds["customers"].drop("added", "updated")
     metrics = run_sensor_curation(spark, registry, feeds["accelerometer"], feeds["step_trainer"], output)
     return metrics.select(*[F.lit(n).alias(c) for c, n in changes.first().asDict().items()], *metrics.columns)
+
+
+def incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Bring the published curated table up to date with the hand-off and return what changed.
+
+    The table is published from the standing feeds first where there is none. Running the
+    job again over the same hand-off returns the same changes and applies nothing twice.
+    """
+    output = _output(spark, "incremental_refresh", base)
+    parsed = _stored_landing(spark, base, "incremental_refresh")
+    before = refresh.Feeds(*_feeds(spark, base))
+    consent_ops.assert_unique_emails(before.customers)
+    new_events, new_step = (handoff.handed_off(parsed, feed) for feed in ("accelerometer", "step_trainer"))
+    merged = handoff.merge_customers(before.customers, handoff.handed_off(parsed, "customers", keep_keys=True))
+    merged = read_parquet(spark, write_parquet(merged.drop("added", "updated"), f"{output}/_customers"))
+    after = refresh.Feeds(merged, before.events.unionByName(new_events), before.step.unionByName(new_step))
+
+    emails = refresh.changed_customers(before.customers, merged)
+    emails = read_parquet(spark, write_parquet(emails, f"{output}/_emails"))
+    registries = [consent_ops.normalize_customers(c) for c in (before.customers, merged)]
+    instants = refresh.touched_instants(registries, new_events, new_step)
+    instants = read_parquet(spark, write_parquet(instants, f"{output}/_instants"))
+    changes = refresh.curated_changes(before, after, emails, instants)
+    changes = read_parquet(spark, write_parquet(changes, f"{output}/changes"))
+
+    published = f"{output}/published"
+    if not refresh.is_published(spark, published):
+        refresh.publish(_curated(spark, base), published)
+    refresh.apply_changes(changes, landing.fingerprint(_landing(spark, base)), published)
+    return changes

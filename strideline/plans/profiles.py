@@ -26,7 +26,8 @@ def customers_without_consent(customers: DataFrame, events: DataFrame) -> DataFr
     )
 
 
-def _loose(col: str) -> F.Column:
+def trimmed_lower(col: str) -> F.Column:
+    """Text for loose comparison: without surrounding white space, in lower case."""
     return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
 
 
@@ -35,8 +36,8 @@ def unknown_user_counts(events: DataFrame, customers: DataFrame) -> DataFrame:
     per_user = events.groupBy("user").agg(F.count(F.lit(1)).alias("rows"))
     emails = customers.filter(F.col("email").isNotNull()).select(F.col("email").alias("_email"))
     unknown = per_user.join(emails, per_user["user"] == emails["_email"], "left_anti")
-    loose = customers.filter(F.col("email").isNotNull()).select(_loose("email").alias("_loose")).distinct()
-    flagged = unknown.join(loose, _loose("user") == loose["_loose"], "left")
+    loose = customers.filter(F.col("email").isNotNull()).select(trimmed_lower("email").alias("_loose")).distinct()
+    flagged = unknown.join(loose, trimmed_lower("user") == loose["_loose"], "left")
     return flagged.select(
         "user", "rows", (F.col("user").isNotNull() & F.col("_loose").isNotNull()).alias("loose_match")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Re-plan at run time: coalesce small shuffle partitions, split skewed
@@ -67,6 +67,14 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_strideline"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and read from the shared folder from then on."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fixed path under the shared folder."""
     return "/".join([shared_folder(spark), "strideline", *parts])
