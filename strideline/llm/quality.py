@@ -15,6 +15,8 @@ from strideline.llm.storage import saved
 
 WINDOW = 5
 MAX_BAD_SHARE = 0.5
+# The prior weighs at least as much as two texts, so that no single text condemns its host.
+MOST_ALIKE = 1 / 3
 # Verdicts on hosts with more than one in this many texts are broadcast: there are fewer of them.
 FREQUENT = 1_000
 
@@ -117,7 +119,7 @@ def _host_shares(counted: DataFrame) -> DataFrame:
         chance = mean * (1 - mean)
         between = (sums[f"{r}_squares"] or 0) - texts * mean**2 - chance * (sums["hosts"] - 1)
         possible = chance * (texts - (sums["squares"] or 0) / texts - (sums["hosts"] - 1))
-        alike = min(1.0, max(0.0, between / possible)) if possible > 0 else 0.0
+        alike = min(MOST_ALIKE, max(0.0, between / possible)) if possible > 0 else 0.0
         weight = F.col("texts") * alike / (F.col("texts") * alike + (1 - alike))
         share = weight * F.col(r) / F.col("texts") + (1 - weight) * F.lit(mean)
         shares.append(F.when(F.col("host").isNotNull(), share).alias(r))

@@ -105,41 +105,34 @@ class WordIndex:
         at = np.append(0, np.flatnonzero(text == 0)[:-1] + 1)
         word, left = np.arange(len(words)), exact.astype(np.int64)
         low, high = np.zeros(len(words), np.int64), np.full(len(words), self.words + 1)
-        found = []
-        while len(word):
+        # Matches that had their error go on exactly, all at once: word, place, low and high.
+        after = [np.zeros(0, np.int64)] * 4
+        words, rows = [], []
+        while len(word) or len(after[0]):
             letter = text[at]
             on = left <= 0  # an error is allowed here
             inside = on & (letter > 0)
             match, new_low, new_high = self._other_letters(letter[on], low[on], high[on])
             match = np.flatnonzero(on)[match]
             replaced = letter[match] > 0
-            found.append(
-                self._finish(
-                    text,
-                    np.concatenate([word[match], word[match][replaced], word[inside]]),
-                    np.concatenate([at[match], at[match][replaced] + 1, at[inside] + 1]),
-                    np.concatenate([new_low, new_low[replaced], low[inside]]),
-                    np.concatenate([new_high, new_high[replaced], high[inside]]),
-                )
-            )
+            inserted = word[match], at[match], new_low, new_high
+            instead = word[match][replaced], at[match][replaced] + 1, new_low[replaced], new_high[replaced]
+            deleted = word[inside], at[inside] + 1, low[inside], high[inside]
+            after = [np.concatenate(parts) for parts in zip(after, inserted, instead, deleted)]
+
+            last = text[after[1]]
+            after[2:] = self.grow(last, *after[2:])
+            alive = after[3] > after[2]
+            ends = alive & (last == 0)
+            words.append(after[0][ends])
+            rows.append(after[2][ends] - 1)  # the first row is the end of the text
+            after = [part[alive & (last > 0)] for part in after]
+            after[1] = after[1] + 1
+
             low, high = self.grow(letter, low, high)
             alive = (high > low) & (letter > 0)
             word, at, left, low, high = word[alive], at[alive] + 1, left[alive] - 1, low[alive], high[alive]
-        looked_up, rows = (np.concatenate(parts) for parts in zip(*found))
-        return looked_up, self.order[rows]
-
-    def _finish(self, text, word, at, low, high) -> tuple[np.ndarray, np.ndarray]:
-        """Match the rest of each word exactly, up to the 0 after it."""
-        words, rows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        while len(word):
-            letter = text[at]
-            low, high = self.grow(letter, low, high)
-            ends = (high > low) & (letter == 0)
-            words.append(word[ends])
-            rows.append(low[ends] - 1)  # the first row is the end of the text
-            on = (high > low) & (letter > 0)
-            word, at, low, high = word[on], at[on] + 1, low[on], high[on]
-        return np.concatenate(words), np.concatenate(rows)
+        return np.concatenate(words), self.order[np.concatenate(rows)]
 
 
 def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
