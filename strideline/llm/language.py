@@ -122,25 +122,24 @@ def _count_runs(languages: list[str]):
     return count
 
 
-def learn_languages(docs: DataFrame, texts_per_language: int = 1000, runs_per_language: int = 100_000) -> ContextTrees:
-    """Learn context trees from ``docs`` (``text``, ``lang``; rows with a NULL in either are ignored).
+def learn_languages(docs: DataFrame, texts_per_language: int = 1000) -> ContextTrees:
+    """Learn context trees from ``docs`` (``text``, ``lang``; rows with a NULL in either or without text are ignored).
 
-    About ``texts_per_language`` whole texts of each language are used, chosen by a
-    hash of the text. Of their four-byte runs the most frequent are kept,
-    ``runs_per_language`` for each language on average, which bounds the trees' size.
+    About ``texts_per_language`` different whole texts of each language are used, chosen by
+    a hash of the text, which bounds the trees' size. Copies count once.
     """
-    docs = docs.select("text", F.col("lang").cast("string").alias("lang")).dropna()
-    sizes = {row["lang"]: row["count"] for row in docs.groupBy("lang").count().collect()}
+    key = F.xxhash64("text").alias("key")
+    docs = docs.select("text", F.col("lang").cast("string").alias("lang"), key).dropna().where("text <> ''")
+    sizes = {row["lang"]: row["count"] for row in docs.select("lang", "key").distinct().groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return ContextTrees([], [], [], [], [])
     shares = F.create_map(*(F.lit(x) for name in languages for x in (name, texts_per_language / sizes[name])))
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
-    counts = chosen.mapInArrow(_count_runs(languages), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    kept = counts.orderBy(F.desc("n"), "run").limit(runs_per_language * len(languages)).toArrow()
-    run = kept["run"].to_numpy().astype(np.uint64)
+    chosen = docs.where(F.pmod("key", F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000).dropDuplicates(["lang", "key"])
+    counts = chosen.mapInArrow(_count_runs(languages), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    run = counts["run"].to_numpy().astype(np.uint64)
     language = (run >> np.uint64(32)).astype(np.int64)
-    return ContextTrees.from_counts(languages, language, run & np.uint64(2**32 - 1), kept["n"].to_numpy())
+    return ContextTrees.from_counts(languages, language, run & np.uint64(2**32 - 1), counts["n"].to_numpy())
 
 
 def has_letter(text: str) -> Column:

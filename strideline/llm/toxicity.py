@@ -34,8 +34,14 @@ VOTE_POWER = 3
 # are compared through a matrix, the others through lists of their examples.
 TEXTS = 64
 COMMON = 10
+# Neighbouring examples whose largest weights decide together whether they are looked at.
+BLOCK = 32
+# Cosines closer than this are equal but for rounding.
+TIE = 1e-6
 
 _COLUMNS = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
+_VECTOR_NAMES = ["doc_id", "toxic", "places", "weights"]
+_VECTORS = "doc_id long, toxic int, places array<int>, weights array<float>"
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
@@ -79,32 +85,43 @@ def _vector_counts(column: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, n
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples and, for each word, those that have it."""
+    """Labelled examples and, for each word, those that have it, in blocks with their largest weight.
+
+    ``vectors`` holds the number of words of each example and, one example after the
+    other, the places of its words in ``terms`` and their weights.
+    """
 
     terms: np.ndarray
     idf: np.ndarray  # weight of each word
     ids: np.ndarray
     toxic: np.ndarray
-    vectors: InitVar[list[tuple[np.ndarray, np.ndarray]]]
+    vectors: InitVar[tuple[np.ndarray, np.ndarray, np.ndarray]] = (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
     unseen: float = 1.0  # weight of a word that no example has
     unlike: float = 0.5  # score of a text that shares no word with the examples
     votes: np.ndarray = field(default_factory=lambda: np.zeros(1))
     scores: np.ndarray = field(default_factory=lambda: np.full(1, 0.5))
 
-    def __post_init__(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        self.size = len(vectors)
-        example = np.repeat(np.arange(self.size, dtype=np.int32), [len(places) for places, _ in vectors])
-        term = np.concatenate([places for places, _ in vectors] or [np.zeros(0, np.int64)])
-        weight = np.concatenate([weights for _, weights in vectors] or [np.zeros(0)])
+    def __post_init__(self, vectors: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
+        words, term, weight = vectors
+        self.size = len(words)
+        self.blocks = np.arange(0, self.size, BLOCK)
+        example = np.repeat(np.arange(self.size, dtype=np.int32), words)
         often = np.bincount(term, minlength=len(self.terms)) > self.size / COMMON
         self.column = np.where(often, np.cumsum(often) - 1, -1).astype(np.int32)  # in the matrix
-        self.common = np.zeros((int(often.sum()), self.size))
         inside = often[term]
+        self.common = np.zeros((int(often.sum()), self.size), weight.dtype)
         self.common[self.column[term[inside]], example[inside]] = weight[inside]
         example, term, weight = example[~inside], term[~inside], weight[~inside]
         order = np.argsort(term, kind="stable")
-        self.example, self.weight = example[order], weight[order]
-        self.begin = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
+        self.example, self.weight, term = example[order], weight[order], term[order]
+        # Lists are cut where the word or the block of examples changes.
+        block = self.example // BLOCK
+        first = np.ones(len(term), bool)
+        first[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
+        self.part = np.append(np.flatnonzero(first), len(term))
+        self.block = block[self.part[:-1]]
+        self.most = np.maximum.reduceat(self.weight, self.part[:-1]) if len(term) else self.weight
+        self.begin = np.searchsorted(term[self.part[:-1]], np.arange(len(self.terms) + 1))
 
     def vector(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weights of a text's words in the index, for a vector of length 1 over all its words."""
@@ -121,55 +138,85 @@ class ExampleIndex:
         self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int, without: list[int] | None = None
     ) -> list[tuple[np.ndarray, np.ndarray]]:
         """What ``nearest`` finds for each vector."""
-        common = np.zeros((len(vectors), len(self.common)))
+        if not self.size:
+            return [(np.zeros(0, int), np.zeros(0))] * len(vectors)
+        common = np.zeros((len(vectors), len(self.common)), self.common.dtype)
         for row, (places, weights) in zip(common, vectors):
             column = self.column[places]
             row[column[column >= 0]] = weights[column >= 0]
-        found = []
-        for i, (cosine, (places, weights)) in enumerate(zip(common @ self.common, vectors)):
-            begin, sizes = self.begin[places], self.begin[places + 1] - self.begin[places]
-            at = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
-            cosine += np.bincount(self.example[at], self.weight[at] * np.repeat(weights, sizes), self.size)
-            if without and without[i] >= 0:
-                cosine[without[i]] = 0
-            least = np.partition(cosine, -k)[-k] - 1e-9 if k < self.size else 0.0
-            best = np.flatnonzero((cosine >= least) & (cosine > 0))
-            best = best[np.lexsort((best, -np.round(cosine[best], 9)))[:k]]
-            found.append((best, cosine[best]))
-        return found
+        cosines = (common @ self.common).astype(float)
+        reach = np.maximum.reduceat(cosines, self.blocks, axis=1)
+        without = without or [-1] * len(vectors)
+        return [self._best(k, *parts) for parts in zip(cosines, reach, vectors, without)]
+
+    def _best(self, k: int, cosine, reach, vector, without: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best k, given the share of common words in each cosine and the most that it is in each block.
+
+        Blocks whose largest weights can't lift them to the k-th best so far are skipped.
+        """
+        places, weights = vector
+        parts = _ranges(self.begin[places], self.begin[places + 1])
+        factor = np.repeat(weights, self.begin[places + 1] - self.begin[places])
+        block = self.block[parts]
+        reach = reach + np.bincount(block, self.most[parts] * factor, len(reach))
+        least = 0.0
+        promising = min(len(reach), 2 * k // BLOCK + 4)
+        chosen = np.zeros(len(reach), bool)
+        chosen[np.argpartition(-reach, promising - 1)[:promising]] = True
+        for last in (False, True):
+            on = chosen[block]
+            own = parts[on]
+            at = _ranges(self.part[own], self.part[own + 1])
+            rare = self.weight[at] * np.repeat(factor[on], self.part[own + 1] - self.part[own])
+            rows = _ranges(self.blocks[chosen], np.minimum(self.blocks[chosen] + BLOCK, self.size))
+            found = cosine[rows] + np.bincount(self.example[at], rare, self.size)[rows]
+            found[rows == without] = 0
+            if len(found) > k:
+                least = np.partition(found, -k)[-k] - TIE
+            if not last:
+                more = reach >= least - TIE
+                if not (more & ~chosen).any():
+                    break
+                chosen = more
+        good = (found >= least) & (found > 0)
+        best, found = rows[good], found[good]
+        order = np.lexsort((best, -np.round(found, 9)))[:k]
+        return best[order], found[order]
 
     def vote(self, best: np.ndarray, cosines: np.ndarray) -> float:
         power = cosines**VOTE_POWER
         return float((self.toxic[best] * power).sum() / power.sum()) if power.any() else 0.0
 
-    def calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]], weight_of_toxic: float) -> None:
+    def calibrate(self, votes: np.ndarray, toxic: np.ndarray, weight_of_toxic: float) -> None:
         """Learn the share of toxic examples for each vote, from examples judged by the others.
 
         Shares never fall as votes rise (pooling neighbours that would).
         """
         weigh = np.array([1.0, weight_of_toxic])
-        clean, toxic = np.bincount(self.toxic, minlength=2) * weigh
-        self.unlike = toxic / (clean + toxic) if clean + toxic else 0.5
+        clean, bad = np.bincount(self.toxic, minlength=2) * weigh
+        self.unlike = bad / (clean + bad) if clean + bad else 0.5
         pools: list[list[float]] = []
-        found = []
-        for own in batched(range(len(vectors)), TEXTS):
-            found += self.nearest_of_each([vectors[i] for i in own], NEIGHBOURS, list(own))
-        votes = np.array([self.vote(*nearest) for nearest in found])
         for vote in np.unique(votes):
-            labels = self.toxic[votes == vote]
+            labels = toxic[votes == vote]
             pools.append([vote, (labels * weigh[1]).sum(), (labels * weigh[1] + 1 - labels).sum()])
             while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
                 _, a, b = pools.pop()
                 pools[-1][1] += a
                 pools[-1][2] += b
         if pools:
-            first, toxic, all_ = np.array(pools).T
-            self.votes, self.scores = first, (toxic + 0.5) / (all_ + 1)
+            first, part, all_ = np.array(pools).T
+            self.votes, self.scores = first, (part + 0.5) / (all_ + 1)
 
     def score(self, vote: float) -> float:
         return float(np.interp(vote, self.votes, self.scores))
 
 
+def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All numbers from each ``first`` up to its ``last``, one range after the other."""
+    sizes = last - first
+    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch.column("toxic").to_pylist()
@@ -241,21 +288,41 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     idf = np.log((n[-1] + 1) / (n[:-1] + 1)) + 1
     unseen = float(np.log(n[-1] + 1)) + 1
 
+    empty = np.zeros(0, np.int64)
+    weigh = docs.sparkSession.sparkContext.broadcast(ExampleIndex(terms, idf * factor, empty, empty, unseen=unseen))
+
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = weigh.value
         for batch in batches:
-            for row, places, counts in _vector_counts(batch.column("text"), known_terms.value):
+            for row, places, counts in _vector_counts(batch.column("text"), index.terms):
+                places, weights = index.vector(places, counts)
                 own = batch.slice(row, 1)
-                columns = [own.column("doc_id"), own.column("toxic"), pa.array([places]), pa.array([counts])]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "toxic", "places", "counts"])
-
-    rows = texts.mapInArrow(vectors, "doc_id long, toxic int, places array<long>, counts array<long>").toArrow()
-    rows = rows.sort_by("doc_id").combine_chunks()
-    ids, labels_found = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(np.int64)
-    index = ExampleIndex(terms, idf * factor, ids, labels_found, [], unseen)
-    found = [index.vector(p.values.to_numpy(), c.values.to_numpy()) for p, c in zip(rows["places"], rows["counts"])]
-    index = ExampleIndex(terms, idf * factor, ids, labels_found, found, unseen)
+                vector = [pa.array([places.astype(np.int32)]), pa.array([weights.astype(np.float32)])]
+                yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("toxic"), *vector], _VECTOR_NAMES)
+
+    saved_vectors = saved(texts.mapInArrow(vectors, _VECTORS))
+    rows = saved_vectors.toArrow().sort_by("doc_id").combine_chunks()
+    ids, toxic_ids = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(np.int64)
+    words = pc.list_value_length(rows["places"]).to_numpy()
+    places, weights = (pc.list_flatten(rows[name]).to_numpy() for name in ("places", "weights"))
+    del rows
+    index = ExampleIndex(terms, idf * factor, ids, toxic_ids, (words, places, weights), unseen)
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def judged_by_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value
+        for batch in batches:
+            for first in range(0, len(batch), TEXTS):
+                part = batch.slice(first, TEXTS)
+                own = [(p.values.to_numpy(), w.values.to_numpy()) for p, w in zip(part["places"], part["weights"])]
+                found = index.nearest_of_each(own, NEIGHBOURS, np.searchsorted(index.ids, part["doc_id"]).tolist())
+                votes = pa.array([index.vote(*nearest) for nearest in found], pa.float64())
+                yield pa.RecordBatch.from_arrays([votes, part["toxic"]], ["vote", "toxic"])
+
+    votes = saved_vectors.mapInArrow(judged_by_others, "vote double, toxic int").toArrow()
+    shared.unpersist()
     shares = [known.get(k, 0) / max(1, used.get(k, 0)) for k in (0, 1)]
-    index.calibrate(found, shares[1] / shares[0] if shares[0] else 1.0)
+    index.calibrate(votes["vote"].to_numpy(), votes["toxic"].to_numpy(), shares[1] / shares[0] if shares[0] else 1.0)
     return index
 
 

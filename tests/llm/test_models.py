@@ -63,9 +63,10 @@ def test_nearest_examples_equal_brute_force():
     draw = np.random.default_rng(3)
     counts = draw.poisson(0.2, (500, 40)) + np.eye(500, 40, dtype=int)
     counts[:, 0] += counts.sum(axis=1) == 0
-    index = ExampleIndex(np.arange(40, dtype=np.uint64), draw.random(40) + 1, np.arange(500), np.zeros(500, int), [])
+    index = ExampleIndex(np.arange(40, dtype=np.uint64), draw.random(40) + 1, np.arange(500), np.zeros(500, int))
     vectors = [index.vector(np.flatnonzero(row), row[row > 0]) for row in counts]
-    index = ExampleIndex(index.terms, index.idf, index.ids, index.toxic, vectors)
+    flat = [np.concatenate(parts) for parts in zip(*vectors)]
+    index = ExampleIndex(index.terms, index.idf, index.ids, index.toxic, ((counts > 0).sum(axis=1), *flat))
     dense = np.zeros(counts.shape)
     for row, (places, weights) in zip(dense, vectors):
         row[places] = weights
