@@ -8,8 +8,10 @@ are merely alike, are calibrated to the share of toxic examples.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import InitVar, dataclass, field
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
@@ -38,9 +40,14 @@ COMMON = 10
 BLOCK = 32
 # Cosines closer than this are equal but for rounding.
 TIE = 1e-6
+# The stored index travels in parts of this size.
+PART_BYTES = 1 << 24
 
 _COLUMNS = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
 _VECTOR_NAMES = ["doc_id", "toxic", "places", "weights"]
+_VECTOR_SCHEMA = pa.schema(
+    list(zip(_VECTOR_NAMES, [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.float32())]))
+)
 _VECTORS = "doc_id long, toxic int, places array<int>, weights array<float>"
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
@@ -97,9 +104,6 @@ class ExampleIndex:
     toxic: np.ndarray
     vectors: InitVar[tuple[np.ndarray, np.ndarray, np.ndarray]] = (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
     unseen: float = 1.0  # weight of a word that no example has
-    unlike: float = 0.5  # score of a text that shares no word with the examples
-    votes: np.ndarray = field(default_factory=lambda: np.zeros(1))
-    scores: np.ndarray = field(default_factory=lambda: np.full(1, 0.5))
 
     def __post_init__(self, vectors: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
         words, term, weight = vectors
@@ -187,13 +191,23 @@ class ExampleIndex:
         power = cosines**VOTE_POWER
         return float((self.toxic[best] * power).sum() / power.sum()) if power.any() else 0.0
 
+
+@dataclass
+class ToxicityModel:
+    """A stored example index, and the chance of being toxic for each vote."""
+
+    index: bytes
+    unlike: float = 0.5  # score of a text that shares no word with the examples
+    votes: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    scores: np.ndarray = field(default_factory=lambda: np.full(1, 0.5))
+
     def calibrate(self, votes: np.ndarray, toxic: np.ndarray, weight_of_toxic: float) -> None:
         """Learn the share of toxic examples for each vote, from examples judged by the others.
 
         Shares never fall as votes rise (pooling neighbours that would).
         """
         weigh = np.array([1.0, weight_of_toxic])
-        clean, bad = np.bincount(self.toxic, minlength=2) * weigh
+        clean, bad = np.bincount(toxic, minlength=2) * weigh
         self.unlike = bad / (clean + bad) if clean + bad else 0.5
         pools: list[list[float]] = []
         for vote in np.unique(votes):
@@ -211,6 +225,12 @@ class ExampleIndex:
         return float(np.interp(vote, self.votes, self.scores))
 
 
+@lru_cache(maxsize=1)
+def _stored_index(data: bytes) -> ExampleIndex:
+    """The index, unpacked once in each worker."""
+    return pickle.loads(data)
+
+
 def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """All numbers from each ``first`` up to its ``last``, one range after the other."""
     sizes = last - first
@@ -253,7 +273,7 @@ def _terms(examples: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.
     return terms[order], 1 + EXTRA_WEIGHT * np.where(lifted & (in_toxic > 0), sure, 0) ** 3
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
     """Build the example index from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     Of the labels, ``examples`` at most are used (chosen by a hash, a third of them
@@ -301,16 +321,26 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
                 yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("toxic"), *vector], _VECTOR_NAMES)
 
     saved_vectors = saved(texts.mapInArrow(vectors, _VECTORS))
-    rows = saved_vectors.toArrow().sort_by("doc_id").combine_chunks()
-    ids, toxic_ids = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(np.int64)
-    words = pc.list_value_length(rows["places"]).to_numpy()
-    places, weights = (pc.list_flatten(rows[name]).to_numpy() for name in ("places", "weights"))
-    del rows
-    index = ExampleIndex(terms, idf * factor, ids, toxic_ids, (words, places, weights), unseen)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, _VECTOR_SCHEMA).sort_by("doc_id").combine_chunks()
+        ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(np.int64)
+        words = pc.list_value_length(rows["places"]).to_numpy()
+        flat = (pc.list_flatten(rows[name]).to_numpy() for name in ("places", "weights"))
+        known = weigh.value
+        data = pickle.dumps(ExampleIndex(known.terms, known.idf, ids, toxic, (words, *flat), known.unseen))
+        for first in range(0, len(data), PART_BYTES):
+            part = [pa.array([first]), pa.array([data[first : first + PART_BYTES]])]
+            yield pa.RecordBatch.from_arrays(part, ["first", "data"])
+
+    # The examples are bounded in number, so one task can hold them all.
+    parts = saved_vectors.repartition(1).mapInArrow(build, "first long, data binary").toArrow().sort_by("first")
+    model = ToxicityModel(b"".join(parts["data"].to_pylist()))
+    del parts
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judged_by_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+        index = _stored_index(shared.value.index)
         for batch in batches:
             for first in range(0, len(batch), TEXTS):
                 part = batch.slice(first, TEXTS)
@@ -322,26 +352,27 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     votes = saved_vectors.mapInArrow(judged_by_others, "vote double, toxic int").toArrow()
     shared.unpersist()
     shares = [known.get(k, 0) / max(1, used.get(k, 0)) for k in (0, 1)]
-    index.calibrate(votes["vote"].to_numpy(), votes["toxic"].to_numpy(), shares[1] / shares[0] if shares[0] else 1.0)
-    return index
+    model.calibrate(votes["vote"].to_numpy(), votes["toxic"].to_numpy(), shares[1] / shares[0] if shares[0] else 1.0)
+    return model
 
 
-def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add score (0 to 1, the calibrated chance that the text is toxic) and evidence.
 
     ``evidence`` lists the nearest examples with their cosine and label. It is empty
     for texts that share no word with the examples, NULL and empty texts included.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batch: pa.RecordBatch) -> list[pa.Array]:
-        index = shared.value
-        scores, evidence = np.full(len(batch), index.unlike), [[] for _ in range(len(batch))]
+        model = shared.value
+        index = _stored_index(model.index)
+        scores, evidence = np.full(len(batch), model.unlike), [[] for _ in range(len(batch))]
         for texts in batched(_vector_counts(batch.column("text"), index.terms), TEXTS):
             found = index.nearest_of_each([index.vector(places, counts) for _, places, counts in texts], NEIGHBOURS)
             for (row, _, _), (best, cosines) in zip(texts, found):
                 if len(best):
-                    scores[row] = index.score(index.vote(best, cosines))
+                    scores[row] = model.score(index.vote(best, cosines))
                     evidence[row] = [
                         {"doc_id": int(index.ids[i]), "similarity": float(c), "toxic": int(index.toxic[i])}
                         for i, c in zip(best, cosines)
