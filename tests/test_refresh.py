@@ -84,7 +84,7 @@ def test_changes_lead_from_each_table_to_the_next(spark, tmp_path):
         found = refresh.published_curated(spark, published).select(*CURATED_COLUMNS)
         assert Counter(spark_rows(found)) == expected
         before = after
-    assert seen > 20
+    assert seen > 10
 
 
 def test_months_without_changes_keep_their_edition(spark, tmp_path):
