@@ -108,24 +108,41 @@ class ExampleIndex:
     def __post_init__(self, vectors: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
         words, term, weight = vectors
         self.size = len(words)
-        self.blocks = np.arange(0, self.size, BLOCK)
         example = np.repeat(np.arange(self.size, dtype=np.int32), words)
         often = np.bincount(term, minlength=len(self.terms)) > self.size / COMMON
-        self.column = np.where(often, np.cumsum(often) - 1, -1).astype(np.int32)  # in the matrix
+        self.frequent = np.flatnonzero(often)
+        column = np.cumsum(often) - 1
         inside = often[term]
-        self.common = np.zeros((int(often.sum()), self.size), weight.dtype)
-        self.common[self.column[term[inside]], example[inside]] = weight[inside]
+        self.common = np.zeros((len(self.frequent), self.size), weight.dtype)
+        self.common[column[term[inside]], example[inside]] = weight[inside]
         example, term, weight = example[~inside], term[~inside], weight[~inside]
         order = np.argsort(term, kind="stable")
-        self.example, self.weight, term = example[order], weight[order], term[order]
-        # Lists are cut where the word or the block of examples changes.
+        self.example, self.weight = example[order], weight[order]
+        self.starts = np.searchsorted(term[order], np.arange(len(self.terms) + 1)).astype(np.int32)
+        self._cut()
+
+    def _cut(self) -> None:
+        """Cut the lists where the word or the block of examples changes."""
+        self.column = np.full(len(self.terms), -1, np.int32)  # of frequent words in the matrix
+        self.column[self.frequent] = np.arange(len(self.frequent))
+        self.blocks = np.arange(0, self.size, BLOCK)
         block = self.example // BLOCK
-        first = np.ones(len(term), bool)
-        first[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
-        self.part = np.append(np.flatnonzero(first), len(term))
+        first = np.ones(len(block), bool)
+        first[1:] = block[1:] != block[:-1]
+        first[self.starts[self.starts < len(block)]] = True
+        self.part = np.append(np.flatnonzero(first), len(block)).astype(np.int32)
         self.block = block[self.part[:-1]]
-        self.most = np.maximum.reduceat(self.weight, self.part[:-1]) if len(term) else self.weight
-        self.begin = np.searchsorted(term[self.part[:-1]], np.arange(len(self.terms) + 1))
+        self.most = np.maximum.reduceat(self.weight, self.part[:-1]) if len(block) else self.weight
+        self.begin = np.searchsorted(self.part, self.starts).astype(np.int32)
+
+    def __getstate__(self) -> dict:
+        """What the cuts follow from: they are made again where the index is used."""
+        derived = ("column", "blocks", "part", "block", "most", "begin")
+        return {name: value for name, value in self.__dict__.items() if name not in derived}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._cut()
 
     def vector(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weights of a text's words in the index, for a vector of length 1 over all its words."""
@@ -258,7 +275,7 @@ def _terms(examples: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.
     is largest where chance doesn't explain that among so many words.
     """
     found = examples.mapInArrow(_count_terms, "term long, clean long, toxic long").groupBy("term")
-    found = found.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    found = found.agg(F.sum("clean").cast("int").alias("clean"), F.sum("toxic").cast("int").alias("toxic")).toArrow()
     terms = found["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
     in_clean, in_toxic = (found[name].to_numpy()[order].astype(float) for name in ("clean", "toxic"))
@@ -302,14 +319,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(np.append(found, rows)[places])], ["place", "n"])
 
     counted = docs.select("text").mapInArrow(frequencies, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-    counted = counted.toArrow()
+    counted = counted.select(F.col("place").cast("int").alias("place"), "n").toArrow()
     n = np.zeros(len(terms) + 1)
     n[counted["place"].to_numpy()] = counted["n"].to_numpy()
     idf = np.log((n[-1] + 1) / (n[:-1] + 1)) + 1
     unseen = float(np.log(n[-1] + 1)) + 1
 
     empty = np.zeros(0, np.int64)
-    weigh = docs.sparkSession.sparkContext.broadcast(ExampleIndex(terms, idf * factor, empty, empty, unseen=unseen))
+    weigh = docs.sparkSession.sparkContext.broadcast(ExampleIndex(terms, (idf * factor).astype(np.float32), empty, empty, unseen=unseen))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = weigh.value
@@ -334,9 +351,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
             yield pa.RecordBatch.from_arrays(part, ["first", "data"])
 
     # The examples are bounded in number, so one task can hold them all.
-    parts = saved_vectors.repartition(1).mapInArrow(build, "first long, data binary").toArrow().sort_by("first")
+    parts = saved_vectors.coalesce(1).mapInArrow(build, "first long, data binary").toArrow().sort_by("first")
     model = ToxicityModel(b"".join(parts["data"].to_pylist()))
     del parts
+    # All that was computed with these is stored by now.
+    known_terms.destroy()
+    weigh.destroy()
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judged_by_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -350,7 +370,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
                 yield pa.RecordBatch.from_arrays([votes, part["toxic"]], ["vote", "toxic"])
 
     votes = saved_vectors.mapInArrow(judged_by_others, "vote double, toxic int").toArrow()
-    shared.unpersist()
+    shared.destroy()
     shares = [known.get(k, 0) / max(1, used.get(k, 0)) for k in (0, 1)]
     model.calibrate(votes["vote"].to_numpy(), votes["toxic"].to_numpy(), shares[1] / shares[0] if shares[0] else 1.0)
     return model
