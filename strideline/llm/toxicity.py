@@ -12,7 +12,6 @@ import pickle
 from collections.abc import Iterator
 from dataclasses import InitVar, dataclass, field
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +31,7 @@ EXTRA_WEIGHT = 10
 NEIGHBOURS = 15
 # Votes grow with this power of the cosine.
 VOTE_POWER = 3
-# Texts compared with the examples at a time. Words in more than one in COMMON examples
-# are compared through a matrix, the others through lists of their examples.
-TEXTS = 64
+# Words in more than one in COMMON examples are frequent.
 COMMON = 10
 # Neighbouring examples whose largest weights decide together whether they are looked at.
 BLOCK = 32
@@ -110,39 +107,19 @@ class ExampleIndex:
         self.size = len(words)
         example = np.repeat(np.arange(self.size, dtype=np.int32), words)
         often = np.bincount(term, minlength=len(self.terms)) > self.size / COMMON
-        self.frequent = np.flatnonzero(often)
-        column = np.cumsum(often) - 1
+        self.column = np.where(often, np.cumsum(often) - 1, -1).astype(np.int32)
         inside = often[term]
-        self.common = np.zeros((len(self.frequent), self.size), weight.dtype)
-        self.common[column[term[inside]], example[inside]] = weight[inside]
+        # Weights of frequent words by word, block and place in the block.
+        shape = int(often.sum()), -(-self.size // BLOCK), BLOCK
+        self.frequent = np.zeros(shape, weight.dtype)
+        place = np.divmod(example[inside], BLOCK)
+        self.frequent[self.column[term[inside]], *place] = weight[inside]
+        self.most = self.frequent.max(axis=2, initial=0)
+        # Other words have lists of their examples.
         example, term, weight = example[~inside], term[~inside], weight[~inside]
         order = np.argsort(term, kind="stable")
         self.example, self.weight = example[order], weight[order]
-        self.starts = np.searchsorted(term[order], np.arange(len(self.terms) + 1)).astype(np.int32)
-        self._cut()
-
-    def _cut(self) -> None:
-        """Cut the lists where the word or the block of examples changes."""
-        self.column = np.full(len(self.terms), -1, np.int32)  # of frequent words in the matrix
-        self.column[self.frequent] = np.arange(len(self.frequent))
-        self.blocks = np.arange(0, self.size, BLOCK)
-        block = self.example // BLOCK
-        first = np.ones(len(block), bool)
-        first[1:] = block[1:] != block[:-1]
-        first[self.starts[self.starts < len(block)]] = True
-        self.part = np.append(np.flatnonzero(first), len(block)).astype(np.int32)
-        self.block = block[self.part[:-1]]
-        self.most = np.maximum.reduceat(self.weight, self.part[:-1]) if len(block) else self.weight
-        self.begin = np.searchsorted(self.part, self.starts).astype(np.int32)
-
-    def __getstate__(self) -> dict:
-        """What the cuts follow from: they are made again where the index is used."""
-        derived = ("column", "blocks", "part", "block", "most", "begin")
-        return {name: value for name, value in self.__dict__.items() if name not in derived}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self._cut()
+        self.begin = np.searchsorted(term[order], np.arange(len(self.terms) + 1)).astype(np.int32)
 
     def vector(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weights of a text's words in the index, for a vector of length 1 over all its words."""
@@ -152,57 +129,41 @@ class ExampleIndex:
         return places[known], weights[known] / np.sqrt((weights**2).sum())
 
     def nearest(self, places: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of the largest cosine and their cosines; ties go to the earlier example."""
-        return self.nearest_of_each([(places, weights)], k, [without])[0]
+        """The k examples of the largest cosine and their cosines; ties go to the earlier example.
 
-    def nearest_of_each(
-        self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int, without: list[int] | None = None
-    ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """What ``nearest`` finds for each vector."""
-        if not self.size:
-            return [(np.zeros(0, int), np.zeros(0))] * len(vectors)
-        common = np.zeros((len(vectors), len(self.common)), self.common.dtype)
-        for row, (places, weights) in zip(common, vectors):
-            column = self.column[places]
-            row[column[column >= 0]] = weights[column >= 0]
-        cosines = (common @ self.common).astype(float)
-        reach = np.maximum.reduceat(cosines, self.blocks, axis=1)
-        without = without or [-1] * len(vectors)
-        return [self._best(k, *parts) for parts in zip(cosines, reach, vectors, without)]
-
-    def _best(self, k: int, cosine, reach, vector, without: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best k, given the share of common words in each cosine and the most that it is in each block.
-
-        Blocks whose largest weights can't lift them to the k-th best so far are skipped.
+        Rare words give each example's share of the cosine at once. Frequent words, which
+        most examples have, are only compared in blocks whose largest weights could lift an
+        example to the k-th best so far.
         """
-        places, weights = vector
-        parts = _ranges(self.begin[places], self.begin[places + 1])
-        factor = np.repeat(weights, self.begin[places + 1] - self.begin[places])
-        block = self.block[parts]
-        reach = reach + np.bincount(block, self.most[parts] * factor, len(reach))
-        least = 0.0
-        promising = min(len(reach), 2 * k // BLOCK + 4)
-        chosen = np.zeros(len(reach), bool)
-        chosen[np.argpartition(-reach, promising - 1)[:promising]] = True
-        for last in (False, True):
-            on = chosen[block]
-            own = parts[on]
-            at = _ranges(self.part[own], self.part[own + 1])
-            rare = self.weight[at] * np.repeat(factor[on], self.part[own + 1] - self.part[own])
-            rows = _ranges(self.blocks[chosen], np.minimum(self.blocks[chosen] + BLOCK, self.size))
-            found = cosine[rows] + np.bincount(self.example[at], rare, self.size)[rows]
-            found[rows == without] = 0
-            if len(found) > k:
-                least = np.partition(found, -k)[-k] - TIE
-            if not last:
-                more = reach >= least - TIE
-                if not (more & ~chosen).any():
-                    break
-                chosen = more
-        good = (found >= least) & (found > 0)
-        best, found = rows[good], found[good]
-        order = np.lexsort((best, -np.round(found, 9)))[:k]
-        return best[order], found[order]
+        if not self.size:
+            return np.zeros(0, np.int64), np.zeros(0)
+        column = self.column[places]
+        begin, sizes = self.begin[places], self.begin[places + 1] - self.begin[places]
+        at = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+        rare = np.bincount(self.example[at], self.weight[at] * np.repeat(weights, sizes), self.most.shape[1] * BLOCK)
+        rare = rare.reshape(-1, BLOCK)
+        column, weights = column[column >= 0], weights[column >= 0]
+        reach = rare.max(axis=1) + weights @ self.most[column]
+        first = min(len(reach), 2 * k // BLOCK + 4)
+        chosen = np.argpartition(-reach, first - 1)[:first]
+        least = self._least(self._cosines(rare, column, weights, chosen, without), k)
+        chosen = np.flatnonzero(reach >= least - TIE)
+        cosine = self._cosines(rare, column, weights, chosen, without)
+        at = np.flatnonzero((cosine >= self._least(cosine, k)) & (cosine > 0))
+        best, cosine = chosen[at // BLOCK] * BLOCK + at % BLOCK, cosine[at]
+        order = np.lexsort((best, -np.round(cosine, 9)))[:k]
+        return best[order], cosine[order]
+
+    def _cosines(self, rare, column, weights, blocks, without: int) -> np.ndarray:
+        """The cosines of all examples in ``blocks``; 0 for the one to leave out."""
+        found = rare[blocks] + np.tensordot(weights, self.frequent[column[:, None], blocks], 1)
+        found[blocks == without // BLOCK, without % BLOCK] = 0
+        return found.ravel()
+
+    @staticmethod
+    def _least(cosine: np.ndarray, k: int) -> float:
+        """The k-th largest cosine, less what may be rounding."""
+        return np.partition(cosine, -k)[-k] - TIE if k < len(cosine) else 0.0
 
     def vote(self, best: np.ndarray, cosines: np.ndarray) -> float:
         power = cosines**VOTE_POWER
@@ -248,12 +209,6 @@ def _stored_index(data: bytes) -> ExampleIndex:
     return pickle.loads(data)
 
 
-def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """All numbers from each ``first`` up to its ``last``, one range after the other."""
-    sizes = last - first
-    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
-
-
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch.column("toxic").to_pylist()
@@ -362,12 +317,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     def judged_by_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _stored_index(shared.value.index)
         for batch in batches:
-            for first in range(0, len(batch), TEXTS):
-                part = batch.slice(first, TEXTS)
-                own = [(p.values.to_numpy(), w.values.to_numpy()) for p, w in zip(part["places"], part["weights"])]
-                found = index.nearest_of_each(own, NEIGHBOURS, np.searchsorted(index.ids, part["doc_id"]).tolist())
-                votes = pa.array([index.vote(*nearest) for nearest in found], pa.float64())
-                yield pa.RecordBatch.from_arrays([votes, part["toxic"]], ["vote", "toxic"])
+            place = np.searchsorted(index.ids, batch.column("doc_id"))
+            vectors = zip(batch.column("places"), batch.column("weights"), place)
+            nearest = (index.nearest(p.values.to_numpy(), w.values.to_numpy(), NEIGHBOURS, i) for p, w, i in vectors)
+            votes = pa.array([index.vote(*found) for found in nearest], pa.float64())
+            yield pa.RecordBatch.from_arrays([votes, batch.column("toxic")], ["vote", "toxic"])
 
     votes = saved_vectors.mapInArrow(judged_by_others, "vote double, toxic int").toArrow()
     shared.destroy()
@@ -388,15 +342,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         model = shared.value
         index = _stored_index(model.index)
         scores, evidence = np.full(len(batch), model.unlike), [[] for _ in range(len(batch))]
-        for texts in batched(_vector_counts(batch.column("text"), index.terms), TEXTS):
-            found = index.nearest_of_each([index.vector(places, counts) for _, places, counts in texts], NEIGHBOURS)
-            for (row, _, _), (best, cosines) in zip(texts, found):
-                if len(best):
-                    scores[row] = model.score(index.vote(best, cosines))
-                    evidence[row] = [
-                        {"doc_id": int(index.ids[i]), "similarity": float(c), "toxic": int(index.toxic[i])}
-                        for i, c in zip(best, cosines)
-                    ]
+        for row, places, counts in _vector_counts(batch.column("text"), index.terms):
+            best, cosines = index.nearest(*index.vector(places, counts), NEIGHBOURS)
+            if len(best):
+                scores[row] = model.score(index.vote(best, cosines))
+                evidence[row] = [
+                    {"doc_id": int(index.ids[i]), "similarity": float(c), "toxic": int(index.toxic[i])}
+                    for i, c in zip(best, cosines)
+                ]
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
         return [pa.array(scores), pa.array(evidence, kind)]
 
