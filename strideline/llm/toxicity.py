@@ -11,7 +11,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from dataclasses import InitVar, dataclass, field
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -179,6 +179,12 @@ class ToxicityModel:
     votes: np.ndarray = field(default_factory=lambda: np.zeros(1))
     scores: np.ndarray = field(default_factory=lambda: np.full(1, 0.5))
 
+    @cached_property
+    def examples(self) -> ExampleIndex:
+        """The index, unpacked where it is first used; nobody needs the stored form there."""
+        index, self.index = pickle.loads(self.index), b""
+        return index
+
     def calibrate(self, votes: np.ndarray, toxic: np.ndarray, weight_of_toxic: float) -> None:
         """Learn the share of toxic examples for each vote, from examples judged by the others.
 
@@ -203,12 +209,6 @@ class ToxicityModel:
         return float(np.interp(vote, self.votes, self.scores))
 
 
-@lru_cache(maxsize=1)
-def _stored_index(data: bytes) -> ExampleIndex:
-    """The index, unpacked once in each worker."""
-    return pickle.loads(data)
-
-
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch.column("toxic").to_pylist()
@@ -315,7 +315,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judged_by_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _stored_index(shared.value.index)
+        index = shared.value.examples
         for batch in batches:
             place = np.searchsorted(index.ids, batch.column("doc_id"))
             vectors = zip(batch.column("places"), batch.column("weights"), place)
@@ -340,7 +340,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batch: pa.RecordBatch) -> list[pa.Array]:
         model = shared.value
-        index = _stored_index(model.index)
+        index = model.examples
         scores, evidence = np.full(len(batch), model.unlike), [[] for _ in range(len(batch))]
         for row, places, counts in _vector_counts(batch.column("text"), index.terms):
             best, cosines = index.nearest(*index.vector(places, counts), NEIGHBOURS)
