@@ -34,7 +34,11 @@ VOTE_POWER = 3
 # Words in more than one in COMMON examples are frequent.
 COMMON = 10
 # Neighbouring examples whose largest weights decide together whether they are looked at.
-BLOCK = 32
+BLOCK = 64
+# Examples are put in order by this many directions in which they differ most.
+DIRECTIONS = 8
+# Texts compared at once.
+TOGETHER = 128
 # Cosines closer than this are equal but for rounding.
 TIE = 1e-6
 # The stored index travels in parts of this size.
@@ -46,7 +50,9 @@ _VECTOR_SCHEMA = pa.schema(
     list(zip(_VECTOR_NAMES, [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.float32())]))
 )
 _VECTORS = "doc_id long, toxic int, places array<int>, weights array<float>"
-_BETWEEN_WORDS = r"[^\pL\pM\pN]+"
+_OTHER_SIGNS = r"[^\x00-\x7F\pL\pM\pN]"
+# ASCII characters between words become spaces.
+_SPACED = np.array([i if i > 127 or chr(i).isalnum() else 32 for i in range(256)], np.uint8)
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
@@ -61,11 +67,11 @@ def _hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     except pa.ArrowInvalid:  # some bytes are no UTF-8
         texts = [x and x.decode(errors="replace") for x in column.cast(pa.large_binary()).to_pylist()]
         text = pc.utf8_lower(pa.array(texts, pa.large_string()))
-    text = pc.replace_substring_regex(text, _BETWEEN_WORDS, " ")
+    text = pc.replace_substring_regex(text, _OTHER_SIGNS, " ")
     data, offsets = utf8(pc.replace_substring_regex(text, _UNSPACED, r" \1 "))
     for first, last in groups(offsets):
         own = offsets[first : last + 1]
-        yield first, *word_hashes(data[own[0] : own[-1]], own - own[0])
+        yield first, *word_hashes(_SPACED[data[own[0] : own[-1]]], own - own[0])
 
 
 def _vector_counts(column: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -74,10 +80,12 @@ def _vector_counts(column: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, n
     Words that are not in ``terms`` have places after its end.
     """
     for first, words, begins in _hashes(column):
-        place = np.searchsorted(terms, words)
-        other = np.append(terms, np.uint64(0))[place] != words
-        other |= place == len(terms)
-        place[other] = len(terms) + np.unique(words[other], return_inverse=True)[1]
+        different, word = np.unique(words, return_inverse=True)
+        place = np.searchsorted(terms, different)
+        other = place == len(terms)
+        other[~other] = terms[place[~other]] != different[~other]
+        place[other] = len(terms) + np.flatnonzero(other)
+        place = place[word]
         row = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
         keys, counts = np.unique(row * (len(terms) + len(words)) + place, return_counts=True)
         row, place = np.divmod(keys, max(1, len(terms) + len(words)))
@@ -87,6 +95,14 @@ def _vector_counts(column: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, n
                 yield first + int(rows[0]), places, n
 
 
+def _alike(rows: np.ndarray) -> np.ndarray:
+    """An order in which rows with the same signs along the main directions of all rows are neighbours."""
+    centred = rows - rows.mean(axis=0) if len(rows) else rows
+    _, directions = np.linalg.eigh((centred.T @ centred).astype(float))
+    signs = centred @ directions[:, -DIRECTIONS:].astype(rows.dtype) > 0
+    return np.lexsort(signs.T) if signs.size else np.arange(len(rows))
+
+
 @dataclass
 class ExampleIndex:
     """Labelled examples and, for each word, those that have it, in blocks with their largest weight.
@@ -104,21 +120,25 @@ class ExampleIndex:
 
     def __post_init__(self, vectors: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
         words, term, weight = vectors
-        self.size = len(words)
-        example = np.repeat(np.arange(self.size, dtype=np.int32), words)
-        often = np.bincount(term, minlength=len(self.terms)) > self.size / COMMON
+        example = np.repeat(np.arange(len(words)), words)
+        often = np.bincount(term, minlength=len(self.terms)) > len(words) / COMMON
         self.column = np.where(often, np.cumsum(often) - 1, -1).astype(np.int32)
         inside = often[term]
-        # Weights of frequent words by word, block and place in the block.
-        shape = int(often.sum()), -(-self.size // BLOCK), BLOCK
-        self.frequent = np.zeros(shape, weight.dtype)
-        place = np.divmod(example[inside], BLOCK)
-        self.frequent[self.column[term[inside]], *place] = weight[inside]
-        self.most = self.frequent.max(axis=2, initial=0)
+        frequent = np.zeros((len(words), int(often.sum())), weight.dtype)
+        frequent[example[inside], self.column[term[inside]]] = weight[inside]
+        # Blocks hold examples that are alike, so that their largest weights say much.
+        self.order = _alike(frequent)
+        self.place = np.argsort(self.order)
+        blocks = -(-len(words) // BLOCK)
+        filled = np.zeros((blocks * BLOCK, frequent.shape[1]), weight.dtype)
+        filled[: len(words)] = frequent[self.order]
+        # Weights of frequent words by block, word and place in the block.
+        self.frequent = np.ascontiguousarray(filled.reshape(blocks, BLOCK, frequent.shape[1]).transpose(0, 2, 1))
+        self.most = self.frequent.max(axis=2, initial=0).T
         # Other words have lists of their examples.
-        example, term, weight = example[~inside], term[~inside], weight[~inside]
+        example, term, weight = self.place[example[~inside]], term[~inside], weight[~inside]
         order = np.argsort(term, kind="stable")
-        self.example, self.weight = example[order], weight[order]
+        self.example, self.weight = example[order].astype(np.int32), weight[order]
         self.begin = np.searchsorted(term[order], np.arange(len(self.terms) + 1)).astype(np.int32)
 
     def vector(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,42 +148,58 @@ class ExampleIndex:
         weights[known] *= self.idf[places[known]] / self.unseen
         return places[known], weights[known] / np.sqrt((weights**2).sum())
 
-    def nearest(self, places: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of the largest cosine and their cosines; ties go to the earlier example.
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int, without=None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text's vector, the k examples of the largest cosine and their cosines.
+
+        Ties go to the earlier example. ``without`` names an example to leave out for each text.
 
         Rare words give each example's share of the cosine at once. Frequent words, which
         most examples have, are only compared in blocks whose largest weights could lift an
         example to the k-th best so far.
         """
-        if not self.size:
-            return np.zeros(0, np.int64), np.zeros(0)
-        column = self.column[places]
-        begin, sizes = self.begin[places], self.begin[places + 1] - self.begin[places]
-        at = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
-        rare = np.bincount(self.example[at], self.weight[at] * np.repeat(weights, sizes), self.most.shape[1] * BLOCK)
-        rare = rare.reshape(-1, BLOCK)
-        column, weights = column[column >= 0], weights[column >= 0]
-        reach = rare.max(axis=1) + weights @ self.most[column]
-        first = min(len(reach), 2 * k // BLOCK + 4)
-        chosen = np.argpartition(-reach, first - 1)[:first]
-        least = self._least(self._cosines(rare, column, weights, chosen, without), k)
-        chosen = np.flatnonzero(reach >= least - TIE)
-        cosine = self._cosines(rare, column, weights, chosen, without)
-        at = np.flatnonzero((cosine >= self._least(cosine, k)) & (cosine > 0))
-        best, cosine = chosen[at // BLOCK] * BLOCK + at % BLOCK, cosine[at]
-        order = np.lexsort((best, -np.round(cosine, 9)))[:k]
-        return best[order], cosine[order]
-
-    def _cosines(self, rare, column, weights, blocks, without: int) -> np.ndarray:
-        """The cosines of all examples in ``blocks``; 0 for the one to leave out."""
-        found = rare[blocks] + np.tensordot(weights, self.frequent[column[:, None], blocks], 1)
-        found[blocks == without // BLOCK, without % BLOCK] = 0
-        return found.ravel()
-
-    @staticmethod
-    def _least(cosine: np.ndarray, k: int) -> float:
-        """The k-th largest cosine, less what may be rounding."""
-        return np.partition(cosine, -k)[-k] - TIE if k < len(cosine) else 0.0
+        for first in range(0, len(texts), TOGETHER):
+            own = texts[first : first + TOGETHER]
+            left_out = None if without is None else self.place[without[first : first + TOGETHER]]
+            yield from self._nearest(own, k, left_out)
+
+    def _nearest(self, texts, k: int, left_out) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        blocks = len(self.frequent)
+        cosine = np.zeros((len(texts), blocks * BLOCK), self.frequent.dtype)
+        frequent = np.zeros((len(texts), len(self.most)), self.frequent.dtype)
+        for row, (places, weights) in enumerate(texts):
+            column = self.column[places]
+            often = column >= 0
+            frequent[row, column[often]] = weights[often]
+            lists = [slice(*ends) for ends in zip(self.begin[places].tolist(), self.begin[places + 1].tolist())]
+            if lists:
+                shares = np.concatenate([self.weight[own] for own in lists])
+                shares *= np.repeat(weights.astype(shares.dtype), [own.stop - own.start for own in lists])
+                cosine[row] = np.bincount(np.concatenate([self.example[own] for own in lists]), shares, cosine.shape[1])
+        every = np.arange(len(texts))
+        if left_out is not None:
+            cosine[every, left_out] = -np.inf
+        cosine = cosine.reshape(len(texts), blocks, BLOCK)
+        best = cosine.max(axis=2, initial=-np.inf)
+        reach = best + frequent @ self.most
+        # The most promising blocks come first; they show which others can be passed over.
+        open_ = np.zeros(reach.shape, bool)
+        if blocks:
+            np.put_along_axis(open_, np.argpartition(-reach, min(k, blocks - 1), axis=1)[:, : k + 1], True, axis=1)
+        done = np.zeros_like(open_)
+        while open_.any():
+            for block in np.flatnonzero(open_.any(axis=0)):
+                rows = np.flatnonzero(open_[:, block])
+                cosine[rows, block] += frequent[rows] @ self.frequent[block]
+                best[rows, block] = cosine[rows, block].max(axis=1)
+            done |= open_
+            # At least k examples reach the k-th largest of the blocks' best.
+            least = np.partition(best, -k, axis=1)[:, -k, None] - TIE if k < blocks else np.full((len(texts), 1), -np.inf)
+            open_ = (reach >= least) & ~done
+        for row in every:
+            at = np.flatnonzero(cosine[row].ravel() >= max(least[row, 0], np.finfo(cosine.dtype).tiny)) if blocks else every[:0]
+            found, at = cosine[row].ravel()[at], self.order[at]
+            order = np.lexsort((at, -np.round(found, 9)))[:k]
+            yield at[order], found[order]
 
     def vote(self, best: np.ndarray, cosines: np.ndarray) -> float:
         power = cosines**VOTE_POWER
@@ -318,9 +354,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
         index = shared.value.examples
         for batch in batches:
             place = np.searchsorted(index.ids, batch.column("doc_id"))
-            vectors = zip(batch.column("places"), batch.column("weights"), place)
-            nearest = (index.nearest(p.values.to_numpy(), w.values.to_numpy(), NEIGHBOURS, i) for p, w, i in vectors)
-            votes = pa.array([index.vote(*found) for found in nearest], pa.float64())
+            vectors = zip(batch.column("places"), batch.column("weights"))
+            vectors = [(places.values.to_numpy(), weights.values.to_numpy()) for places, weights in vectors]
+            votes = pa.array([index.vote(*found) for found in index.nearest(vectors, NEIGHBOURS, place)], pa.float64())
             yield pa.RecordBatch.from_arrays([votes, batch.column("toxic")], ["vote", "toxic"])
 
     votes = saved_vectors.mapInArrow(judged_by_others, "vote double, toxic int").toArrow()
@@ -342,8 +378,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         model = shared.value
         index = model.examples
         scores, evidence = np.full(len(batch), model.unlike), [[] for _ in range(len(batch))]
-        for row, places, counts in _vector_counts(batch.column("text"), index.terms):
-            best, cosines = index.nearest(*index.vector(places, counts), NEIGHBOURS)
+        vectors = {row: index.vector(*found) for row, *found in _vector_counts(batch.column("text"), index.terms)}
+        for row, (best, cosines) in zip(vectors, index.nearest(list(vectors.values()), NEIGHBOURS)):
             if len(best):
                 scores[row] = model.score(index.vote(best, cosines))
                 evidence[row] = [

@@ -70,8 +70,7 @@ def test_nearest_examples_equal_brute_force():
     dense = np.zeros(counts.shape)
     for row, (places, weights) in zip(dense, vectors):
         row[places] = weights
-    for i in range(60):
-        best, cosines = index.nearest(*vectors[i], 7)
+    for i, (best, cosines) in enumerate(index.nearest(vectors, 7)):
         exact = np.round(dense @ dense[i], 9)
         assert best.tolist() == np.lexsort((np.arange(500), -exact))[:7].tolist()
         assert np.allclose(cosines, exact[best])
