@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from strideline import jobs
 from strideline.session import work_path
 from strideline.streaming import jobs as stream_jobs
+from strideline.streaming.validation import accepted_keys, validate_batch
 
 from .conftest import assert_same_rows, spark_rows, tables_dir
 
@@ -78,6 +80,18 @@ def test_rerun_with_new_arrivals_resumes_without_loss_or_repeats(spark, tmp_path
     assert final == spark_rows(jobs.validation_summary(spark, together).select(*stream_cols()))
 
 
+def test_only_periods_of_the_new_readings_are_read(spark, tmp_path):
+    src = tables_dir("sf0.001")
+    events, customers = (spark.read.parquet(f"{src}/{name}.parquet") for name in ("accelerometer", "customers"))
+    accepted = accepted_keys(spark, str(tmp_path / "accepted"))
+    validate_batch(events, customers, accepted, 0)
+    one = events.orderBy("timestamp").filter("timestamp > 0").limit(1)
+    again = validate_batch(one, customers, accepted, 1)
+    plan = again.survivors._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*period#\d+L? (=|IN)", plan)
+    assert [row.reason for row in again.survivors.filter("group_rows > 0").collect()] in ([], ["duplicate"])
+
+
 def stream_cols():
     return ["total_rows", "dropped_rows", "null_axis_rows", "out_of_range_rows", "duplicate_rows",
             "no_consent_rows", "null_event_ts_rows", "pre_consent_rows"]
