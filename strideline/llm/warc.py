@@ -78,6 +78,14 @@ def _headers(block: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
+def _has_http(headers: dict[str, str]) -> bool:
+    """Whether the block begins with HTTP headers; those of conversions, resources and metadata don't."""
+    kind = headers.get("content-type")
+    if kind is None:
+        return headers["warc-type"] in ("request", "response", "revisit")
+    return kind.lower().startswith("application/http")
+
+
 def _records(file: BinaryIO, wanted) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of the records whose headers are ``wanted``."""
     at = 0
@@ -165,7 +173,9 @@ class WarcReader(DataSourceReader):
         for name in partition.names:
             with system.open_input_file(name) as file:
                 for headers, block in _records(file, self._wanted):
-                    http, _, payload = block.partition(b"\r\n\r\n")
+                    http, payload = b"", block
+                    if _has_http(headers):
+                        http, _, payload = block.partition(b"\r\n\r\n")
                     size = int(_headers(http).get("content-length", len(payload)))
                     values = [headers.get(header.lower()) for header in HEADERS.values()]
                     yield (*values, size, None if headers["warc-type"] == "revisit" else payload)
