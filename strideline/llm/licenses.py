@@ -3,8 +3,8 @@
 Every pair of neighbouring words of a text is joined to the places where known license
 wordings have the same pair. Matches of one passage lie on a diagonal: their place in the
 text less their place in the wording is constant. Diagonals collect votes; those close
-together (a word was added or left out) are merged, and a span counts if it holds enough
-of the wording. Everything runs as Spark expressions, joins and aggregates.
+together (a word was added or left out) are merged around the strongest. Such a span is
+verified by how many different places of the wording it holds. Everything runs as Spark expressions, joins and aggregates.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ NAMES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Opening sentences of the licenses themselves, which may be altered a little.
+# Sentences of the licenses themselves and their notices, which may be altered a little.
 WORDINGS = {
     "licensed under the apache license version 2 0": "apache",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
@@ -29,6 +29,17 @@ WORDINGS = {
     " public license": "gpl",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed"
+    " on an as is basis without warranties or conditions of any kind either express or implied": "apache",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the"
+    " warranties of merchantability fitness for a particular purpose and noninfringement": "mit",
+    "this program is distributed in the hope that it will be useful but without any warranty without even the implied"
+    " warranty of merchantability or fitness for a particular purpose": "gpl",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following"
+    " disclaimer": "bsd",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
+    " granted": "isc",
 }
 # Words that a passage may have more or fewer than the wording at one place, and the share
 # of a wording's word pairs that a passage must have.
@@ -66,8 +77,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     doc_id; n_words; n_base, the places where a license is named word for word; first_word
     and last_word, the smallest and largest start of these (from 0, NULL without any);
     base_labels and labels, the licenses named and those found by name or passage (sorted,
-    joined by commas, empty without any); and score, the largest share of a wording that
-    was found (0 without any). NULL and empty texts have no words.
+    joined by commas, empty without any); score, the largest share of a wording that
+    was found (0 without any); and passages, the quoted passages in order with their license,
+    first and last word and share of the wording. NULL and empty texts have no words.
     """
     text = F.coalesce("text", F.lit(""))
     split = docs.select(
@@ -101,26 +113,26 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     texts = found.where("ends").groupBy("doc_id", "text_hash", "n_words").agg(F.count("*").alias("copies"))
     key = ["doc_id", "text_hash", "wording", "label", "exact", "pairs"]
     votes = found.where(~F.col("ends")).select(*key, "start", "place").distinct()
-    diagonals = votes.groupBy(*key, "start").agg(F.count("*").alias("votes"))
+    # A diagonal has no more places than its wording has words.
+    diagonals = votes.groupBy(*key, "start").agg(F.count("*").alias("votes"), F.collect_list("place").alias("places"))
     names = diagonals.where(F.col("exact") & (F.col("votes") == F.col("pairs")))
 
-    by_start = Window.partitionBy(key).orderBy("start")
-    apart = F.col("start") - F.lag("start").over(by_start) > SHIFT
+    # Around each diagonal, those that a few added or missing words lead to.
+    near = Window.partitionBy(key).orderBy("start").rangeBetween(-SHIFT, SHIFT)
+    strength = F.struct("votes", -F.col("start"))
     passages = (
         diagonals.where(~F.col("exact"))
-        .withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
-        .withColumn("passage", F.sum("apart").over(by_start))
-        .groupBy(*key, "passage")
-        .agg(F.sum("votes").alias("votes"), F.max("votes").alias("most"))
-        # A passage's main diagonal holds a good part of the wording; stray pairs don't add up to one.
-        .where((F.col("votes") >= F.col("pairs") * SHARE) & (F.col("most") >= F.col("pairs") * SHARE / 2))
+        .withColumn("strongest", F.max(strength).over(near) == strength)
+        .withColumn("held", F.array_distinct(F.flatten(F.collect_list("places").over(near))))
+        .withColumn("first", F.min(F.col("start") + F.array_min("places")).over(near))
+        .withColumn("last", F.max(F.col("start") + F.array_max("places") + 1).over(near))
+        .withColumn("share", F.size("held") / F.col("pairs"))
+        # The main diagonal holds a good part of the wording; stray pairs don't add up to one.
+        .where(F.col("strongest") & (F.col("share") >= SHARE) & (F.col("votes") >= F.col("pairs") * SHARE / 2))
     )
+    passage = F.struct(F.col("first").alias("first_word"), F.col("last").alias("last_word"), "label", "share")
     spans = names.select(*key, "start", F.lit(1.0).alias("share")).unionByName(
-        passages.select(
-            *key,
-            F.lit(None).cast("long").alias("start"),
-            F.least(F.col("votes") / F.col("pairs"), F.lit(1.0)).alias("share"),
-        )
+        passages.select(*key, "share", passage.alias("passage")), allowMissingColumns=True
     )
     result = spans.groupBy("doc_id", "text_hash").agg(
         F.count("start").alias("n_base"),
@@ -129,6 +141,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         _labels(F.when(F.col("exact"), F.col("label"))).alias("base_labels"),
         _labels(F.col("label")).alias("labels"),
         F.max("share").alias("score"),
+        F.array_sort(F.collect_list("passage")).alias("passages"),
     )
     result = result.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
     return (
@@ -143,5 +156,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             F.coalesce("base_labels", F.lit("")).alias("base_labels"),
             F.coalesce("labels", F.lit("")).alias("labels"),
             F.coalesce("score", F.lit(0.0)).alias("score"),
+            F.coalesce("passages", F.array()).alias("passages"),
         )
     )

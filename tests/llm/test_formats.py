@@ -67,6 +67,15 @@ def test_archives_hold_pages_and_revisits(spark, tmp_path):
     assert [r.payload for r in other] == [b"hi"]
 
 
+def test_records_without_http_headers_keep_their_payload(spark, tmp_path):
+    register(spark)
+    record = b"WARC/1.0\r\nWARC-Type: %s\r\nContent-Type: text/plain\r\nContent-Length: 10\r\n\r\none\r\n\r\ntwo\r\n\r\n"
+    kinds = ["conversion", "metadata", "resource", "response"]
+    (tmp_path / "x.warc.gz").write_bytes(b"".join(gzip.compress(record % kind.encode()) for kind in kinds))
+    found = spark.read.format("warc").load(f"file:{tmp_path}").orderBy("record_type").collect()
+    assert [(r.record_type, r.payload_bytes, bytes(r.payload)) for r in found] == [(k, 10, b"one\r\n\r\ntwo") for k in kinds]
+
+
 def test_licenses_named_and_quoted(spark):
     altered = "permission is hereby granted free of any charge to any person obtaining a copy of this software"
     texts = ["The MIT License, or the (Apache-License)", "cc by\ncc by cc", "mit a license", altered, None, "", "§ 12", "cc by\ncc by cc"]
@@ -80,6 +89,23 @@ def test_licenses_named_and_quoted(spark):
     ]
 
 
+def test_quoted_passages_are_verified(spark):
+    warranty = (
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even"
+        " the implied warranty of merchantability or fitness for a particular purpose."
+    )
+    texts = [
+        "redistribution and use in " * 40,  # few words of a wording, many times
+        " ".join(reversed(warranty.split())),
+        f"one two {warranty} three",
+        f"{warranty} {'x ' * 500}{warranty.replace('hope', 'great hope')}",
+    ]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == ["", "", "gpl", "gpl"]
+    spans = [[(p.label, p.first_word, p.last_word) for p in r.passages] for r in found]
+    assert spans == [[], [], [("gpl", 2, 30)], [("gpl", 0, 28), ("gpl", 529, 558)]]
+
+
 def test_the_best_branch_of_a_reply_tree_is_formatted(spark):
     rows = [
         (1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "bad", 1.0), (1, 3, 1, "assistant", "good", 2.0),
