@@ -73,6 +73,15 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch, block):
     assert negatives.hard_negatives(vectors.limit(0), vectors).count() == 0
 
 
+@pytest.mark.parametrize("factor", [1, 1_000])
+def test_windows_of_very_large_scores_are_exact(spark, factor):
+    positive, most = 9_000_000_000_000_001, 8_550_000_000_000_000  # 95 percent lie just below most + 1
+    parts = [(0, 1, factor), (1, 1, positive), (2, 2, most), (3, 2, most + 1)]
+    vectors = spark.createDataFrame([(i, label, [x / 256]) for i, label, x in parts], "vec_id long, label int, embedding array<double>")
+    found = negatives.hard_negatives(vectors, vectors.where("vec_id = 0")).collect()
+    assert list(map(tuple, found)) == [(0, 1, 1, 2, positive * factor, most * factor)]
+
+
 @pytest.mark.parametrize("cell", [1_000_000, 3_000])
 def test_spelling_variants_equal_brute_force(spark, monkeypatch, cell):
     monkeypatch.setattr(spelling, "CELL", cell)
