@@ -9,11 +9,15 @@ from .profiles import trimmed_lower
 
 
 def _with_deletions(names: DataFrame, name: str) -> DataFrame:
-    """Each name in comparable form, once for itself and once for each character left out."""
+    """Each name once for itself and once for each character left out of its comparable form.
+
+    ``shared`` is a hash of what is left; texts that differ may share it.
+    """
     text = trimmed_lower(name)
     places = F.sequence(F.lit(0), F.length(text))
     left_out = F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i), F.substring(text, i + 2, F.length(text))))
-    return names.withColumn(f"{name}_text", text).withColumn("shared", F.explode(F.array_distinct(left_out)))
+    hashes = F.transform(left_out, lambda part: F.xxhash64(part))
+    return names.withColumn("shared", F.explode(F.array_distinct(hashes)))
 
 
 def email_typo_links(events: DataFrame, customers: DataFrame) -> DataFrame:
@@ -26,6 +30,8 @@ def email_typo_links(events: DataFrame, customers: DataFrame) -> DataFrame:
     emails = customers.select("email").dropna().distinct()
     users = events.filter(F.col("user").isNotNull()).groupBy("user").agg(F.count("*").alias("rows"))
     unknown = users.join(emails, users["user"] == emails["email"], "left_anti")
-    pairs = _with_deletions(unknown, "user").join(_with_deletions(emails, "email"), "shared")
-    near = pairs.withColumn("edits", F.levenshtein("user_text", "email_text")).filter(F.col("edits") <= 1)
+    # Each name gives many rows, which size estimates don't know: without the hint they may be broadcast.
+    pairs = _with_deletions(unknown, "user").join(_with_deletions(emails, "email").hint("merge"), "shared")
+    edits = F.levenshtein(trimmed_lower("user"), trimmed_lower("email"))
+    near = pairs.withColumn("edits", edits).filter(F.col("edits") <= 1)
     return near.select("user", "email", "edits", "rows").distinct()
