@@ -214,9 +214,10 @@ def device_clock_offset(
 
     1. Zone: for every shift of whole quarter hours up to ``max_zone_hours`` (the
        steps in which time zones differ), count the quarter hours in which the
-       owner's phone and the shifted device both have readings. Only distinct
-       (serial, quarter hour) pairs are expanded, not readings. The shift with
-       most coinciding quarter hours wins.
+       owner's phone and the shifted device both have readings. Distinct
+       (serial, quarter hour) pairs are joined within that range, and the
+       shifts are counted as they are found. The shift with most coinciding
+       quarter hours wins.
     2. Skew: after the zone shift, count for every gap of up to
        ``max_skew_seconds`` the phone readings with a device reading at that gap.
        The most common gap is the skew.
@@ -234,13 +235,10 @@ def device_clock_offset(
     phone_slots = phone.select("serialNumber", F.floor(F.col("_sec") / _ZONE_STEP).alias("_slot")).distinct()
     dev_slots = dev.select("_serial", F.floor(F.col("_dev_sec") / _ZONE_STEP).alias("_dev_slot")).distinct()
     furthest = max_zone_hours * 3600 // _ZONE_STEP
-    shifted = phone_slots.withColumn("_shift", F.explode(F.sequence(F.lit(-furthest), F.lit(furthest))))
-    shifted = shifted.withColumn("_target", F.col("_slot") + F.col("_shift"))
-    hits = shifted.join(
-        dev_slots,
-        (shifted["serialNumber"] == dev_slots["_serial"]) & shifted["_target"].eqNullSafe(dev_slots["_dev_slot"]),
-        "inner",
-    ).groupBy("serialNumber", "_shift").agg(F.count(F.lit(1)).alias("_slots"))
+    near = pairs_within(
+        phone_slots, dev_slots, "serialNumber", "_serial", F.col("_slot"), F.col("_dev_slot"), furthest, gaps_per_bucket=2
+    )
+    hits = near.groupBy("serialNumber", F.col("_gap_us").alias("_shift")).agg(F.count(F.lit(1)).alias("_slots"))
     zone = hits.groupBy("serialNumber").agg(
         F.max_by("_shift", F.struct(F.col("_slots"), -F.abs(F.col("_shift")), -F.col("_shift"))).alias("_shift")
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from strideline.operators.align import pairs_within
+from strideline.plans import curation
+from strideline.plans.validation import Validation
 
 
 def _copied_rows(spark, df) -> int:
@@ -30,3 +32,16 @@ def test_most_readings_are_in_one_bucket(spark):
     pairs = pairs_within(left, right, "l", "r", F.col("at"), F.col("then"), 3)
     assert _copied_rows(spark, pairs) <= 140
     assert pairs.count() == sum(abs(a - b) <= 3 for a in range(100) for b in range(100))
+
+
+def test_clock_offsets_copy_no_reading_for_every_zone(spark):
+    at = F.timestamp_seconds(F.col("id") * 900)
+    empty = [F.lit(None).cast("string").alias(c) for c in ("email", "customerName", "birthDay_date")]
+    survivors = spark.range(100).select(
+        F.lit("a").alias("user"), at.alias("event_ts"), F.lit("s").alias("serialNumber"), *empty,
+        F.lit(1).alias("group_rows"), F.lit(None).cast("string").alias("reason"),
+    )
+    step = spark.range(100).select(F.lit("s").alias("serialNumber"), at.alias("sensor_ts"), F.lit(1).alias("distanceFromObject"))
+    found = curation.device_clock_offset(Validation(survivors, survivors, ("user", "event_ts")), step)
+    assert _copied_rows(spark, found) <= 1_000
+    assert [(r.offset_seconds, r.matched_readings) for r in found.collect()] == [(0, 100)]
