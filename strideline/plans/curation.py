@@ -66,7 +66,8 @@ def resolve_device(events: DataFrame, customers: DataFrame) -> DataFrame:
     subjects = normalize_customers(customers).select(
         F.col("email").alias("_email"), "customerName", "birthDay_date", "serialNumber"
     )
-    joined = ev.join(subjects, ev["user"] == subjects["_email"], "inner")
+    # The registry is hashed, so the readings of a busy account need no sort.
+    joined = ev.join(subjects.hint("shuffle_hash"), ev["user"] == subjects["_email"], "inner")
     return joined.select(
         F.col("_email").alias("email"), "customerName", "birthDay_date", "serialNumber", "event_ts", "x", "y", "z"
     )

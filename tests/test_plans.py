@@ -111,3 +111,13 @@ def test_normalize_feeds_adds_parsed_columns(spark):
     assert customers.columns[-4:] == ["birthDay_date", "registration_ts", "last_update_ts", "consent_ts"]
     assert events.columns[-1] == "event_ts" and step.columns[-1] == "sensor_ts"
     assert events.count() == read_feed(spark, base, "accelerometer").count()
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_readings_of_a_busy_account_are_not_sorted_to_find_their_owner(spark):
+    plan = _plan(jobs.resolve_device(spark, tables_dir("sf0.001")))
+    assert "ShuffledHashJoin" in plan
+    assert "Sort" not in plan
