@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from ..functions.timestamps import parse_device_time, utc_date
 from ..operators.align import keep_nearest, pairs_within
 from ..operators.consent import normalize_customers
-from ..operators.quality import with_event_ts
-from ..schemas import CURATED_COLUMNS
-from .validation import Validation
+from ..operators.quality import axis_reason, with_event_ts
+from ..schemas import AXES, CURATED_COLUMNS
+from .validation import Validation, key_level, prepare_subjects
 
 _MICROS = 1_000_000
 _ZONE_STEP = 900  # seconds; time zones differ by whole quarter hours
@@ -55,6 +55,23 @@ def align_exact(readings_with_subject: DataFrame, step: DataFrame, source_zone:
     return left.join(dev, cond, "inner").select(*CURATED_COLUMNS)
 
 
+def curated_readings(events: DataFrame, customers: DataFrame, step: DataFrame, source_zone: str = "UTC") -> DataFrame:
+    """The rows that ``align_exact`` gives for valid readings, where no counts of rejected ones are needed.
+
+    The owner is joined to the device readings, which are narrower than the phone readings.
+    Those are shuffled only once, by owner and instant, to find repeats and then partners.
+    """
+    owners = prepare_subjects(customers).filter("consent_ts IS NOT NULL AND serialNumber IS NOT NULL")
+    dev = _readings(step, source_zone)
+    # Coalesced, so that no filter on the parsed instant is inferred (see ``_readings``).
+    consented = F.coalesce(dev["sensor_ts"] >= owners["consent_ts"], F.lit(False))
+    owned = dev.join(owners, (dev["_serial"] == owners["serialNumber"]) & consented)
+    owned = owned.withColumn("_instant", F.coalesce("sensor_ts", F.timestamp_seconds(F.lit(0))))
+    passing = with_event_ts(events).withColumn("axis_reason", axis_reason()).filter("axis_reason IS NULL AND event_ts IS NOT NULL")
+    kept = key_level(passing.drop("timestamp")).select("user", "event_ts", *AXES)
+    return kept.join(owned, (kept["user"] == owned["email"]) & (kept["event_ts"] == owned["_instant"])).select(*CURATED_COLUMNS)
+
+
 def curate(v: Validation, step: DataFrame, source_zone: str = "UTC") -> DataFrame:
     """Curated table: valid readings aligned with device readings, sorted by serial and instant."""
     return align_exact(v.valid_with_subject(), step, source_zone).orderBy("serialNumber", "event_ts")

@@ -121,3 +121,14 @@ def test_readings_of_a_busy_account_are_not_sorted_to_find_their_owner(spark):
     plan = _plan(jobs.resolve_device(spark, tables_dir("sf0.001")))
     assert "ShuffledHashJoin" in plan
     assert "Sort" not in plan
+
+
+def test_curated_rows_shuffle_the_phone_readings_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large registry
+    try:
+        plan = _plan(jobs.curate_readings(spark, tables_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Phone readings by owner and instant; device readings by serial, then by owner and instant; the registry by serial.
+    assert plan.count("Exchange hashpartitioning(") == 4
