@@ -48,12 +48,16 @@ def day_digests(curated: DataFrame) -> DataFrame:
     asks for.
     """
     day = F.date_format(utc_date("event_ts"), "yyyy-MM-dd").alias("day")
-    rows = curated.select(day, row_digest().alias("row")).groupBy("day", "row").agg(F.count("*").alias("copies"))
-    sizes = rows.groupBy("day").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("groups"))
-    group = F.pmod(F.conv(F.left("row", F.lit(8)), 16, 10).cast("long"), F.col("groups")).alias("group")
-    dealt = rows.join(sizes, "day").select("day", group, "row", "copies")
-    groups = dealt.groupBy("day", "group").agg(F.sum("copies").alias("rows"), _digest_of("row", "copies").alias("digest"))
-    days = groups.groupBy("day").agg(F.sum("rows").alias("rows"), _digest_of("group", "digest").alias("digest"))
+    # Digests are shuffled as bytes, half as long as their text.
+    digests = curated.select(day, F.unhex(row_digest()).alias("row"))
+    rows = digests.groupBy("day", "row").agg(F.count("*").alias("copies"))
+    sizes = rows.groupBy("day").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("groups"), F.sum("copies").alias("rows"))
+    group = F.pmod(F.conv(F.hex(F.substring("row", 1, 4)), 16, 10).cast("long"), F.col("groups")).alias("group")
+    dealt = rows.join(sizes, "day").select("day", "rows", group, "row", "copies")
+    member = F.struct("row", "copies")
+    listed = F.transform(F.array_sort(F.collect_list(member)), lambda m: F.concat(F.lower(F.hex(m.row)), F.lit(":"), m.copies.cast("string")))
+    groups = dealt.groupBy("day", "rows", "group").agg(F.sha2(F.array_join(listed, ","), 256).alias("digest"))
+    days = groups.groupBy("day", "rows").agg(_digest_of("group", "digest").alias("digest"))
     return days.select(F.col("day").alias("node"), "rows", "digest")
 
 
