@@ -87,6 +87,7 @@ def test_only_periods_of_the_new_readings_are_read(spark, tmp_path):
     validate_batch(events, customers, accepted, 0)
     one = events.orderBy("timestamp").filter("timestamp > 0").limit(1)
     again = validate_batch(one, customers, accepted, 1)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # else the plan's text leaves out long filters
     plan = again.survivors._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*period#\d+L? (=|IN)", plan)
     assert [row.reason for row in again.survivors.filter("group_rows > 0").collect()] in ([], ["duplicate"])
