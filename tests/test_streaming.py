@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strideline import jobs
 from strideline.session import work_path
 from strideline.streaming import jobs as stream_jobs
-from strideline.streaming.validation import accepted_keys, validate_batch
+from strideline.streaming.validation import accepted_keys, near_in_time, validate_batch
 
 from .conftest import assert_same_rows, spark_rows, tables_dir
 
@@ -201,3 +201,10 @@ def test_quarantine_and_valid_rows_cover_all_arrivals_once(spark, tmp_path):
     rejected = stream_jobs.stream_quarantine_rejects(spark, folder).count()
     valid = stream_jobs.stream_validate_accelerometer(spark, folder).count()
     assert rejected + valid == early.count() + late.count()
+
+
+def test_earlier_readings_are_chosen_by_period_without_a_shuffle(spark):
+    rows = spark.createDataFrame([("old", 1), ("near", 9), ("same", 10), ("near", 11)], "name string, period bigint")
+    found = near_in_time(rows, spark.createDataFrame([(10,), (10,), (None,)], "period bigint"))
+    assert sorted(r.name for r in found.collect()) == ["near", "near", "same"]
+    assert not re.search("Exchange|Join", found._jdf.queryExecution().executedPlan().toString())
