@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strideline import jobs
 from strideline.session import work_path
 from strideline.streaming import jobs as stream_jobs
-from strideline.streaming.validation import accepted_keys, near_in_time, validate_batch
+from strideline.streaming.validation import accepted_keys, near_in_time, rejected_rows, validate_batch, validated
 
 from .conftest import assert_same_rows, spark_rows, tables_dir
 
@@ -208,3 +208,18 @@ def test_earlier_readings_are_chosen_by_period_without_a_shuffle(spark):
     found = near_in_time(rows, spark.createDataFrame([(10,), (10,), (None,)], "period bigint"))
     assert sorted(r.name for r in found.collect()) == ["near", "near", "same"]
     assert not re.search("Exchange|Join", found._jdf.queryExecution().executedPlan().toString())
+
+
+def test_only_repeated_readings_are_compared_to_find_duplicates(spark, tmp_path):
+    # Made-up readings: one key three times, one without a time twice, one alone and one out of range.
+    times = [(10, 0.3), (10, 0.1), (10, 0.1), (None, 0.1), (None, 0.1), (20, 0.1), (30, 9.0)]
+    events = spark.createDataFrame([("a@x.test", t, x, 0.2, 0.3) for t, x in times], EVENTS)
+    registry = spark.createDataFrame([("T", "a@x.test", None, None, "SN1", 0, 0, 0, None, None)], CUSTOMER)
+    accepted = accepted_keys(spark, str(tmp_path / "accepted"))
+    with validated(events, registry, accepted, 0) as v:
+        rejected = rejected_rows(v)
+        assert "LeftSemi" in rejected._jdf.queryExecution().optimizedPlan().toString()
+        got = sorted((r.timestamp or 0, r.x, r.reject_reason) for r in rejected.collect())
+    assert got == [(0, 0.1, "duplicate"), (0, 0.1, "null_event_ts"), (10, 0.1, "duplicate"), (10, 0.3, "duplicate"), (30, 9.0, "out_of_range")]
+    with validated(events.filter("timestamp = 10"), registry, accepted, 1) as v:
+        assert [r.reject_reason for r in rejected_rows(v).collect()] == ["duplicate"] * 3
