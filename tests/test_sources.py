@@ -5,10 +5,12 @@ The JSON lines below are made up for the tests.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from strideline.schemas import ACCELEROMETER_SCHEMA
-from strideline.sources.tables import conform, read_json_lines, spread
+from strideline.sources.tables import conform, read_json_lines, spread, write_parquet
 
 
 def test_conform_widens_numbers_and_drops_other_types(spark):
@@ -39,3 +41,9 @@ def test_spread_keeps_rows_and_uses_the_given_tasks(spark):
     dealt = spread(spark.range(100).coalesce(1), 6)
     assert dealt.rdd.getNumPartitions() == 6
     assert sorted(r.id for r in dealt.collect()) == list(range(100))
+
+
+def test_tables_are_written_in_the_denser_format(spark, tmp_path):
+    path = write_parquet(spark.range(10), str(tmp_path / "table"))
+    names = [name for name in os.listdir(path) if name.endswith(".parquet")]
+    assert names and all(name.endswith(".zstd.parquet") for name in names)
