@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import utc_date
+from ..operators.align import among
 from ..operators.quality import with_event_ts
 from ..schemas import CURATED_COLUMNS
+from ..session import checkpointed
 from ..sources.tables import read_parquet
 from .curation import align_exact, normalize_device_readings
 from .validation import build_validation, prepare_subjects
@@ -50,16 +52,13 @@ def touched_instants(registries: list[DataFrame], events: DataFrame, step: DataF
     return phone.union(device.distinct().join(owners, "serialNumber").select("email", "event_ts")).dropna().distinct()
 
 
-def _curated_part(feeds: Feeds, emails: DataFrame, instants: DataFrame, source_zone: str) -> DataFrame:
-    """The curated rows of the given customers and instants."""
+def judged_again(feeds: Feeds, emails: DataFrame, instants: DataFrame) -> DataFrame:
+    """The valid readings of the given customers and instants; a few others do no harm, as they don't change."""
     events = with_event_ts(feeds.events)
-    changed = emails.select(F.col("email").alias("_email"))
-    touched = instants.select(F.col("email").alias("_owner"), F.col("event_ts").alias("_ts"))
-    marked = events.join(changed, events["user"] == changed["_email"], "left").join(
-        touched, (events["user"] == touched["_owner"]) & (events["event_ts"] == touched["_ts"]), "left"
-    )
-    part = marked.filter(F.col("_email").isNotNull() | F.col("_owner").isNotNull()).select(*events.columns)
-    return align_exact(build_validation(part, feeds.customers).valid_with_subject(), feeds.step, source_zone)
+    marked = among(events, ["user"], emails.select("email")).withColumnRenamed("_among", "_changed")
+    marked = among(marked, ["user", "event_ts"], instants.select("email", "event_ts"))
+    part = marked.filter(F.col("_changed") | F.col("_among")).select(*events.columns)
+    return build_validation(part, feeds.customers).valid_with_subject()
 
 
 def curated_changes(
@@ -70,9 +69,16 @@ def curated_changes(
     ``emails`` and ``instants`` are those of ``changed_customers`` and ``touched_instants``.
     NULLs are equal. A row that changes in a column is one that goes and one that comes.
     """
-    old = _curated_part(before, emails, instants, source_zone).withColumn("copies", F.lit(-1))
-    new = _curated_part(after, emails, instants, source_zone).withColumn("copies", F.lit(1))
-    changes = old.unionByName(new).groupBy(*CURATED_COLUMNS).agg(F.sum("copies").alias("copies_change"))
+    old = judged_again(before, emails, instants).withColumn("copies", F.lit(-1))
+    new = judged_again(after, emails, instants).withColumn("copies", F.lit(1))
+    readings = checkpointed(old.unionByName(new))
+    wanted = readings.select("serialNumber", "event_ts").dropna()
+    sides = []
+    for feeds, copies in ((before, -1), (after, 1)):
+        step = normalize_device_readings(feeds.step, source_zone)
+        step = among(step, ["serialNumber", "sensor_ts"], wanted).filter("_among")
+        sides.append(align_exact(readings.filter(F.col("copies") == copies), step, source_zone).withColumn("copies", F.lit(copies)))
+    changes = sides[0].unionByName(sides[1]).groupBy(*CURATED_COLUMNS).agg(F.sum("copies").alias("copies_change"))
     return changes.filter(F.col("copies_change") != 0)
 
 

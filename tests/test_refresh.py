@@ -8,8 +8,10 @@ from collections import Counter
 from strideline.plans import refresh
 from strideline.plans.curation import align_exact
 from strideline.plans.validation import build_validation
+from strideline.operators.align import among
 from strideline.operators.consent import normalize_customers
 from strideline.schemas import ACCELEROMETER_SCHEMA, CURATED_COLUMNS, CUSTOMERS_SCHEMA, STEP_TRAINER_SCHEMA
+from strideline.sources.tables import conform
 
 from .conftest import spark_rows
 
@@ -96,3 +98,28 @@ def test_months_without_changes_keep_their_edition(spark, tmp_path):
     refresh.apply_changes(gone, "handoff", str(tmp_path))
     left = refresh.published_curated(spark, str(tmp_path)).collect()
     assert [(r.event_month, r.edition) for r in left] == [("2025-01", "first")]
+
+
+def test_readings_are_told_apart_without_a_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("concat('u', id) user", "timestamp_seconds(id) event_ts")
+    wanted = rows.where("user LIKE '%7'").select("user", "event_ts")
+    marked = among(rows, ["user", "event_ts"], wanted)
+    assert marked.where("user LIKE '%7' AND NOT _among").isEmpty()
+    assert marked.where("user NOT LIKE '%7' AND _among").count() < 20
+    assert among(rows, ["user"], wanted.select("user").limit(0)).where("_among").isEmpty()
+
+
+def test_only_readings_that_can_change_are_shuffled(spark):
+    """Made-up feeds: 2,000 customers with one reading each, of whom one changed and one sent another reading."""
+    customers = spark.range(2_000).selectExpr(
+        "'n' customerName", "concat('u', id) email", "'s' serialNumber", "0L registrationDate", "0L lastUpdateDate",
+        "0L shareWithResearchAsOfDate",
+    )
+    customers = conform(customers, CUSTOMERS_SCHEMA)
+    events = spark.range(2_000).selectExpr("concat('u', id) user", "1000L timestamp", "0D x", "0D y", "0D z")
+    emails = spark.sql("SELECT 'u5' email")
+    instants = spark.sql("SELECT 'u6' email, timestamp_seconds(1000) event_ts")
+    step = spark.createDataFrame([], STEP_TRAINER_SCHEMA)
+    judged = refresh.judged_again(refresh.Feeds(customers, events, step), emails, instants)
+    users = {r.user for r in judged.collect()}
+    assert {"u5", "u6"} <= users and len(users) < 10
