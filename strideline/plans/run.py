@@ -21,15 +21,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.consent import assert_unique_emails, normalize_customers
-from ..schemas import DEFAULT_MAX_G, DEFAULT_MIN_G
+from ..operators.consent import assert_unique_emails, consent_reason, normalize_customers
+from ..schemas import DEFAULT_MAX_G, DEFAULT_MIN_G, REJECT_REASONS
 from ..sources.tables import read_parquet, write_parquet
-from ..operators.quality import with_event_ts
+from ..operators.quality import axis_reason, with_event_ts
 from .curation import align_exact, normalize_device_readings, with_pair_counts
-from .validation import COUNTER_COLUMNS, Validation, build_validation, counter_aggs, counters
+from .validation import COUNTER_COLUMNS, Validation, build_validation, counter_aggs, counters, prepare_subjects
 
 METRIC_COLUMNS = ("customers", "accelerometer_raw", "accelerometer_validated", "curated", "accelerometer_dropped")
 
@@ -92,21 +92,73 @@ def compare_run_settings(
     settings: Sequence[RunSetting] = RUN_SETTINGS,
     source_zone: str = "UTC",
 ) -> DataFrame:
-    """One row per setting with the counts that a full run under it would give."""
-    rows = []
+    """One row per setting with the counts that a full run under it would give.
+
+    Settings whose keys include user and instant are counted together, so the readings are
+    shuffled once for all of them. Others choose survivors of their own and are run apart.
+    """
+    together = [s for s in settings if {"user", "event_ts"} <= set(s.keys)]
+    parts = [_counts_together(customers, events, step, together, source_zone)] if together else []
     for s in settings:
-        counts = run_counts(build_validation(events, customers, s.min_g, s.max_g, s.keys), step, source_zone)
-        rows.append(
-            counts.select(
-                F.lit(s.setting).alias("setting"),
-                "total_rows",
-                (F.col("total_rows") - F.col("valid_rows")).alias("dropped_rows"),
-                *COUNTER_COLUMNS,
-                F.col("valid_rows").alias("accelerometer_validated"),
-                "curated",
-            )
-        )
-    return reduce(DataFrame.unionByName, rows)
+        if s not in together:
+            counts = run_counts(build_validation(events, customers, s.min_g, s.max_g, s.keys), step, source_zone)
+            parts.append(counts.select(F.lit(s.setting).alias("setting"), *counts.columns))
+    return reduce(DataFrame.unionByName, parts).select(
+        "setting",
+        "total_rows",
+        (F.col("total_rows") - F.col("valid_rows")).alias("dropped_rows"),
+        *COUNTER_COLUMNS,
+        F.col("valid_rows").alias("accelerometer_validated"),
+        "curated",
+    )
+
+
+def _counts_together(
+    customers: DataFrame, events: DataFrame, step: DataFrame, settings: Sequence[RunSetting], source_zone: str
+) -> DataFrame:
+    """``run_counts`` for each setting, from one frame with a row per user and instant.
+
+    The consent rules and the device readings depend on user and instant only. So each
+    setting just needs the number of survivors there: the different values of its other keys.
+    """
+    found = with_event_ts(events).withColumn("_null_axis", axis_reason().eqNullSafe(F.lit("null_axis")))
+    bounds = sorted({(s.min_g, s.max_g) for s in settings})
+    aggs = [F.count(F.lit(1)).alias("n"), F.count_if("_null_axis").alias("null_axis")]
+    for i, pair in enumerate(bounds):
+        found = found.withColumn(f"_passing{i}", axis_reason(*pair).isNull())
+        aggs.append(F.count_if(f"_passing{i}").alias(f"group{i}"))
+    for i, s in enumerate(settings):
+        others = [k for k in s.keys if k not in ("user", "event_ts")]
+        if others:
+            passing = F.col(f"_passing{bounds.index((s.min_g, s.max_g))}")
+            aggs.append(F.count_distinct(F.when(passing, F.struct(*others))).alias(f"kept{i}"))
+    keyed = found.groupBy("user", "event_ts").agg(*aggs)
+    subjects = prepare_subjects(customers).select("email", "serialNumber", "consent_ts")
+    gated = keyed.join(subjects, keyed["user"] == subjects["email"], "left").withColumn(
+        "reason", consent_reason(F.col("event_ts"), F.col("consent_ts"))
+    )
+    # Whether a reading is there at all differs between settings, so pairs are counted for all instants.
+    every = Validation(events=found, survivors=gated.withColumn("group_rows", F.lit(1)), event_columns=())
+    paired = with_pair_counts(every, step, source_zone)
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    rows = []
+    for i, s in enumerate(settings):
+        group, reason = F.col(f"group{bounds.index((s.min_g, s.max_g))}"), F.col("reason")
+        kept = F.col(f"kept{i}") if f"kept{i}" in keyed.columns else F.least(group, F.lit(1))
+        counts = {
+            "total_rows": total(F.col("n")),
+            "null_axis_rows": total(F.col("null_axis")),
+            "out_of_range_rows": total(F.col("n") - F.col("null_axis") - group),
+            "duplicate_rows": total(group - kept),
+            **{f"{r}_rows": total(F.when(reason == F.lit(r), kept)) for r in REJECT_REASONS[3:]},
+            "valid_rows": total(F.when(reason.isNull(), kept)),
+            "curated": total(kept * F.col("pairs")),
+        }
+        rows.append(F.struct(F.lit(s.setting).alias("setting"), *[c.alias(name) for name, c in counts.items()]))
+    return paired.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def run_sensor_curation(

@@ -132,3 +132,8 @@ def test_curated_rows_shuffle_the_phone_readings_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     # Phone readings by owner and instant; device readings by serial, then by owner and instant; the registry by serial.
     assert plan.count("Exchange hashpartitioning(") == 4
+
+
+def test_settings_are_compared_in_one_pass_over_the_readings(spark):
+    plan = _plan(jobs.compare_settings(spark, tables_dir("sf0.001")))
+    assert plan.count("accelerometer.parquet") == 1
